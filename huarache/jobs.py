@@ -10,14 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from huarache.plans import lookups, reports, summaries
+from huarache.plans import census, integrity, lookups, orders, reports, restore, summaries
+from huarache.session import new_run_dir
+from huarache.sources.snapshot import SnapshotStore
 from huarache.sources.tables import RetailTables
+from huarache.streaming.restock import run_restock_stream
+from huarache.streaming.tickets import run_ticket_ingest
 
 
 def _db(spark: SparkSession, base_dir: str) -> RetailTables:
     return RetailTables(spark, base_dir)
 
 
+def _store(spark: SparkSession, job: str) -> SnapshotStore:
+    return SnapshotStore(spark, new_run_dir(spark, job))
+
+
 # Reports, as written and in their corrected readings.
 def above_average_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.above_average_customers(_db(spark, base_dir))
@@ -171,3 +179,102 @@ def ticket_total_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame
 
 def line_price_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.line_price_check(_db(spark, base_dir))
+
+
+# Order status and stock changes.
+def current_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders.current_order_status(_db(spark, base_dir))
+
+
+def status_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders.status_feed_quarantine(_db(spark, base_dir))
+
+
+def update_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders.update_order_status(_db(spark, base_dir), _store(spark, "update_order_status"))
+
+
+def apply_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders.apply_defaults(_db(spark, base_dir))
+
+
+def apply_stock_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders.apply_stock_deltas(_db(spark, base_dir))
+
+
+def restock_on_confirm(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders.restock_on_confirm(_db(spark, base_dir))
+
+
+def restock_on_receipt(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders.restock_on_receipt(_db(spark, base_dir))
+
+
+def stock_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders.stock_audit_log(_db(spark, base_dir))
+
+
+def confirm_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders.confirm_orders(_db(spark, base_dir), _store(spark, "confirm_orders"))
+
+
+# Streams.
+def restock_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_restock_stream(
+        _db(spark, base_dir), base_dir, new_run_dir(spark, "restock_stream"), file_glob="po_status_feed.parquet"
+    )
+
+
+def ticket_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_ticket_ingest(spark, base_dir, new_run_dir(spark, "ticket_ingest_stream"), file_glob="tickets.parquet")
+
+
+# Integrity.
+def check_primary_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.check_primary_keys(_db(spark, base_dir))
+
+
+def check_unique_ci_ai(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.check_unique_ci_ai(_db(spark, base_dir))
+
+
+def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.check_foreign_keys(_db(spark, base_dir))
+
+
+def check_column_domains(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.check_column_domains(_db(spark, base_dir))
+
+
+def assign_surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.assign_surrogate_keys(_db(spark, base_dir))
+
+
+def delete_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.delete_cascade(_db(spark, base_dir), _store(spark, "delete_cascade"))
+
+
+def delete_restrict(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.delete_branch(_db(spark, base_dir), _store(spark, "delete_restrict"))
+
+
+def update_key_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.update_key_cascade(_db(spark, base_dir), _store(spark, "update_key_cascade"))
+
+
+# Census.
+def census_normalise(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_normalise(_db(spark, base_dir))
+
+
+def census_age_sex_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_age_sex_profile(_db(spark, base_dir))
+
+
+def census_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return census.census_change(_db(spark, base_dir))
+
+
+# Snapshot restore.
+def restore_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return restore.restore_snapshot(_db(spark, base_dir), _store(spark, "restore_snapshot"))
