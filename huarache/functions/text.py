@@ -7,10 +7,12 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Precomposed accented lower-case Latin letters and their bare letters, in
-# the same order.  Combining marks of decomposed text are removed separately.
-_ACCENTED = "áàâäãåāéèêëēíìîïīóòôöõōúùûüūñçýÿ"
-_PLAIN = "aaaaaaaeeeeeiiiiiooooooouuuuuncyy"
+# Precomposed accented lower-case Latin letters and the bare letter of each,
+# aligned position by position.  Combining marks of decomposed text are
+# removed separately.
+_ACCENTED = "áàâäãå" "éèêë" "íìîï" "óòôöõ" "úùûü" "ñ" "ç" "ýÿ"
+_PLAIN = "aaaaaa" "eeee" "iiii" "ooooo" "uuuu" "n" "c" "yy"
+assert len(_ACCENTED) == len(_PLAIN)
 
 
 def fold_ci_ai(col: Column | str) -> Column:
