@@ -147,7 +147,7 @@ def supplier_cancellations_by_order(db: RetailTables, as_of: str | dt.date = DEF
 def _month_seller_totals(db: RetailTables, year: int) -> DataFrame:
     start, end = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
     # A date range (not YEAR(d) = y) so the filter reaches the Parquet scan.
-    tickets = db.tickets.filter((F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end)))
+    tickets = db.table("tickets", where=(F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end)))
     totals = (
         tickets.groupBy(F.month("sale_date").alias("month_no"), "seller_id")
         .agg(F.sum("total").alias("total"))
@@ -293,7 +293,7 @@ def churn_risk_with_non_buyers(db: RetailTables, as_of: str | dt.date = DEFAULT_
 
 def _recently_sold_skus(db: RetailTables, as_of: str | dt.date, days: int) -> DataFrame:
     """SKUs whose lines on tickets dated less than ``days`` before ``as_of`` sum to positive units."""
-    recent = db.tickets.filter(F.col("sale_date") >= F.lit(date_after(as_of, days))).select("ticket_id")
+    recent = db.table("tickets", where=F.col("sale_date") >= F.lit(date_after(as_of, days))).select("ticket_id")
     return (
         db.ticket_lines.select("ticket_id", "sku_id", "qty")
         .join(recent, "ticket_id")

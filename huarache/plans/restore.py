@@ -128,4 +128,4 @@ def restored_tables(db: RetailTables, store: SnapshotStore) -> RetailTables:
         if df is None:
             raise ValueError("no snapshot has been published in this store")
         frames[name] = df
-    return RetailTables.from_frames(db.spark, frames)
+    return RetailTables.from_frames(db.spark, frames, distinct=True)

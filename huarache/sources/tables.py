@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huarache.schema import ROW_IDENTITY, SCHEMAS
@@ -37,15 +37,23 @@ def drop_repeats(df: DataFrame, name: str) -> DataFrame:
 class RetailTables:
     """A mapping of table name to DataFrame, read lazily from one folder or given directly."""
 
-    def __init__(self, spark: SparkSession, base_dir: str | None = None, frames: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str | None = None,
+        frames: Mapping[str, DataFrame] | None = None,
+        distinct: bool = False,
+    ):
         self.spark = spark
         self.base_dir = base_dir
+        self.distinct = distinct
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._distinct: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "RetailTables":
-        return cls(spark, None, frames)
+    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame], distinct: bool = False) -> "RetailTables":
+        """A mapping over given DataFrames; ``distinct`` says they hold no repeated rows already."""
+        return cls(spark, None, frames, distinct)
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -54,7 +62,17 @@ class RetailTables:
             self._frames[name] = read_table(self.spark, self.base_dir, name)
         return self._frames[name]
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, where: Column | None = None) -> DataFrame:
+        """The table with repeated rows kept once, optionally filtered first.
+
+        Copies of a row are identical, so a filter keeps all of them or none;
+        applying ``where`` before dropping repeats is therefore exact, and it
+        lets the filter reach the Parquet scan.
+        """
+        if self.distinct:
+            return self.raw(name) if where is None else self.raw(name).filter(where)
+        if where is not None:
+            return drop_repeats(self.raw(name).filter(where), name)
         if name not in self._distinct:
             self._distinct[name] = drop_repeats(self.raw(name), name)
         return self._distinct[name]
@@ -63,8 +81,7 @@ class RetailTables:
         """A copy of the mapping with one table replaced."""
         frames = dict(self._frames)
         frames[name] = df
-        other = RetailTables(self.spark, self.base_dir, frames)
-        return other
+        return RetailTables(self.spark, self.base_dir, frames, self.distinct)
 
     # Shorthands for the tables, repeats dropped.
     @property
