@@ -20,11 +20,12 @@ _RANGE = "_range"
 
 
 def _range_count(df: DataFrame, buckets: int | None) -> int:
+    """Ranges per shuffle partition: several, so hashing ranges to partitions stays even."""
     if buckets:
         return buckets
     spark = df.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, partitions, spark.sparkContext.defaultParallelism)
+    return 4 * max(1, partitions, spark.sparkContext.defaultParallelism)
 
 
 def _with_range(df: DataFrame, col: str, buckets: int | None) -> DataFrame:

@@ -10,6 +10,7 @@ published together as one version.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,13 +90,16 @@ def restore_snapshot(db: RetailTables, store: SnapshotStore) -> DataFrame:
     version = new_version()
     snapshots: dict[str, str] = {}
     for name in TABLES:
-        df = checked[name]
+        # Each checked table feeds two writes (clean rows and quarantine);
+        # keeping it spares recomputing its joins for the second one.
+        df = checked[name].persist(StorageLevel.MEMORY_AND_DISK)
         clean = df.filter(F.col("_reason").isNull()).drop("_reason")
         if name == "purchase_orders":
             clean = clean.withColumn("status", F.coalesce(F.col("status"), F.lit(PENDING)))
         bad = df.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
         snapshots[name] = store.write(name, clean, version)
         snapshots[name + QUARANTINE_SUFFIX] = store.write(name + QUARANTINE_SUFFIX, bad, version)
+        df.unpersist()
     store.publish(version, snapshots)
 
     parts = []

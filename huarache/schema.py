@@ -146,17 +146,22 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
-# Columns that identify a row.  For the growing tables, rows that agree on
-# these columns are identical copies, so repeats are dropped by key; for
-# ticket_lines the whole row is the identity.  The fixed reference tables
-# hold each key once and need no de-duplication.
-ROW_IDENTITY: dict[str, tuple[str, ...] | None] = {
-    "shoppers": ("shopper_id",),
-    "tickets": ("ticket_id",),
-    "ticket_lines": ("ticket_id", "sku_id", "qty", "subtotal"),
-    "purchase_orders": ("po_id",),
-    "po_status_feed": ("seq",),
-    "population_counts": ("sheet_id", "age_label"),
+# Growing tables may hold identical repeated rows.  Each entry gives the
+# column to hash-partition on and the columns that identify a row.  Rows
+# that agree on the identity are identical copies, so keeping one row per
+# identity keeps every distinct row once, and Spark still reads only the
+# columns a job uses.  Ticket lines have no such identity and are compared
+# whole.  Every copy of a row shares the partition column, so no second
+# shuffle is needed, and the column is the one later joins and windows use
+# (ticket lines by ticket, status events by order).  The fixed reference
+# tables hold each key once and are read as they are.
+REPEATS: dict[str, tuple[str, tuple[str, ...] | None]] = {
+    "shoppers": ("shopper_id", ("shopper_id",)),
+    "tickets": ("ticket_id", ("ticket_id",)),
+    "ticket_lines": ("ticket_id", None),
+    "purchase_orders": ("po_id", ("po_id",)),
+    "po_status_feed": ("po_id", ("po_id", "seq")),
+    "population_counts": ("sheet_id", ("sheet_id", "age_label")),
 }
 
 # The five purchase-order statuses, in their declared (enum) order.

@@ -2,10 +2,10 @@
 
 ``RetailTables`` reads each raw table with its declared schema and hands out
 two views of it: ``raw(name)`` exactly as stored, and ``table(name)`` with
-identical repeated rows kept once.  Repeats of the growing tables are
-dropped by their row identity (see ``schema.ROW_IDENTITY``), which leaves
-the result hash-partitioned on that key, so a later join or aggregation on
-the same key does not shuffle again.
+identical repeated rows kept once (see ``schema.REPEATS``).  Repeats are
+removed after hash-partitioning on one column, which leaves the result
+partitioned on it, so a later join or aggregation on that column does not
+shuffle again.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huarache.schema import ROW_IDENTITY, SCHEMAS
+from huarache.schema import REPEATS, SCHEMAS
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -26,12 +26,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def drop_repeats(df: DataFrame, name: str) -> DataFrame:
     """Keep identical repeated rows once."""
-    identity = ROW_IDENTITY.get(name)
-    if identity is None:
+    if name not in REPEATS:
         return df
-    if len(identity) == len(df.columns):
-        return df.dropDuplicates()
-    return df.dropDuplicates(list(identity))
+    partition, identity = REPEATS[name]
+    spread = df.repartition(partition)
+    return spread.dropDuplicates() if identity is None else spread.dropDuplicates(list(identity))
 
 
 class RetailTables:
