@@ -181,6 +181,14 @@ def line_price_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.line_price_check(_db(spark, base_dir))
 
 
+def provider_lead_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.provider_lead_times(_db(spark, base_dir))
+
+
+def stock_cover_by_branch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.stock_cover_by_branch(_db(spark, base_dir))
+
+
 # Order status and stock changes.
 def current_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.current_order_status(_db(spark, base_dir))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from huarache.functions.numeric import days_between
-from huarache.functions.status import canonical_status
+from huarache.functions.numeric import date_after, days_between
+from huarache.functions.status import canonical_status, is_known_status
 from huarache.operators.ordering import rank_by
 from huarache.sources.tables import RetailTables
 
@@ -208,3 +208,77 @@ def line_price_check(db: RetailTables) -> DataFrame:
     return priced.filter(F.col("expected").isNull() | (F.col("subtotal") != F.col("expected"))).select(
         "ticket_id", "sku_id", "qty", "subtotal", "expected"
     )
+
+
+def provider_lead_times(db: RetailTables) -> DataFrame:
+    """Per provider: received orders and days from order date to the first valid Recibido event.
+
+    Valid events name a known order and one of the five statuses; an order's
+    first Recibido event is its lowest-seq one.  Orders never received in the
+    feed do not count.
+    """
+    feed = db.po_status_feed.filter(is_known_status("status")).filter(
+        canonical_status("status", missing_as_pending=False) == "Recibido"
+    )
+    first = feed.groupBy("po_id").agg(F.min_by("event_ts", "seq").alias("_received"))
+    lead = db.purchase_orders.select("po_id", "provider_id", "order_date").join(first, "po_id").withColumn(
+        "_days", F.datediff(F.to_date("_received"), F.col("order_date"))
+    )
+    per = lead.groupBy("provider_id").agg(
+        F.count(F.lit(1)).alias("received_orders"),
+        F.avg("_days").alias("mean_days"),
+        F.min("_days").alias("fastest_days"),
+        F.max("_days").alias("slowest_days"),
+    )
+    return per.join(db.providers.select("provider_id", F.col("name").alias("provider")), "provider_id", "left").select(
+        "provider_id",
+        "provider",
+        "received_orders",
+        F.col("mean_days").cast("double").alias("mean_days"),
+        F.col("fastest_days").cast("int").alias("fastest_days"),
+        F.col("slowest_days").cast("int").alias("slowest_days"),
+    ).orderBy("provider_id")
+
+
+def stock_cover_by_branch(db: RetailTables, as_of: str | dt.date = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """Per branch and model: stock on hand, units sold there lately and the days of stock they cover.
+
+    Recent sales are lines of tickets dated less than ``days`` before
+    ``as_of`` and not after it, credited to the seller's branch.  Lines are
+    summed per (seller, SKU) before the dimension joins.  ``days_of_cover``
+    is ``on_hand / (units_sold / days)``, missing without positive sales.
+    """
+    as_of_day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    window = (F.col("sale_date") >= F.lit(date_after(as_of_day, days))) & (F.col("sale_date") <= F.lit(as_of_day))
+    recent = db.table("tickets", where=window).select("ticket_id", "seller_id")
+    skus = db.skus.select("sku_id", "model_id", "model")
+    sold = (
+        db.ticket_lines.select("ticket_id", "sku_id", "qty")
+        .join(recent, "ticket_id")
+        .groupBy("seller_id", "sku_id")
+        .agg(F.sum("qty").alias("_units"))
+        .join(db.sellers.select("seller_id", "branch_id"), "seller_id")
+        .join(skus, "sku_id")
+        .groupBy("branch_id", "model_id")
+        .agg(F.sum("_units").alias("_sold"))
+    )
+    stock = (
+        db.stock_levels.join(skus, "sku_id")
+        .groupBy("branch_id", "model_id")
+        .agg(F.max("model").alias("model"), F.sum("qty").alias("on_hand"))
+    )
+    units = F.coalesce(F.col("_sold"), F.lit(0)).cast("bigint")
+    return (
+        stock.join(sold, ["branch_id", "model_id"], "left")
+        .join(db.branches.select("branch_id", F.col("name").alias("branch")), "branch_id", "left")
+        .select(
+            "branch_id",
+            "model_id",
+            "branch",
+            "model",
+            F.col("on_hand").cast("bigint").alias("on_hand"),
+            units.alias("units_sold"),
+            F.when(units > 0, F.col("on_hand") * F.lit(float(days)) / units).alias("days_of_cover"),
+        )
+        .orderBy("branch_id", "model_id")
+    )
