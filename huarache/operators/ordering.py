@@ -39,8 +39,20 @@ def _with_range(df: DataFrame, col: str, buckets: int | None) -> DataFrame:
     cuts = sorted(set(c for c in cuts if c is not None))
     if not cuts:
         return df.withColumn(_RANGE, F.lit(0))
-    cut_array = F.array(*[F.lit(float(c)) for c in cuts])
-    return df.withColumn(_RANGE, F.size(F.filter(cut_array, lambda c: c < value)))
+    return df.withColumn(_RANGE, _count_below(value, cuts, 0))
+
+
+def _count_below(value: Column, cuts: list[float], offset: int) -> Column:
+    """How many of the sorted ``cuts`` lie strictly below ``value``, as a balanced CASE tree.
+
+    A missing value counts as below every cut (range 0).
+    """
+    if not cuts:
+        return F.lit(offset)
+    mid = len(cuts) // 2
+    return F.when(value > F.lit(cuts[mid]), _count_below(value, cuts[mid + 1 :], offset + mid + 1)).otherwise(
+        _count_below(value, cuts[:mid], offset)
+    )
 
 
 def _offsets(ranged: DataFrame, weight: Column, descending: bool) -> DataFrame:

@@ -46,9 +46,20 @@ def batch_version(batch_id: int) -> str:
 
 
 class SnapshotStore:
+    """Versioned tables under ``root``.
+
+    The publication log is read once and kept until this store publishes
+    again; a store object is meant for one writer (call ``refresh`` to see
+    versions published by another process).
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._cached: list[tuple[str, str, str, str]] | None = None
+
+    def refresh(self) -> None:
+        self._cached = None
 
     # ----------------------------------------------------------------- writing
     def write(self, name: str, df: DataFrame, version: str) -> str:
@@ -65,10 +76,16 @@ class SnapshotStore:
             [(v, n, p, k, None) for v, n, p, k in rows], _LOG_SCHEMA
         ).withColumn("published_at", F.localtimestamp())
         entries.coalesce(1).write.mode("append").parquet(os.path.join(self.root, _PUBLISHED))
+        self._cached = None
 
     # ----------------------------------------------------------------- reading
     def _entries(self) -> list[tuple[str, str, str, str]]:
         """The publication log: (version, table, path, kind), small by construction."""
+        if self._cached is None:
+            self._cached = self._read_entries()
+        return self._cached
+
+    def _read_entries(self) -> list[tuple[str, str, str, str]]:
         log_path = os.path.join(self.root, _PUBLISHED)
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(log_path)
