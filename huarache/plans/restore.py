@@ -10,16 +10,17 @@ published together as one version.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from huarache.functions.status import is_known_status
-from huarache.schema import PENDING, TABLES
-from huarache.sources.snapshot import SnapshotStore, new_version
+from huarache.schema import PENDING, SCHEMAS, TABLES
+from huarache.sources.snapshot import Part, SnapshotStore, new_version
 from huarache.sources.tables import RetailTables, drop_repeats
 
 QUARANTINE_SUFFIX = "_quarantine"
+_FLAG = "_row_state"
 
 
 def _distinct(db: RetailTables, name: str) -> DataFrame:
@@ -84,29 +85,38 @@ def _with_reasons(db: RetailTables, tables: dict[str, DataFrame]) -> dict[str, D
 
 
 def restore_snapshot(db: RetailTables, store: SnapshotStore) -> DataFrame:
-    """Write the typed snapshot and its quarantine, then publish both; return per-table counts."""
+    """Write the typed snapshot and its quarantine, then publish both; return per-table counts.
+
+    Each table is written once, partitioned by whether a row is quarantined;
+    the two partitions are published as the clean table and its quarantine.
+    """
     distinct = {name: _distinct(db, name) for name in TABLES}
     checked = _with_reasons(db, distinct)
     version = new_version()
-    snapshots: dict[str, str] = {}
+    snapshots: dict[str, Part] = {}
     for name in TABLES:
-        # Each checked table feeds two writes (clean rows and quarantine);
-        # keeping it spares recomputing its joins for the second one.
-        df = checked[name].persist(StorageLevel.MEMORY_AND_DISK)
-        clean = df.filter(F.col("_reason").isNull()).drop("_reason")
+        df = checked[name]
         if name == "purchase_orders":
-            clean = clean.withColumn("status", F.coalesce(F.col("status"), F.lit(PENDING)))
-        bad = df.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-        snapshots[name] = store.write(name, clean, version)
-        snapshots[name + QUARANTINE_SUFFIX] = store.write(name + QUARANTINE_SUFFIX, bad, version)
-        df.unpersist()
+            df = df.withColumn(
+                "status",
+                F.when(F.col("_reason").isNull(), F.coalesce(F.col("status"), F.lit(PENDING))).otherwise(F.col("status")),
+            )
+        out = df.withColumnRenamed("_reason", "reason").withColumn(
+            _FLAG, F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
+        )
+        path = store.write(name, out, version, partition_by=_FLAG)
+        snapshots[name] = Part(path, _FLAG, "clean", hidden=("reason",))
+        snapshots[name + QUARANTINE_SUFFIX] = Part(path, _FLAG, "quarantined")
     store.publish(version, snapshots)
 
     parts = []
     for name in TABLES:
         read = db.raw(name).agg(F.count(F.lit(1)).alias("rows_read"))
-        written = store.snapshot(name).agg(F.count(F.lit(1)).alias("rows_written"))
-        quarantined = store.snapshot(name + QUARANTINE_SUFFIX).agg(F.count(F.lit(1)).alias("quarantined"))
+        written = store.snapshot(name, SCHEMAS[name]).agg(F.count(F.lit(1)).alias("rows_written"))
+        quarantine_schema = T.StructType(list(SCHEMAS[name].fields) + [T.StructField("reason", T.StringType())])
+        quarantined = store.snapshot(name + QUARANTINE_SUFFIX, quarantine_schema).agg(
+            F.count(F.lit(1)).alias("quarantined")
+        )
         parts.append(
             read.crossJoin(written)
             .crossJoin(quarantined)
@@ -128,7 +138,7 @@ def restored_tables(db: RetailTables, store: SnapshotStore) -> RetailTables:
     """The table mapping over the newest published snapshot, for later jobs."""
     frames = {}
     for name in TABLES:
-        df = store.snapshot(name)
+        df = store.snapshot(name, SCHEMAS[name])
         if df is None:
             raise ValueError("no snapshot has been published in this store")
         frames[name] = df

@@ -31,10 +31,23 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("kind", T.StringType()),
         T.StructField("published_at", T.TimestampNTZType()),
+        T.StructField("part_col", T.StringType()),
+        T.StructField("part_value", T.StringType()),
+        T.StructField("hidden", T.StringType()),
     ]
 )
 
 
+class Part:
+    """One partition of a written folder, published as a table of its own.
+
+    ``hidden`` names columns of the folder that the table does not show.
+    """
+
+    def __init__(self, path: str, column: str, value: str, hidden: tuple[str, ...] = ()):
+        self.path, self.column, self.value, self.hidden = path, column, value, hidden
+
+
 def new_version() -> str:
     """A version label that sorts after every earlier label."""
     return f"{time.time_ns():020d}"
@@ -56,48 +69,60 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._cached: list[tuple[str, str, str, str]] | None = None
+        self._cached: list[tuple] | None = None
 
     def refresh(self) -> None:
         self._cached = None
 
     # ----------------------------------------------------------------- writing
-    def write(self, name: str, df: DataFrame, version: str) -> str:
+    def write(self, name: str, df: DataFrame, version: str, partition_by: str | None = None) -> str:
         """Write ``df`` into a new folder for ``version`` and return its path."""
         path = os.path.join(self.root, name, f"{version}-{uuid.uuid4().hex[:8]}")
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         return path
 
-    def publish(self, version: str, snapshots: Mapping[str, str], logs: Mapping[str, str] | None = None) -> None:
+    def publish(
+        self, version: str, snapshots: Mapping[str, str | Part], logs: Mapping[str, str | Part] | None = None
+    ) -> None:
         """Make the written folders of ``version`` visible, all together."""
-        rows = [(version, n, p, "snapshot") for n, p in snapshots.items()]
-        rows += [(version, n, p, "log") for n, p in (logs or {}).items()]
-        entries = self.spark.createDataFrame(
-            [(v, n, p, k, None) for v, n, p, k in rows], _LOG_SCHEMA
-        ).withColumn("published_at", F.localtimestamp())
+
+        def entry(name: str, target: str | Part, kind: str) -> tuple:
+            if isinstance(target, Part):
+                return (version, name, target.path, kind, None, target.column, target.value, ",".join(target.hidden))
+            return (version, name, target, kind, None, None, None, None)
+
+        rows = [entry(n, t, "snapshot") for n, t in snapshots.items()]
+        rows += [entry(n, t, "log") for n, t in (logs or {}).items()]
+        entries = self.spark.createDataFrame(rows, _LOG_SCHEMA).withColumn("published_at", F.localtimestamp())
         entries.coalesce(1).write.mode("append").parquet(os.path.join(self.root, _PUBLISHED))
         self._cached = None
 
     # ----------------------------------------------------------------- reading
-    def _entries(self) -> list[tuple[str, str, str, str]]:
+    def _entries(self) -> list[tuple]:
         """The publication log: (version, table, path, kind), small by construction."""
         if self._cached is None:
             self._cached = self._read_entries()
         return self._cached
 
-    def _read_entries(self) -> list[tuple[str, str, str, str]]:
+    def _read_entries(self) -> list[tuple]:
         log_path = os.path.join(self.root, _PUBLISHED)
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(log_path)
-            rows = log.select("version", "table_name", "path", "kind").collect()
+            rows = log.select("version", "table_name", "path", "kind", "part_col", "part_value", "hidden").collect()
         except Exception as err:  # no version published yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        return [(r.version, r.table_name, r.path, r.kind) for r in rows]
+        return [
+            (r.version, r.table_name, r.path if r.part_col is None else Part(r.path, r.part_col, r.part_value, tuple(filter(None, (r.hidden or "").split(",")))), r.kind)
+            for r in rows
+        ]
 
     def versions(self) -> list[str]:
-        return sorted({v for v, _, _, _ in self._entries()})
+        return sorted({e[0] for e in self._entries()})
 
     def has_version(self, version: str) -> bool:
         return version in self.versions()
@@ -106,17 +131,33 @@ class SnapshotStore:
         versions = self.versions()
         return versions[-1] if versions else None
 
+    def _read(self, target: str | Part, schema: T.StructType | None) -> DataFrame:
+        if not isinstance(target, Part):
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(target)
+        reader = self.spark.read
+        if schema is not None:
+            hidden = [T.StructField(c, T.StringType()) for c in target.hidden if c not in schema.fieldNames()]
+            full = T.StructType(list(schema.fields) + hidden + [T.StructField(target.column, T.StringType())])
+            reader = reader.schema(full)
+        df = reader.parquet(target.path)
+        return df.filter(F.col(target.column).cast("string") == target.value).drop(target.column, *target.hidden)
+
     def snapshot(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The newest published copy of a snapshot table, or None."""
-        paths = sorted((v, p) for v, n, p, k in self._entries() if n == name and k == "snapshot")
-        if not paths:
+        found = sorted(((v, t) for v, n, t, k in self._entries() if n == name and k == "snapshot"), key=lambda e: e[0])
+        if not found:
             return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(paths[-1][1])
+        return self._read(found[-1][1], schema)
 
     def log(self, name: str, schema: T.StructType) -> DataFrame:
         """All published rows of a log table (empty when none were published)."""
-        paths = [p for v, n, p, k in sorted(self._entries()) if n == name and k == "log"]
-        if not paths:
+        targets = [t for v, n, t, k in sorted(self._entries(), key=lambda e: e[0]) if n == name and k == "log"]
+        if not targets:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        if all(isinstance(t, str) for t in targets):
+            return self.spark.read.schema(schema).parquet(*targets)
+        out = self._read(targets[0], schema)
+        for t in targets[1:]:
+            out = out.unionByName(self._read(t, schema))
+        return out

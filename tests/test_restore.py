@@ -28,6 +28,7 @@ def test_restore_counts_and_quarantine(spark, tmp_path):
     for read, repeats, quarantined, written in counts.values():
         assert read == repeats + quarantined + written
     reasons = {r.reason for r in store.snapshot("ticket_lines_quarantine").collect()}
+    assert "reason" not in store.snapshot("ticket_lines").columns
     assert reasons == {"unknown_ticket", "unknown_sku"}
     assert store.snapshot("purchase_orders").first().status == "Pendiente"
     later = restore.restored_tables(db, store)
