@@ -28,13 +28,19 @@ def _range_count(df: DataFrame, buckets: int | None) -> int:
     return 4 * max(1, partitions, spark.sparkContext.defaultParallelism)
 
 
-def _with_range(df: DataFrame, col: str, buckets: int | None) -> DataFrame:
-    """Add the range number of ``col``: how many cut points lie strictly below it."""
+def _with_range(df: DataFrame, col: str, buckets: int | None, sample: DataFrame | None = None) -> DataFrame:
+    """Add the range number of ``col``: how many cut points lie strictly below it.
+
+    Cut points are approximate quantiles of ``col`` in ``sample`` (default
+    ``df``).  Any cut points give a correct numbering; quantiles of a cheap
+    source with the same distribution (a one-column scan of the raw table)
+    keep the ranges even without computing ``df`` twice.
+    """
     n = _range_count(df, buckets)
     value = F.col(col).cast("double")
     if n == 1:
         return df.withColumn(_RANGE, F.lit(0))
-    probe = df.select(value.alias("_v"))
+    probe = (df if sample is None else sample).select(value.alias("_v"))
     cuts = probe.approxQuantile("_v", [i / n for i in range(1, n)], 1.0 / (4 * n))
     cuts = sorted(set(c for c in cuts if c is not None))
     if not cuts:
@@ -65,15 +71,21 @@ def _offsets(ranged: DataFrame, weight: Column, descending: bool) -> DataFrame:
 
 
 def consecutive_ids(
-    df: DataFrame, order_cols: Sequence[str], id_col: str, start: int = 1, buckets: int | None = None
+    df: DataFrame,
+    order_cols: Sequence[str],
+    id_col: str,
+    start: int = 1,
+    buckets: int | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows ``start, start + 1, ...`` without gaps in the order of ``order_cols``.
 
     The order must be total (no two rows equal on ``order_cols``) for the
-    numbering to be reproducible.  The first order column must be numeric.
+    numbering to be reproducible.  The first order column must be numeric;
+    ``sample`` may supply it more cheaply than ``df`` for choosing ranges.
     """
     first = order_cols[0]
-    ranged = _with_range(df, first, buckets)
+    ranged = _with_range(df, first, buckets, sample)
     offsets = _offsets(ranged, F.lit(1), descending=False)
     within = Window.partitionBy(_RANGE).orderBy(*[F.col(c) for c in order_cols])
     return (

@@ -272,7 +272,11 @@ def apply_column_defaults(df: DataFrame, defaults: Mapping[str, object], schema:
 def assign_surrogate_keys(db: RetailTables, start: int = 1) -> DataFrame:
     """Give every distinct ticket line a consecutive ``line_id`` from ``start`` in a fixed order."""
     return consecutive_ids(
-        db.ticket_lines, ["ticket_id", "sku_id", "qty", "subtotal"], "line_id", start=start
+        db.ticket_lines,
+        ["ticket_id", "sku_id", "qty", "subtotal"],
+        "line_id",
+        start=start,
+        sample=db.raw("ticket_lines").select("ticket_id"),
     ).select("ticket_id", "sku_id", "qty", "subtotal", F.col("line_id").cast("bigint").alias("line_id"))
 
 

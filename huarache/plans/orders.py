@@ -206,9 +206,15 @@ def restock_on_confirm(db: RetailTables) -> DataFrame:
     return _changed_stock(updates, "_updates").drop("_updates").orderBy("stock_id")
 
 
-def audit_rows(updates: DataFrame, start: int, order_cols: tuple[str, ...]) -> DataFrame:
-    """Audit log rows for stock updates, numbered from ``start`` in ``order_cols`` order."""
-    numbered = consecutive_ids(updates, list(order_cols), "log_id", start=start)
+def audit_rows(
+    updates: DataFrame, start: int, order_cols: tuple[str, ...], sample: DataFrame | None = None
+) -> DataFrame:
+    """Audit log rows for stock updates, numbered from ``start`` in ``order_cols`` order.
+
+    ``sample`` may hold the first order column more cheaply than ``updates``
+    (see ``consecutive_ids``).
+    """
+    numbered = consecutive_ids(updates, list(order_cols), "log_id", start=start, sample=sample)
     return numbered.select(
         F.col("log_id").cast("bigint").alias("log_id"),
         F.lit(STOCK_TABLE_LABEL).alias("table_name"),
@@ -222,7 +228,8 @@ def audit_rows(updates: DataFrame, start: int, order_cols: tuple[str, ...]) -> D
 def stock_audit_log(db: RetailTables, start: int = 1) -> DataFrame:
     """One audit row per stock update caused by feed confirmations, in (seq, stock_id) order."""
     updates = stock_updates(db, _confirmations(db).select("po_id", "seq", "event_ts", "actor"))
-    return audit_rows(updates, start, ("seq", "stock_id")).orderBy("log_id")
+    sample = db.raw("po_status_feed").select("seq")
+    return audit_rows(updates, start, ("seq", "stock_id"), sample).orderBy("log_id")
 
 
 def restock_on_receipt(db: RetailTables) -> DataFrame:
@@ -326,7 +333,7 @@ def confirm_orders(
         (F.col("qty") + F.coalesce(F.col("_added"), F.lit(0))).cast("int").alias("qty"),
     )
     new_orders = orders.withColumn("status", F.when(pending, F.lit(CONFIRMED)).otherwise(F.col("status")))
-    log = audit_rows(updates, _high_water_mark(store) + 1, ("po_id", "stock_id"))
+    log = audit_rows(updates, _high_water_mark(store) + 1, ("po_id", "stock_id"), orders.select("po_id"))
 
     version = new_version()
     paths = {

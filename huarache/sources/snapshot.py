@@ -9,7 +9,9 @@ folders behind, which readers ignore.
 
 Snapshot tables hold a full copy per version (readers take the newest);
 log tables hold only the rows a version appended (readers take the union
-of all published versions).
+of all published versions).  A log may be compacted: a version publishes a
+*base* holding all of its rows so far, and readers then take the newest
+base plus the parts published after it.
 """
 
 from __future__ import annotations
@@ -85,9 +87,17 @@ class SnapshotStore:
         return path
 
     def publish(
-        self, version: str, snapshots: Mapping[str, str | Part], logs: Mapping[str, str | Part] | None = None
+        self,
+        version: str,
+        snapshots: Mapping[str, str | Part],
+        logs: Mapping[str, str | Part] | None = None,
+        bases: Mapping[str, str] | None = None,
     ) -> None:
-        """Make the written folders of ``version`` visible, all together."""
+        """Make the written folders of ``version`` visible, all together.
+
+        ``logs`` append rows to log tables; ``bases`` replace a log's earlier
+        parts with one folder holding all its rows up to this version.
+        """
 
         def entry(name: str, target: str | Part, kind: str) -> tuple:
             if isinstance(target, Part):
@@ -96,6 +106,7 @@ class SnapshotStore:
 
         rows = [entry(n, t, "snapshot") for n, t in snapshots.items()]
         rows += [entry(n, t, "log") for n, t in (logs or {}).items()]
+        rows += [entry(n, t, "base") for n, t in (bases or {}).items()]
         entries = self.spark.createDataFrame(rows, _LOG_SCHEMA).withColumn("published_at", F.localtimestamp())
         entries.coalesce(1).write.mode("append").parquet(os.path.join(self.root, _PUBLISHED))
         self._cached = None
@@ -152,7 +163,10 @@ class SnapshotStore:
 
     def log(self, name: str, schema: T.StructType) -> DataFrame:
         """All published rows of a log table (empty when none were published)."""
-        targets = [t for v, n, t, k in sorted(self._entries(), key=lambda e: e[0]) if n == name and k == "log"]
+        entries = sorted((e for e in self._entries() if e[1] == name), key=lambda e: e[0])
+        base = [e for e in entries if e[3] == "base"]
+        since = base[-1][0] if base else ""
+        targets = ([base[-1][2]] if base else []) + [t for v, n, t, k in entries if k == "log" and v > since]
         if not targets:
             return self.spark.createDataFrame([], schema)
         if all(isinstance(t, str) for t in targets):

@@ -37,6 +37,7 @@ ORDER_STATE = "order_state"
 STOCK = "stock_levels"
 SEEN = "feed_seen"
 REJECTS = "feed_rejects"
+AUDIT_MARK = "audit_high_water"
 
 _ORDER_STATE_SCHEMA = T.StructType(
     [
@@ -46,6 +47,7 @@ _ORDER_STATE_SCHEMA = T.StructType(
     ]
 )
 _SEEN_SCHEMA = SCHEMAS["po_status_feed"]
+_MARK_SCHEMA = T.StructType([T.StructField("high_water", T.LongType())])
 _BATCH_REJECT_SCHEMA = T.StructType(list(REJECT_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
 
 
@@ -65,11 +67,22 @@ def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parque
 
 
 class RestockProcessor:
-    """The per-batch step of the restock stream; state lives in ``store``."""
+    """The per-batch step of the restock stream; state lives in ``store``.
 
-    def __init__(self, db: RetailTables, store: SnapshotStore):
+    Every ``compact_every`` batches the seen-row and audit logs are rewritten
+    as one folder each, so a batch reads a bounded number of folders.
+    """
+
+    def __init__(self, db: RetailTables, store: SnapshotStore, compact_every: int = 25):
         self.db = db
         self.store = store
+        self.compact_every = compact_every
+
+    def _high_water(self) -> int:
+        mark = self.store.snapshot(AUDIT_MARK, _MARK_SCHEMA)
+        if mark is None:
+            return 0
+        return int(mark.first()[0] or 0)
 
     def _order_state(self) -> DataFrame:
         state = self.store.snapshot(ORDER_STATE, _ORDER_STATE_SCHEMA)
@@ -113,8 +126,11 @@ class RestockProcessor:
         updates = updates.withColumn("new", F.col("qty_before").cast("bigint") + F.sum("added").over(running)).withColumn(
             "old", F.col("new") - F.col("added")
         )
-        top = store.log(AUDIT_TABLE, AUDIT_SCHEMA).agg(F.max("log_id")).first()[0]
-        audit = audit_rows(updates, int(top or 0) + 1, ("seq", "stock_id"))
+        start = self._high_water() + 1
+        audit = audit_rows(updates, start, ("seq", "stock_id"), accepted.select("seq")).persist()
+        mark = audit.agg(F.max("log_id").alias("_top")).select(
+            F.coalesce("_top", F.lit(start - 1)).cast("bigint").alias("high_water")
+        )
 
         added = updates.groupBy("stock_id").agg(F.sum("added").alias("_added"))
         new_stock = stock.join(added, "stock_id", "left").select(
@@ -133,13 +149,22 @@ class RestockProcessor:
         snapshots = {
             ORDER_STATE: store.write(ORDER_STATE, new_orders, version),
             STOCK: store.write(STOCK, new_stock, version),
+            AUDIT_MARK: store.write(AUDIT_MARK, mark.coalesce(1), version),
         }
-        logs = {
-            SEEN: store.write(SEEN, seen_rows, version),
-            REJECTS: store.write(REJECTS, rejects, version),
-            AUDIT_TABLE: store.write(AUDIT_TABLE, audit, version),
+        new_rows = {
+            SEEN: (seen_rows, _SEEN_SCHEMA),
+            REJECTS: (rejects, _BATCH_REJECT_SCHEMA),
+            AUDIT_TABLE: (audit, AUDIT_SCHEMA),
         }
-        store.publish(version, snapshots, logs)
+        logs, bases = {}, {}
+        compact = (batch_id + 1) % self.compact_every == 0
+        for name, (rows, schema) in new_rows.items():
+            if compact:
+                bases[name] = store.write(name, store.log(name, schema).unionByName(rows), version)
+            else:
+                logs[name] = store.write(name, rows, version)
+        store.publish(version, snapshots, logs, bases)
+        audit.unpersist()
         classified.unpersist()
         batch.unpersist()
 
@@ -152,10 +177,12 @@ def start_restock_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 25,
 ) -> StreamingQuery:
     """Start the restock stream; with ``available_now`` it stops once the folder is consumed."""
     stream = feed_stream(db.spark, source_dir, file_glob, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(RestockProcessor(db, store)).option("checkpointLocation", checkpoint)
+    step = RestockProcessor(db, store, compact_every)
+    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

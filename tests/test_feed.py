@@ -11,7 +11,13 @@ from huarache import jobs
 from huarache.plans import orders
 from huarache.sources.snapshot import SnapshotStore
 from huarache.sources.tables import RetailTables
-from huarache.streaming.restock import RestockProcessor, feed_stream, restock_result, start_restock_stream
+from huarache.streaming.restock import (
+    RestockProcessor,
+    feed_stream,
+    rejected_rows,
+    restock_result,
+    start_restock_stream,
+)
 
 
 @pytest.fixture(scope="module")
@@ -61,13 +67,17 @@ def test_stream_same_result_in_batches_and_across_restart(spark, sample, tmp_pat
     checkpoint = str(tmp_path / "checkpoint")
     for path in staged[:2]:
         shutil.copy2(path, source)
-    start_restock_stream(db, store, source, checkpoint, max_files_per_trigger=1).awaitTermination()
+    start_restock_stream(db, store, source, checkpoint, max_files_per_trigger=1, compact_every=3).awaitTermination()
     assert len(store.versions()) == 2
     for path in staged[2:]:
         shutil.copy2(path, source)
-    start_restock_stream(db, store, source, checkpoint, max_files_per_trigger=1).awaitTermination()
+    start_restock_stream(db, store, source, checkpoint, max_files_per_trigger=1, compact_every=3).awaitTermination()
     assert len(store.versions()) == 4
     assert _result(restock_result(db, store)) == expected
+    rejected = {(r.po_id, r.seq, r.reason) for r in rejected_rows(store).collect()}
+    assert rejected == {(r["po_id"], r["seq"], reason) for _, r, reason in simulate.classify(feed, pos) if reason}
+    log_ids = sorted(r.log_id for r in store.log("stock_audit", orders.AUDIT_SCHEMA).collect())
+    assert log_ids == list(range(1, len(log_ids) + 1))
 
 
 def test_replayed_batch_changes_nothing(spark, sample, tmp_path):
