@@ -1,4 +1,4 @@
-"""Row-by-row simulations of the feed rules, used as brute-force references."""
+"""Row-by-row simulations of the feed rules, used as brute-force checks."""
 
 from __future__ import annotations
 

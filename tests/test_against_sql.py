@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the rows its SQL states, over the sample tables."""
+"""Every job with DuckDB SQL returns the rows its SQL states, over the sample tables."""
 
 import os
 
