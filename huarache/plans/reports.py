@@ -399,25 +399,38 @@ _CATEGORIES = (("Modelo", "model_id", "model"), ("Talla", "size_id", "size"), ("
 
 
 def _units_by_attribute(db: RetailTables) -> DataFrame:
-    """category, section, id, name, units, pct (numeric) for every model, size and colour sold."""
+    """category, section, id, name, units, pct (numeric) for every model, size and colour sold.
+
+    Lines are summed per SKU first; one grouping-sets aggregation then sums
+    those totals per model, per size and per colour in a single pass.
+    """
     per_sku = db.ticket_lines.groupBy("sku_id").agg(F.sum("qty").alias("_units"))
     all_units = per_sku.agg(F.sum("_units").alias("_all"))
     sold = per_sku.join(db.skus, "sku_id")
-    parts = []
-    for section, (category, id_col, name_col) in enumerate(_CATEGORIES):
-        parts.append(
-            sold.groupBy(id_col)
-            .agg(F.sum("_units").alias("units"), F.max(name_col).cast("string").alias("name"))
-            .select(
-                F.lit(category).alias("category"),
-                F.lit(section).alias("section"),
-                F.col(id_col).cast("bigint").alias("id"),
-                "name",
-                F.col("units").cast("bigint").alias("units"),
-            )
-        )
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return stacked.crossJoin(F.broadcast(all_units)).withColumn(
+    grouped = sold.groupingSets([["model_id"], ["size_id"], ["colour_id"]], "model_id", "size_id", "colour_id").agg(
+        F.sum("_units").alias("units"),
+        F.max("model").alias("_model"),
+        F.max("size").alias("_size"),
+        F.max("colour").alias("_colour"),
+        F.grouping_id().alias("_gid"),
+    )
+    # grouping_id has a bit set for every grouping column left out of the set.
+    section = F.when(F.col("_gid") == 3, 0).when(F.col("_gid") == 5, 1).otherwise(2)
+    labelled = grouped.withColumn("section", section).select(
+        F.element_at(F.array(*[F.lit(c[0]) for c in _CATEGORIES]), F.col("section") + 1).alias("category"),
+        "section",
+        F.when(F.col("section") == 0, F.col("model_id"))
+        .when(F.col("section") == 1, F.col("size_id"))
+        .otherwise(F.col("colour_id"))
+        .cast("bigint")
+        .alias("id"),
+        F.when(F.col("section") == 0, F.col("_model"))
+        .when(F.col("section") == 1, F.col("_size").cast("string"))
+        .otherwise(F.col("_colour"))
+        .alias("name"),
+        F.col("units").cast("bigint").alias("units"),
+    )
+    return labelled.crossJoin(F.broadcast(all_units)).withColumn(
         "pct", round_half_away(F.col("units") * 100, F.col("_all"), 2).cast(T.DecimalType(5, 2))
     ).drop("_all")
 
