@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from huarache.functions.numeric import date_after, date_from, days_between, pct_text, round_half_away
 from huarache.functions.status import canonical_status
 from huarache.functions.text import fold_ci_ai, joined_name, strict_name
-from huarache.operators.grouping import ordered_distinct_join, sorted_struct_list, top_per_group
+from huarache.operators.grouping import best_per_group, ordered_distinct_join, sorted_struct_list, top_per_group
 from huarache.schema import CANCELLED
 from huarache.sources.tables import RetailTables
 
@@ -166,11 +166,9 @@ def monthly_top_sellers(db: RetailTables, year: int = 2025, per_month: bool = Fa
     With ``per_month`` only each month's own leaders are kept.
     """
     totals = _month_seller_totals(db, year)
-    maxima = totals.groupBy("month_no").agg(F.max("total").alias("best"))
     if per_month:
         return (
-            totals.join(maxima, "month_no")
-            .filter(F.col("total") == F.col("best"))
+            best_per_group(totals, ["month_no"], "total")
             .select(
                 F.col("month_no").cast("int").alias("month_no"),
                 "month",
@@ -181,6 +179,7 @@ def monthly_top_sellers(db: RetailTables, year: int = 2025, per_month: bool = Fa
             .orderBy("month_no", "seller_id")
         )
     # At most twelve maxima: a bounded broadcast.
+    maxima = totals.groupBy("month_no").agg(F.max("total").alias("best"))
     best_values = maxima.select(F.col("best").alias("total")).distinct()
     return (
         totals.join(F.broadcast(best_values), "total", "left_semi")
