@@ -21,7 +21,7 @@ from huarache.functions.text import fold_ci_ai
 from huarache.operators.ordering import consecutive_ids
 from huarache.schema import ORDER_STATUSES
 from huarache.sources.snapshot import SnapshotStore, new_version
-from huarache.sources.tables import RetailTables
+from huarache.sources.tables import RetailTables, drop_repeats
 
 # ----------------------------------------------------------------------- keys
 
@@ -78,11 +78,12 @@ def check_unique_ci_ai(db: RetailTables) -> DataFrame:
     """Values of unique columns that clash once case and accents are ignored.
 
     A value with a missing part never clashes.  A clash is a folded value
-    held by at least two different ids.
+    held by at least two different ids.  Ids are counted distinct, so the
+    stored rows are read as they are, without removing repeats first.
     """
     parts = []
     for table, id_col, cols in UNIQUE_RULES:
-        df = db.table(table)
+        df = db.raw(table)
         complete = F.lit(True)
         for c in cols:
             complete = complete & F.col(c).isNotNull()
@@ -101,47 +102,80 @@ def check_unique_ci_ai(db: RetailTables) -> DataFrame:
     return _union(parts).orderBy("table_name", "column_name", "folded_value")
 
 
-def _references(db: RetailTables) -> list[tuple[str, DataFrame, DataFrame]]:
-    """(child name, child values as ``value``, parent keys as ``value``) for every relation."""
+def _references(db: RetailTables) -> list[tuple[str, str, str, DataFrame]]:
+    """(child name, child table, child column, parent keys as ``value``) for every relation.
+
+    A child column ``lines.stock_id`` names the items of an order.
+    """
     sku_ids = db.skus.select(F.col("sku_id").alias("value"))
     muns = db.municipalities.select(F.col("mun_code").alias("value"))
 
-    def col_of(table: str, column: str) -> DataFrame:
-        return db.table(table).select(F.col(column).alias("value"))
+    def keys(table: str, column: str) -> DataFrame:
+        return db.raw(table).select(F.col(column).alias("value"))
 
     refs = [
-        ("tickets.shopper_id", col_of("tickets", "shopper_id"), col_of("shoppers", "shopper_id")),
-        ("tickets.seller_id", col_of("tickets", "seller_id"), col_of("sellers", "seller_id")),
-        ("sellers.branch_id", col_of("sellers", "branch_id"), col_of("branches", "branch_id")),
-        ("ticket_lines.ticket_id", col_of("ticket_lines", "ticket_id"), col_of("tickets", "ticket_id")),
-        ("ticket_lines.sku_id", col_of("ticket_lines", "sku_id"), sku_ids),
-        ("stock_levels.sku_id", col_of("stock_levels", "sku_id"), sku_ids),
-        ("stock_levels.branch_id", col_of("stock_levels", "branch_id"), col_of("branches", "branch_id")),
-        ("purchase_orders.provider_id", col_of("purchase_orders", "provider_id"), col_of("providers", "provider_id")),
-        (
-            "purchase_orders.lines.stock_id",
-            db.order_items.select(F.col("stock_id").alias("value")),
-            col_of("stock_levels", "stock_id"),
-        ),
-        ("po_status_feed.po_id", col_of("po_status_feed", "po_id"), col_of("purchase_orders", "po_id")),
+        ("tickets.shopper_id", "tickets", "shopper_id", keys("shoppers", "shopper_id")),
+        ("tickets.seller_id", "tickets", "seller_id", keys("sellers", "seller_id")),
+        ("sellers.branch_id", "sellers", "branch_id", keys("branches", "branch_id")),
+        ("ticket_lines.ticket_id", "ticket_lines", "ticket_id", keys("tickets", "ticket_id")),
+        ("ticket_lines.sku_id", "ticket_lines", "sku_id", sku_ids),
+        ("stock_levels.sku_id", "stock_levels", "sku_id", sku_ids),
+        ("stock_levels.branch_id", "stock_levels", "branch_id", keys("branches", "branch_id")),
+        ("purchase_orders.provider_id", "purchase_orders", "provider_id", keys("providers", "provider_id")),
+        ("purchase_orders.lines.stock_id", "purchase_orders", "lines.stock_id", keys("stock_levels", "stock_id")),
+        ("po_status_feed.po_id", "po_status_feed", "po_id", keys("purchase_orders", "po_id")),
     ]
     for table in ("shoppers", "branches", "sellers", "providers"):
-        refs.append((f"{table}.address.mun_code", col_of(table, "address.mun_code"), muns))
-    refs.append(("population_counts.mun_code", col_of("population_counts", "mun_code"), muns))
+        refs.append((f"{table}.address.mun_code", table, "address.mun_code", muns))
+    refs.append(("population_counts.mun_code", "population_counts", "mun_code", muns))
     return refs
 
 
+def _child_values(df: DataFrame, column: str) -> DataFrame:
+    """The child values of each row (one per item for an order's items), as ``value``."""
+    if column == "lines.stock_id":
+        return df.select(F.explode("lines").alias("_item")).select(F.col("_item.stock_id").alias("value"))
+    return df.select(F.col(column).alias("value"))
+
+
+def _holds(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose child value (or one of whose items) is in ``values``."""
+    if column == "lines.stock_id":
+        holders = (
+            df.select("po_id", F.explode("lines").alias("_item"))
+            .select("po_id", F.col("_item.stock_id").alias("value"))
+            .join(values, "value", "left_semi")
+            .select("po_id")
+            .distinct()
+        )
+        return df.join(holders, "po_id", "left_semi")
+    return df.join(values, F.col(column) == values["value"], "left_semi")
+
+
 def check_foreign_keys(db: RetailTables) -> DataFrame:
-    """Child values naming no parent row, with the number of child rows (or items) holding each."""
+    """Child values naming no parent row, with the number of child rows (or items) holding each.
+
+    Orphan values are found on the stored rows; repeats are then removed
+    only among the rows holding an orphan, which is exact because identical
+    copies hold the same values, and spares de-duplicating whole tables.
+    """
     parts = []
-    for child, values, parents in _references(db):
+    for child, table, column, parents in _references(db):
+        raw = db.raw(table)
         orphans = (
-            values.filter(F.col("value").isNotNull())
+            _child_values(raw, column)
+            .filter(F.col("value").isNotNull())
             .join(parents.distinct(), "value", "left_anti")
+            .distinct()
+        )
+        holders = drop_repeats(_holds(raw, column, orphans), table)
+        counted = (
+            _child_values(holders, column)
+            .join(orphans, "value", "left_semi")
             .groupBy("value")
             .agg(F.count(F.lit(1)).alias("rows"))
         )
-        parts.append(orphans.select(F.lit(child).alias("child"), F.col("value").cast("string").alias("value"), "rows"))
+        parts.append(counted.select(F.lit(child).alias("child"), F.col("value").cast("string").alias("value"), "rows"))
     return _union(parts).orderBy("child", "value")
 
 
@@ -169,37 +203,54 @@ def _explode_failures(df: DataFrame, checks: Sequence[Column]) -> DataFrame:
     return df.select(F.explode(failures).alias("f")).select("f.*")
 
 
+def _failing_rows(db: RetailTables, table: str, failing: Column) -> DataFrame:
+    """Distinct stored rows of ``table`` for which ``failing`` holds.
+
+    The test runs on the stored rows and repeats are removed among the
+    failing ones only: identical copies fail alike, so this is exact.
+    """
+    return drop_repeats(db.raw(table).filter(failing), table)
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    out = F.lit(False)
+    for c in conditions:
+        out = out | F.coalesce(c, F.lit(False))
+    return out
+
+
 def check_column_domains(db: RetailTables) -> DataFrame:
     """Stored values breaking declared column rules: not_null, enum, length and range.
 
     One row per failing (row, column, rule); ``row_key`` is the row's first
-    column as text.  Each table is checked in one projection.
+    column as text.  Each table is checked in one projection, over its
+    failing rows only.
     """
     parts = []
 
-    shoppers = db.shoppers
     key = F.col("shopper_id")
-    checks = [
-        _failure("shoppers", c, "not_null", F.col(c).isNull(), None, key)
-        for c in ("surname2", "birth_date", "phone", "sex", "email", "address")
+    rules: list[tuple[str, str, Column, Column | None]] = [
+        (c, "not_null", F.col(c).isNull(), None) for c in ("surname2", "birth_date", "phone", "sex", "email", "address")
     ]
-    checks.append(_failure("shoppers", "sex", "enum", ~F.col("sex").isin("F", "M"), F.col("sex"), key))
+    rules.append(("sex", "enum", ~F.col("sex").isin("F", "M"), F.col("sex")))
     for column, limit in (("first_name", 30), ("surname1", 30), ("surname2", 30), ("email", 100)):
-        checks.append(_failure("shoppers", column, "length", F.length(column) > limit, F.col(column), key))
+        rules.append((column, "length", F.length(column) > limit, F.col(column)))
     for field, limit in (("street", 150), ("neighbourhood", 150), ("ext_no", 10), ("int_no", 10)):
         c = F.col("address")[field]
-        checks.append(_failure("shoppers", f"address.{field}", "length", F.length(c) > limit, c, key))
-    parts.append(_explode_failures(shoppers, checks))
+        rules.append((f"address.{field}", "length", F.length(c) > limit, c))
+    shoppers = _failing_rows(db, "shoppers", _any([r[2] for r in rules]))
+    parts.append(_explode_failures(shoppers, [_failure("shoppers", c, rule, cond, v, key) for c, rule, cond, v in rules]))
 
     statuses = list(ORDER_STATUSES)
-    orders = db.purchase_orders
+    bad_status = ~F.col("status").isin(statuses)
+    bad_qty = F.exists("lines", lambda x: ~x["qty"].between(SMALLINT_MIN, SMALLINT_MAX))
+    orders = _failing_rows(db, "purchase_orders", _any([bad_status, bad_qty]))
     parts.append(
         _explode_failures(
-            orders,
-            [_failure("purchase_orders", "status", "enum", ~F.col("status").isin(statuses), F.col("status"), F.col("po_id"))],
+            orders, [_failure("purchase_orders", "status", "enum", bad_status, F.col("status"), F.col("po_id"))]
         )
     )
-    items = db.order_items
+    items = orders.select("po_id", F.explode("lines").alias("i")).select("po_id", "i.qty")
     parts.append(
         _explode_failures(
             items,
@@ -215,41 +266,26 @@ def check_column_domains(db: RetailTables) -> DataFrame:
             ],
         )
     )
-    feed = db.po_status_feed
+    feed = _failing_rows(db, "po_status_feed", bad_status)
     parts.append(
         _explode_failures(
-            feed,
-            [_failure("po_status_feed", "status", "enum", ~F.col("status").isin(statuses), F.col("status"), F.col("po_id"))],
+            feed, [_failure("po_status_feed", "status", "enum", bad_status, F.col("status"), F.col("po_id"))]
         )
     )
-    lines = db.ticket_lines
+    bad_line = ~F.col("qty").between(SMALLINT_MIN, SMALLINT_MAX)
+    lines = _failing_rows(db, "ticket_lines", bad_line)
     parts.append(
-        _explode_failures(
-            lines,
-            [
-                _failure(
-                    "ticket_lines",
-                    "qty",
-                    "range",
-                    ~F.col("qty").between(SMALLINT_MIN, SMALLINT_MAX),
-                    F.col("qty"),
-                    F.col("ticket_id"),
-                )
-            ],
-        )
+        _explode_failures(lines, [_failure("ticket_lines", "qty", "range", bad_line, F.col("qty"), F.col("ticket_id"))])
     )
-    stock = db.stock_levels
+    bad_stock = ~F.col("qty").between(0, SMALLINT_MAX)
+    stock = _failing_rows(db, "stock_levels", bad_stock)
     parts.append(
-        _explode_failures(
-            stock,
-            [_failure("stock_levels", "qty", "range", ~F.col("qty").between(0, SMALLINT_MAX), F.col("qty"), F.col("stock_id"))],
-        )
+        _explode_failures(stock, [_failure("stock_levels", "qty", "range", bad_stock, F.col("qty"), F.col("stock_id"))])
     )
-    models = db.models
+    long_name = F.length("name") > 40
+    models = _failing_rows(db, "models", long_name)
     parts.append(
-        _explode_failures(
-            models, [_failure("models", "name", "length", F.length("name") > 40, F.col("name"), F.col("model_id"))]
-        )
+        _explode_failures(models, [_failure("models", "name", "length", long_name, F.col("name"), F.col("model_id"))])
     )
     return _union(parts)
 
