@@ -138,43 +138,31 @@ def _child_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(F.col(column).alias("value"))
 
 
-def _holds(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose child value (or one of whose items) is in ``values``."""
-    if column == "lines.stock_id":
-        holders = (
-            df.select("po_id", F.explode("lines").alias("_item"))
-            .select("po_id", F.col("_item.stock_id").alias("value"))
-            .join(values, "value", "left_semi")
-            .select("po_id")
-            .distinct()
-        )
-        return df.join(holders, "po_id", "left_semi")
-    return df.join(values, F.col(column) == values["value"], "left_semi")
-
-
 def check_foreign_keys(db: RetailTables) -> DataFrame:
     """Child values naming no parent row, with the number of child rows (or items) holding each.
 
-    Orphan values are found on the stored rows; repeats are then removed
-    only among the rows holding an orphan, which is exact because identical
-    copies hold the same values, and spares de-duplicating whole tables.
+    Orphans are found on the stored values (one column, anti-joined with the
+    parent keys); repeats are then removed only among the rows holding an
+    orphan, which is exact because identical copies hold the same values,
+    and spares de-duplicating whole child tables.
     """
     parts = []
     for child, table, column, parents in _references(db):
         raw = db.raw(table)
-        orphans = (
-            _child_values(raw, column)
-            .filter(F.col("value").isNotNull())
-            .join(parents.distinct(), "value", "left_anti")
-            .distinct()
-        )
-        holders = drop_repeats(_holds(raw, column, orphans), table)
-        counted = (
-            _child_values(holders, column)
-            .join(orphans, "value", "left_semi")
-            .groupBy("value")
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
+        keys = parents.filter(F.col("value").isNotNull())
+        if column == "lines.stock_id":
+            items = raw.select("po_id", F.explode("lines").alias("_item")).select(
+                "po_id", F.col("_item.stock_id").alias("value")
+            )
+            orphan_items = items.filter(F.col("value").isNotNull()).join(keys, "value", "left_anti")
+            holders = drop_repeats(raw.join(orphan_items.select("po_id"), "po_id", "left_semi"), table)
+            values = _child_values(holders, column).join(orphan_items.select("value"), "value", "left_semi")
+        else:
+            orphan_rows = raw.filter(F.col(column).isNotNull()).join(
+                keys, F.col(column) == keys["value"], "left_anti"
+            )
+            values = _child_values(drop_repeats(orphan_rows, table), column)
+        counted = values.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(counted.select(F.lit(child).alias("child"), F.col("value").cast("string").alias("value"), "rows"))
     return _union(parts).orderBy("child", "value")
 
