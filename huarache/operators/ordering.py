@@ -45,7 +45,25 @@ def _with_range(df: DataFrame, col: str, buckets: int | None, sample: DataFrame
     cuts = sorted(set(c for c in cuts if c is not None))
     if not cuts:
         return df.withColumn(_RANGE, F.lit(0))
-    return df.withColumn(_RANGE, _count_below(value, cuts, 0))
+    if len(cuts) <= _TREE_LIMIT:
+        return df.withColumn(_RANGE, _count_below(value, cuts, 0))
+    return _bucketize(df, value, cuts)
+
+
+# Up to this many cut points the range is a CASE tree inside generated code;
+# beyond it a binary search over the cut points (Spark ML's Bucketizer, a JVM
+# transformer) keeps the expression small.  Both are monotone in the value,
+# which is all the numbering needs.
+_TREE_LIMIT = 128
+
+
+def _bucketize(df: DataFrame, value: Column, cuts: list[float]) -> DataFrame:
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf")] + cuts + [float("inf")]
+    staged = df.withColumn("_rv", F.coalesce(value, F.lit(float("-inf"))))
+    out = Bucketizer(splits=splits, inputCol="_rv", outputCol="_rb").transform(staged)
+    return out.withColumn(_RANGE, F.col("_rb").cast("int")).drop("_rv", "_rb")
 
 
 def _count_below(value: Column, cuts: list[float], offset: int) -> Column:

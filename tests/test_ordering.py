@@ -34,3 +34,12 @@ def test_numbering_does_not_depend_on_partitioning(spark):
     one = sorted(tuple(r) for r in consecutive_ids(df.coalesce(1), ["k"], "n", buckets=1).collect())
     many = sorted(tuple(r) for r in consecutive_ids(df.repartition(9), ["k"], "n", buckets=9).collect())
     assert one == many
+
+
+def test_many_ranges_use_binary_search(spark):
+    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5003).alias("k"))
+    got = sorted((r.k, r.n) for r in consecutive_ids(df, ["k"], "n", buckets=400).collect())
+    keys = sorted(r.k for r in df.collect())
+    assert got == [(k, i) for i, k in enumerate(keys, start=1)]
+    ranked = {r.k: r.rk for r in rank_by(df.select((F.col("k") % 50).alias("k")), "k", "rk", buckets=400).collect()}
+    assert ranked[49] == 1 and ranked[0] == 1 + sum(1 for k in keys if k % 50 > 0)
