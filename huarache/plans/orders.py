@@ -321,7 +321,9 @@ def confirm_orders(
     """
     orders = db.purchase_orders
     pending = is_pending("status")
-    confirmed = orders.filter(pending).select("po_id", F.lit(event_ts).alias("event_ts"), F.lit(actor).alias("actor"))
+    # From text, so the time-zone-free timestamp does not pass through the session time zone.
+    stamp = F.lit(event_ts.isoformat(sep=" ")).cast(T.TimestampNTZType())
+    confirmed = orders.filter(pending).select("po_id", stamp.alias("event_ts"), F.lit(actor).alias("actor"))
     updates = stock_updates(db, confirmed, order_col="po_id")
     changed = updates.groupBy("stock_id").agg(
         F.sum("added").alias("_added"), F.count(F.lit(1)).alias("orders")
