@@ -82,6 +82,21 @@ class RetailTables:
         frames[name] = df
         return RetailTables(self.spark, self.base_dir, frames, self.distinct)
 
+    def register_views(self, names: tuple[str, ...] | None = None, prefix: str = "") -> list[str]:
+        """Register the tables (repeats dropped) and the SKU dimension as temporary views.
+
+        Lets the same data be queried with SQL; returns the view names.
+        """
+        from huarache.schema import TABLES
+
+        registered = []
+        for name in names or TABLES:
+            self.table(name).createOrReplaceTempView(prefix + name)
+            registered.append(prefix + name)
+        self.skus.createOrReplaceTempView(prefix + "skus")
+        registered.append(prefix + "skus")
+        return registered
+
     # Shorthands for the tables, repeats dropped.
     @property
     def municipalities(self) -> DataFrame:

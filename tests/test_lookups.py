@@ -57,3 +57,24 @@ def test_sales_view_covers_unsold_skus(spark):
     assert (rows[2].units, rows[2].tickets, rows[2].units_per_ticket, rows[2].first_sale) == (0, 0, 0.0, None)
     assert spark.table(lookups.PRODUCT_SALES_VIEW).count() == 2
     assert [r.sku_id for r in lookups.best_selling_products(db, k=1).collect()] == [1]
+
+
+def test_sql_over_registered_views_agrees_with_the_view(spark):
+    db = db_of(
+        spark,
+        models=[model(1, "A", variants=[variant(1), variant(2)])],
+        tickets=[ticket(1, 1, 5), ticket(1, 1, 5)],
+        ticket_lines=[line(1, 1, 2), line(1, 1, 2), line(1, 2, 1)],
+    )
+    views = db.register_views(prefix="t_")
+    assert "t_skus" in views and "t_ticket_lines" in views
+    by_sql = {
+        r.sku_id: r.units
+        for r in spark.sql(
+            "SELECT k.sku_id, COALESCE(SUM(l.qty), 0) AS units FROM t_skus k "
+            "LEFT JOIN t_ticket_lines l ON l.sku_id = k.sku_id GROUP BY k.sku_id"
+        ).collect()
+    }
+    lookups.product_sales_stats(db)
+    by_view = {r.sku_id: r.units for r in spark.table(lookups.PRODUCT_SALES_VIEW).collect()}
+    assert by_sql == by_view == {1: 2, 2: 1}
