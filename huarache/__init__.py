@@ -6,5 +6,3 @@ into reports, lookups, integrity checks and stock updates.  Every operator
 takes DataFrames and returns DataFrames; nothing is computed on the Spark
 driver.
 """
-
-__all__ = ["schema", "session"]

@@ -307,7 +307,7 @@ def assign_surrogate_keys(db: RetailTables, start: int = 1) -> DataFrame:
 # ----------------------------------------------------------------------- cascades
 
 
-def _counts(spark, rows: list[tuple[str, DataFrame, DataFrame]], removed: str, kept: str) -> DataFrame:
+def _counts(rows: list[tuple[str, DataFrame, DataFrame]], removed: str, kept: str) -> DataFrame:
     parts = [
         before.agg(F.count(F.lit(1)).alias("_before"))
         .crossJoin(after.agg(F.count(F.lit(1)).alias(kept)))
@@ -338,7 +338,6 @@ def delete_cascade(db: RetailTables, store: SnapshotStore, branch_id: int = 2) -
     }
     store.publish(version, paths)
     return _counts(
-        db.spark,
         [(name, db.table(name), store.snapshot(name)) for name in ("sellers", "tickets", "ticket_lines")],
         "deleted",
         "remaining",

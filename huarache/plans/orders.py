@@ -123,8 +123,11 @@ def classify_feed(
     partitioned by order therefore decides lateness in one pass.
     """
     identity = list(_FEED_COLUMNS)
+    # Partitioned once by order: the copy window (keyed by the whole row,
+    # which includes po_id), the order joins and the lateness window all
+    # reuse this partitioning.
     first_copy = Window.partitionBy(*identity).orderBy(position)
-    out = rows.withColumn("_copy", F.row_number().over(first_copy))
+    out = rows.repartition("po_id").withColumn("_copy", F.row_number().over(first_copy))
     if seen is not None:
         out = out.join(seen.select(*identity).distinct().withColumn("_seen", F.lit(True)), identity, "left")
     else:
