@@ -5,7 +5,7 @@ With header ``Edad,Hombres,Mujeres`` (any case or spacing) labels are ages
 0-100; with header ``0,Hombres,Mujeres`` they run 1-101 and mean age label
 minus one.  All files are read in one scan, as text columns bound by
 position; the header line of each file is recognised because its second
-field is not a number, and it decides that file's age offset.
+field is text rather than a count, and it decides that file's age offset.
 """
 
 from __future__ import annotations
@@ -26,23 +26,33 @@ def read_census_csv(
     paths: Sequence[str],
     years: Mapping[str, int] | None = None,
     year_pattern: str = r"(\d{4})",
+    year_from: str = "name",
+    recursive: bool = False,
 ) -> DataFrame:
     """Long census rows ``(year, age, sex, population, source)`` from CSV sheets.
 
-    A file's year comes from ``years`` (keyed by file name) or else from the
-    first match of ``year_pattern`` in its name.  Missing counts give no row.
+    ``source`` is the file's path.  Its year comes from ``years`` (keyed by
+    file name) or else from the first match of ``year_pattern`` in the file
+    name (``year_from='name'``, as in ``TAM2010.csv``) or in the whole path
+    (``year_from='path'``, as in ``.../year=2010/...``).  With ``recursive``
+    every file below the given folders is read.  Missing counts give no row.
     """
-    rows = spark.read.schema(_RAW).option("header", False).csv(list(paths)).select(
-        "*", F.col("_metadata.file_name").alias("source")
+    reader = spark.read.schema(_RAW).option("header", False)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
+    rows = reader.csv(list(paths)).select(
+        "*", F.col("_metadata.file_path").alias("source"), F.col("_metadata.file_name").alias("_name")
     )
-    is_header = F.col("c1").try_cast("long").isNull()
+    # The header's second field is text ("Hombres"); a data row's is a count or empty.
+    is_header = F.col("c1").isNotNull() & F.col("c1").try_cast("long").isNull()
     headers = rows.filter(is_header).select("source", age_offset(F.concat_ws(",", "c0", "c1", "c2")).alias("_offset"))
     data = rows.filter(~is_header).join(F.broadcast(headers), "source")
     if years:
-        year_map = spark.createDataFrame(list(years.items()), "source string, year int")
-        data = data.join(F.broadcast(year_map), "source")
+        year_map = spark.createDataFrame(list(years.items()), "_name string, year int")
+        data = data.join(F.broadcast(year_map), "_name")
     else:
-        data = data.withColumn("year", F.regexp_extract("source", year_pattern, 1).cast("int"))
+        where = "_name" if year_from == "name" else "source"
+        data = data.withColumn("year", F.regexp_extract(where, year_pattern, 1).try_cast("int"))
     long = data.select(
         "year",
         "source",

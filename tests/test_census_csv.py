@@ -15,3 +15,10 @@ def test_both_header_styles_give_ages_0_to_100(spark, tmp_path):
     assert sum(r.population for r in rows if r.year == 2020) == sum(700 + 2 * a for a in range(101))
     first_2020 = [r for r in rows if r.year == 2020 and r.age == 0 and r.sex == "M"]
     assert first_2020[0].population == 300
+
+
+def test_missing_counts_are_not_headers(spark, tmp_path):
+    sheet = tmp_path / "TAM2010.csv"
+    sheet.write_text("Edad,Hombres,Mujeres\n0,,5\n1,3,\n2,4,4\n")
+    rows = sorted((r.age, r.sex, r.population) for r in read_census_csv(spark, [str(sheet)]).collect())
+    assert rows == [(0, "F", 5), (1, "M", 3), (2, "F", 4), (2, "M", 4)]
