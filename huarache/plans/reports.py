@@ -503,7 +503,7 @@ def margin_ranking(db: RetailTables, k: int = 10, highest: bool = True, grain: s
     ``margin = (price - cost) / cost * 100``, missing when cost is 0.
     """
     per_model, all_units = _model_units(db)
-    items = _priced_items(db).join(per_model, "model_id").crossJoin(F.broadcast(all_units))
+    items = _priced_items(db).join(per_model, "model_id")
     if grain == "model":
         grouped = items.groupBy("model_id").agg(
             F.max("model").alias("model"),
@@ -511,28 +511,24 @@ def margin_ranking(db: RetailTables, k: int = 10, highest: bool = True, grain: s
             F.sum(F.col("qty") * F.col("unit_cost")).alias("_spent"),
             F.sum("qty").alias("_qty"),
             F.max("model_units").alias("model_units"),
-            F.max("_all").alias("_all"),
         )
         cost = F.when(F.col("_qty") != 0, F.col("_spent").cast("double") / F.col("_qty").cast("double"))
-        out = grouped.select(
-            "model_id",
-            "model",
-            cost.alias("cost"),
-            "price",
-            F.col("model_units"),
-            F.col("_all"),
-        ).select(
-            "model_id",
-            "model",
-            "cost",
-            "price",
-            F.when(F.col("cost") != 0, (F.col("price").cast("double") - F.col("cost")) / F.col("cost") * 100)
-            .cast("double")
-            .alias("margin"),
-            (F.col("model_units").cast("double") * 100 / F.col("_all").cast("double")).alias("sales_pct"),
+        margin = F.when(F.col("cost") != 0, (F.col("price").cast("double") - F.col("cost")) / F.col("cost") * 100)
+        out = (
+            grouped.withColumn("cost", cost)
+            .crossJoin(F.broadcast(all_units))
+            .select(
+                "model_id",
+                "model",
+                "cost",
+                "price",
+                margin.alias("margin"),
+                (F.col("model_units").cast("double") * 100 / F.col("_all").cast("double")).alias("sales_pct"),
+            )
         )
         order = [F.col("margin").desc_nulls_last() if highest else F.col("margin").asc_nulls_first(), F.col("model_id")]
         return out.orderBy(*order).limit(k)
+    items = items.crossJoin(F.broadcast(all_units))
     margin = F.when(
         F.col("unit_cost") != 0, ((F.col("list_price") - F.col("unit_cost")) / F.col("unit_cost") * 100).cast("double")
     )
