@@ -551,18 +551,22 @@ def margin_ranking(db: RetailTables, k: int = 10, highest: bool = True, grain: s
 
 
 def highest_margin(db: RetailTables, k: int = 10) -> DataFrame:
+    """The ``k`` purchase-order items with the highest markup of list price over cost, with their model's share of units sold."""
     return margin_ranking(db, k, highest=True)
 
 
 def lowest_margin(db: RetailTables, k: int = 10) -> DataFrame:
+    """The ``k`` purchase-order items with the lowest markup (missing margins first), with their model's share of units sold."""
     return margin_ranking(db, k, highest=False)
 
 
 def highest_margin_by_model(db: RetailTables, k: int = 10) -> DataFrame:
+    """The ``k`` models with the highest markup over their quantity-weighted purchase cost."""
     return margin_ranking(db, k, highest=True, grain="model")
 
 
 def lowest_margin_by_model(db: RetailTables, k: int = 10) -> DataFrame:
+    """The ``k`` models with the lowest markup over their quantity-weighted purchase cost (missing margins first)."""
     return margin_ranking(db, k, highest=False, grain="model")
 
 
@@ -613,19 +617,23 @@ def customer_share(
 
 
 def customer_share_by_municipality(db: RetailTables, state: str = "09") -> DataFrame:
+    """Shoppers per municipality over the shoppers of ``state``, as a fraction shown with '%' (as written)."""
     return customer_share(db, state)
 
 
 def customer_share_without_branches(
     db: RetailTables, state: str = "09", exclude: Sequence[str] = ("09010", "09017")
 ) -> DataFrame:
+    """The as-written share by municipality without the listed municipalities (those of the first two branches)."""
     return customer_share(db, state, exclude=exclude)
 
 
 def customer_share_in_state(db: RetailTables, state: str = "09") -> DataFrame:
+    """Percent of ``state``'s shoppers living in each of its municipalities."""
     return customer_share(db, state, as_written=False)
 
 
 def customer_share_excluding_branch_municipalities(db: RetailTables, state: str = "09") -> DataFrame:
+    """Percent of ``state``'s shoppers per municipality, leaving out every municipality where a branch stands."""
     return customer_share(db, state, exclude="branches", as_written=False)
 
