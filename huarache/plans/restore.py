@@ -30,10 +30,17 @@ def _distinct(db: RetailTables, name: str) -> DataFrame:
 
 
 def _flag(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
-    """Mark rows whose ``on`` value is missing from ``keys`` (null values are not checked)."""
-    known = keys.select(F.col(on).alias("_k")).distinct().withColumn(flag, F.lit(False))
-    joined = df.join(known, df[on] == known["_k"], "left").drop("_k")
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.col(on).isNotNull()))
+    """Mark rows whose ``on`` value is missing from ``keys`` (null values are not checked).
+
+    The missing values are found among the distinct values of ``on`` first,
+    so a value held by a large share of the rows (the walk-in shopper's
+    tickets) is collapsed before any shuffle, and the rows are then joined
+    with that usually small set only.
+    """
+    values = df.select(on).filter(F.col(on).isNotNull()).distinct()
+    missing = values.join(keys.select(on).distinct(), on, "left_anti").withColumn(flag, F.lit(True))
+    joined = df.join(missing, on, "left")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def _with_reasons(db: RetailTables, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
