@@ -158,9 +158,12 @@ def check_foreign_keys(db: RetailTables) -> DataFrame:
             holders = drop_repeats(raw.join(orphan_items.select("po_id"), "po_id", "left_semi"), table)
             values = _child_values(holders, column).join(orphan_items.select("value"), "value", "left_semi")
         else:
-            orphan_rows = raw.filter(F.col(column).isNotNull()).join(
-                keys, F.col(column) == keys["value"], "left_anti"
+            # Distinct child values first: a value held by many rows (the
+            # walk-in shopper, the best-selling SKU) collapses before the join.
+            orphan_values = (
+                _child_values(raw, column).filter(F.col("value").isNotNull()).distinct().join(keys, "value", "left_anti")
             )
+            orphan_rows = raw.join(orphan_values, F.col(column) == orphan_values["value"], "left_semi")
             values = _child_values(drop_repeats(orphan_rows, table), column)
         counted = values.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(counted.select(F.lit(child).alias("child"), F.col("value").cast("string").alias("value"), "rows"))
