@@ -7,7 +7,11 @@ fingerprints within ``max_bits`` then lie within ``t[i]`` in at least one
 part; a threshold of -1 leaves a part out. Bits that go together share a part,
 and the thresholds are those with the fewest expected candidates.
 
-A fingerprint that meets no other one in any part is settled there. The rest
+The other bits are again within ``max_bits``, so inside each part the same
+split is made once more. A bucket thus fixes about half of the bits, and
+fingerprints seldom meet in one by chance.
+
+A fingerprint that meets no other one in any bucket is settled there. The rest
 are verified without comparing the members of a group pair by pair: two
 fingerprints differ by at most ``max_bits`` exactly if some 64-bit word is
 within half that distance of both. No word is near more than a fixed number
@@ -36,7 +40,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 PARTS = 3
 PROBES = 256
-MAP_BITS = 32_768
+MAP_BITS = 1 << 26
+PAGE_BITS = 32_768
 
 
 def near_duplicate_components(
@@ -103,8 +108,8 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def correlated_parts(together: np.ndarray, total: int, parts: int) -> list[list[int]]:
-    """Deal the bits into parts of near equal size, each around the bits that go together most.
+def correlated_parts(together: np.ndarray, total: int, parts: int, bits: Sequence[int] = range(BITS)) -> list[list[int]]:
+    """Deal ``bits`` into parts of near equal size, each around the bits that go together most.
 
     ``together[i, j]`` counts fingerprints with both bits set.
     """
@@ -113,11 +118,11 @@ def correlated_parts(together: np.ndarray, total: int, parts: int) -> list[list[
     spread = np.sqrt(np.maximum(single * (1 - single), 1e-12))
     tie = np.abs(share - np.outer(single, single)) / np.outer(spread, spread)
     np.fill_diagonal(tie, 0)
-    left, dealt = list(range(BITS)), []
+    left, dealt = list(bits), []
     for i in range(parts):
         part = [max(left, key=lambda b: (tie[b, left].sum(), -b))]
         left.remove(part[0])
-        while len(part) < (BITS + i) // parts:
+        while len(part) < (len(bits) + i) // parts:
             part.append(max(left, key=lambda b: (tie[b, part].sum(), -b)))
             left.remove(part[-1])
         dealt.append(part)
@@ -143,59 +148,72 @@ def allocate_thresholds(candidates: Sequence[Sequence[float]], widths: Sequence[
 
 
 def _candidates(distinct: DataFrame, max_bits: int, parts: int) -> DataFrame:
-    """The fingerprints that share a probed bucket with another one."""
-    dealt = correlated_parts(*_bits_together(distinct), parts)
-    limits = allocate_thresholds(_expected_candidates(distinct, dealt, max_bits), [len(p) for p in dealt], max_bits)
-    probes = [(i, part, flips) for i, part in enumerate(dealt) for flips in _flips(len(part), limits[i])]
-    buckets = distinct.select(
-        F.explode(
-            F.array(
-                *(
-                    F.struct(F.lit(i).alias("part"), _bucket(part).bitwiseXOR(F.lit(flips)).alias("bucket"), F.lit(not flips).alias("own"))
-                    for i, part, flips in probes
-                )
-            )
-        ).alias("probe")
-    ).select("probe.*")
-    shared = buckets.groupBy("part", "bucket").agg(F.count("*").alias("n"), F.bool_or("own").alias("own")).where("n > 1 and own")
-    # One bit for each bucket: parts * 2 ** width bits at most, whatever the number of documents.
-    bits = (
-        shared.groupBy("part", F.expr(f"bucket div {MAP_BITS}").alias("page"))
-        .agg(F.bitmap_construct_agg(F.col("bucket") % MAP_BITS).alias("bits"))
+    """The fingerprints that share a probed bucket with another one.
+
+    Shared buckets are marked in a map of ``MAP_BITS`` bits, whatever the number
+    of documents. Two buckets on one bit only cause needless verification.
+    """
+    probes = _probes(distinct, max_bits, parts)
+    value = lambda fixed, flips: F.col("bits").bitwiseAND(F.lit(fixed)).bitwiseXOR(F.lit(flips))
+    probe = (F.struct(F.lit(k).alias("part"), value(f, x).alias("value"), F.lit(not x).alias("own")) for k, f, x in probes)
+    buckets = distinct.select(F.explode(F.array(*probe)).alias("probe")).select("probe.*")
+    shared = buckets.groupBy("part", "value").agg(F.count("*").alias("n"), F.bool_or("own").alias("own")).where("n > 1 and own")
+    place = lambda part, value: F.pmod(F.xxhash64(part, value), F.lit(MAP_BITS))
+    pages = (
+        shared.select(place("part", "value").alias("place"))
+        .groupBy(F.expr(f"place div {PAGE_BITS}").alias("page"))
+        .agg(F.bitmap_construct_agg(F.col("place") % PAGE_BITS).alias("bits"))
         .collect()
     )
-    maps = {i: np.zeros((-(-(1 << len(part)) // MAP_BITS), MAP_BITS // 8), np.uint8) for i, part in enumerate(dealt)}
-    for row in bits:
-        maps[row.part][row.page] = np.frombuffer(row.bits, np.uint8)
-    sent = distinct.sparkSession.sparkContext.broadcast({i: m.reshape(-1) for i, m in maps.items()})
+    marked = np.zeros((MAP_BITS // PAGE_BITS, PAGE_BITS // 8), np.uint8)
+    for row in pages:
+        marked[row.page] = np.frombuffer(row.bits, np.uint8)
+    sent = distinct.sparkSession.sparkContext.broadcast(marked.reshape(-1))
 
     def meeting(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            value = batch["bits"].to_numpy()
-            met = np.zeros(len(batch), bool)
-            for i, part, flips in probes:
-                at = sum(((value >> b) & 1) << k for k, b in enumerate(part)) ^ flips
-                met |= (sent.value[i][at >> 3] >> (at & 7)) & 1 == 1
-            yield batch[met]
+            at = batch.iloc[:, 2:].to_numpy()
+            yield batch.iloc[:, :2][((sent.value[at >> 3] >> (at & 7)) & 1).any(axis=1)]
+
+    places = (place(F.lit(k), value(f, x)).alias(f"place{i}") for i, (k, f, x) in enumerate(probes))
+    return distinct.select("bits", "first_id", *places).mapInPandas(meeting, "bits long, first_id long")
+
 
-    return distinct.mapInPandas(meeting, distinct.schema)
+def _probes(distinct: DataFrame, max_bits: int, parts: int) -> list[tuple[int, int, int]]:
+    """``(part, fixed bits, flipped bits)`` of every bucket that a fingerprint probes."""
+    together, total = _bits_together(distinct)
+    outer = correlated_parts(together, total, parts)
+    limits = allocate_thresholds(
+        _expected_candidates(distinct, [((), 0, part) for part in outer], max_bits), [len(p) for p in outer], max_bits
+    )
+    used = [(part, limit) for part, limit in zip(outer, limits) if limit >= 0]
+    inner = [correlated_parts(together, total, parts, sorted(set(range(BITS)) - set(part))) for part, _ in used]
+    near = _expected_candidates(distinct, [(p, t, sub) for (p, t), subs in zip(used, inner) for sub in subs], max_bits)
+    probes = []
+    for i, ((part, limit), subs) in enumerate(zip(used, inner)):
+        sub_limits = allocate_thresholds(near[i * parts : (i + 1) * parts], [len(s) for s in subs], max_bits)
+        for j, (sub, sub_limit) in enumerate(zip(subs, sub_limits)):
+            fixed = _mask([*part, *sub])
+            probes += [(i * parts + j, fixed, x ^ y) for x in _flips(part, limit) for y in _flips(sub, sub_limit)]
+    return probes
 
 
 def _links(candidates: DataFrame, max_bits: int) -> DataFrame:
     """``(a, b)`` between first ids, joining all fingerprints within ``max_bits`` of each other."""
-    middles = F.explode(F.array(*(F.col("bits").bitwiseXOR(F.lit(m)) for m in _flips(BITS, max_bits // 2))))
+    middles = F.explode(F.array(*(F.col("bits").bitwiseXOR(F.lit(m)) for m in _flips(range(BITS), max_bits // 2))))
     smallest = F.expr("min(b) over (partition by middle)")
     return candidates.select(F.col("first_id").alias("b"), middles.alias("middle")).select(smallest.alias("a"), "b").where("a < b")
 
 
-def _flips(width: int, most: int) -> list[int]:
-    """All masks of ``width`` bits with at most ``most`` set; signed where bit 63 is."""
-    masks = [sum(1 << b for b in chosen) for n in range(most + 1) for chosen in combinations(range(width), n)]
-    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+def _flips(bits: Sequence[int], most: int) -> list[int]:
+    """All masks with at most ``most`` of ``bits`` set; none for -1."""
+    return [_mask(chosen) for n in range(most + 1) for chosen in combinations(bits, n)]
 
 
-def _bucket(part: Sequence[int]):
-    return sum((F.shiftleft(F.shiftright("bits", b).bitwiseAND(F.lit(1)), k) for k, b in enumerate(part)), F.lit(0).cast("long"))
+def _mask(bits: Sequence[int]) -> int:
+    """The bits as a signed 64-bit integer."""
+    mask = sum(1 << b for b in bits)
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
 def _bits_together(distinct: DataFrame) -> tuple[np.ndarray, int]:
@@ -215,18 +233,25 @@ def _bits_together(distinct: DataFrame) -> tuple[np.ndarray, int]:
     return found.reshape(BITS, BITS), distinct.count()
 
 
-def _expected_candidates(distinct: DataFrame, dealt: list[list[int]], max_bits: int) -> list[list[float]]:
-    """For each part and threshold, how many fingerprints lie that near to one of ``PROBES`` evenly drawn ones."""
+def _expected_candidates(
+    distinct: DataFrame, cases: Sequence[tuple[Sequence[int], int, Sequence[int]]], max_bits: int
+) -> list[list[float]]:
+    """For each case and threshold, how many fingerprints lie that near to one of ``PROBES`` evenly drawn ones.
+
+    A case ``(outer, limit, part)`` counts distances in ``part`` among those
+    within ``limit`` in ``outer``.
+    """
     drawn = np.array([r.bits for r in distinct.select("bits").orderBy(F.xxhash64("bits"), "bits").limit(PROBES).collect()], np.int64)
-    masks = [np.uint64(sum(1 << b for b in part)) for part in dealt]
+    masks = [(np.int64(_mask(outer)), limit, np.int64(_mask(part))) for outer, limit, part in cases]
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         near = np.zeros((len(masks), max_bits + 1), np.int64)
         for batch in batches:
             for start in range(0, len(batch), 4096):
-                apart = batch["bits"].to_numpy()[start : start + 4096, None].view(np.uint64) ^ drawn.view(np.uint64)
-                for i, mask in enumerate(masks):
-                    far = np.bitwise_count(apart & mask)
+                apart = batch["bits"].to_numpy()[start : start + 4096, None] ^ drawn
+                for i, (outer, limit, part) in enumerate(masks):
+                    within = apart if not outer else apart[_distance(apart, outer) <= limit]
+                    far = _distance(within, part)
                     near[i] += [np.count_nonzero(far <= t) for t in range(max_bits + 1)]
         yield pd.DataFrame({"cell": np.arange(near.size), "n": near.reshape(-1)})
 
@@ -234,3 +259,7 @@ def _expected_candidates(distinct: DataFrame, dealt: list[list[int]], max_bits:
     for row in distinct.select("bits").mapInPandas(counted, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
         found[row.cell] = row.n
     return (found.reshape(len(masks), -1) / max(len(drawn), 1)).tolist()
+
+
+def _distance(apart: np.ndarray, mask: np.int64) -> np.ndarray:
+    return np.bitwise_count((apart & mask).view(np.uint64))
