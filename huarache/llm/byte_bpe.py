@@ -8,6 +8,10 @@ white space begins: the split pattern never matches across such a place, so
 tokens outside the window are those of the whole text. Decoding joins bytes
 up the same tree. Parts of any length cost the same per character, and no
 call sees more than a part or a window.
+
+Runs of white space longer than ``RUN_CHARS`` are encoded apart: the pattern
+always takes such a run as one piece, but for its last character if text
+follows, and its search ahead would need memory for every character.
 """
 
 from __future__ import annotations
@@ -28,8 +32,10 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARS = 65_536
 WINDOW_CHARS = 64
+RUN_CHARS = 4096
 
 _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
+_LONG_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % RUN_CHARS)
 
 
 class ByteBpe:
@@ -44,10 +50,18 @@ class ByteBpe:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of the whole text, as unsigned 32-bit integers."""
+        ids, at = [], 0
+        for run in _LONG_RUN.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += [self._encode(text[at : run.start()]), self._codec._encode_single_piece(text[run.start() : end])]
+            at = end
+        return np.concatenate([*ids, self._encode(text[at:])]).astype(np.uint32)
+
+    def _encode(self, text: str) -> np.ndarray:
         if len(text) <= self._part:
             return np.array(self._codec.encode_ordinary(text), np.uint32)
         middle = len(text) // 2
-        return self._join(text, middle, self.encode(text[:middle]), self.encode(text[middle:]))
+        return self._join(text, middle, self._encode(text[:middle]), self._encode(text[middle:]))
 
     def decode(self, ids: np.ndarray) -> bytes:
         if len(ids) <= self._part:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huarache.llm import byte_bpe, mixing, near_duplicates, quality
+from huarache.llm import byte_bpe, mixing, near_duplicates, piece_count, quality, sharding, url_filter, vector_search
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,24 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a mix of sources by weight takes."""
     return mixing.mixed(_table(spark, base_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard and slot of every document, and its shard after one more is added."""
+    return sharding.placed(_table(spark, base_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is blocked or allowed, and by which listed place."""
+    return url_filter.judged(_table(spark, base_dir, "pages"))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds the context length."""
+    return piece_count.token_counts(_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))

@@ -37,6 +37,14 @@ def test_joined_parts_equal_the_whole(ranks, library):
             assert codec.decode(ids) == text.encode()
 
 
+def test_long_runs_of_white_space(ranks, library):
+    codec = byte_bpe.ByteBpe(ranks)
+    for text in ("a" + " " * 9000 + "b", " " * 9000, "\n" * 9000 + "'re", "x" + "\u2003" * 5000 + "\t" + "y" + " " * 5000 + "\n"):
+        assert codec.encode(text).tolist() == library.encode_ordinary(text)
+    text = "a" + " " * 2_000_000 + "b"
+    assert codec.decode(codec.encode(text)) == text.encode()
+
+
 def test_digests_of_every_row(documents, library):
     rows = [(1, "We're here."), (1, "We're here."), (2, None), (3, ""), (None, "x"), (5, "long text " * 30_000)]
     found = byte_bpe.round_trips(documents(rows)).collect()
