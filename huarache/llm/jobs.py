@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huarache.llm import byte_bpe, mixing, near_duplicates, piece_count, quality, sharding, url_filter, vector_search
+from huarache.llm import byte_bpe, language_model, mixing, near_duplicates, piece_count, quality, sharding, url_filter, vector_search, web_archive
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,14 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = _table(spark, base_dir, "embeddings")
     return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_archive_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives that hold each payload once."""
+    return web_archive.round_trips(_table(spark, base_dir, "pages"))
+
+
+def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much more every document reads like those labelled good than like the rest."""
+    good = _table(spark, base_dir, "labels").where("quality = 1 and toxic = 0")
+    return language_model.scored(_table(spark, base_dir, "documents"), good)

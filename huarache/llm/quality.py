@@ -25,7 +25,7 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "short_words": lambda m: m.word_chars < 2 * m.n_words,
     "long_words": lambda m: m.word_chars > 15 * m.n_words,
     "symbols": lambda m: 10 * m.n_symbols > m.n_words,
-    "repeated_lines": lambda m: 10 * m.n_dup_lines > 3 * m.n_lines,
+    "repeated_lines": lambda m: 2 * m.n_dup_lines > m.n_lines,
 }
 
 # Each policy lists the rules that it applies.
