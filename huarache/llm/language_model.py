@@ -98,8 +98,8 @@ def _block_counts(docs: pd.DataFrame, targets: pd.DataFrame, parts: int) -> pd.D
     pairs = bigrams & np.uint64(1) == 1
     ids, place = np.unique(np.concatenate([unigrams, bigrams[pairs]]), return_inverse=True)
     chosen = np.concatenate([chosen, chosen[pairs]])
-    target = np.bincount(place[chosen], minlength=len(ids)).astype(np.uint32)
-    background = np.bincount(place[~chosen], minlength=len(ids)).astype(np.uint32)
+    target = np.bincount(place[chosen], minlength=len(ids))
+    background = np.bincount(place[~chosen], minlength=len(ids))
     # Parts are equal ranges of the hashes, so each one's share is a slice.
     limits = np.searchsorted(ids, np.array([(p << 64) // parts for p in range(parts)], np.uint64)).tolist() + [len(ids)]
     cells = [(p, slice(a, b)) for p, (a, b) in enumerate(zip(limits, limits[1:]))]
@@ -107,25 +107,25 @@ def _block_counts(docs: pd.DataFrame, targets: pd.DataFrame, parts: int) -> pd.D
         {
             "block": docs["block"].iloc[0],
             "part": [p for p, _ in cells],
-            "ids": [_packed(ids[at]) for _, at in cells],
-            "target": [target[at].tobytes() for _, at in cells],
-            "background": [background[at].tobytes() for _, at in cells],
+            "ids": [_packed(np.diff(ids[at], prepend=np.uint64(0))) for _, at in cells],
+            "target": [_packed(target[at]) for _, at in cells],
+            "background": [_packed(background[at]) for _, at in cells],
         }
     )
 
 
 def _totals(cells: pd.DataFrame) -> pd.DataFrame:
-    read = lambda column: np.concatenate([np.frombuffer(c, np.uint32) for c in cells[column]])
-    ids, place = np.unique(np.concatenate([_unpacked(c) for c in cells["ids"]]), return_inverse=True)
+    ids, place = np.unique(np.concatenate([np.cumsum(_unpacked(c), dtype=np.uint64) for c in cells["ids"]]), return_inverse=True)
+    read = lambda column: np.concatenate([_unpacked(c) for c in cells[column]])
     target, background = (np.bincount(place, read(c), minlength=len(ids)).astype(np.int64) for c in ("target", "background"))
-    ends = np.cumsum([len(c) // 4 for c in cells["target"]])[:-1]
+    ends = np.cumsum([len(c) // 8 for c in cells["ids"]])[:-1]
     single = ids & np.uint64(1) == 0
     return pd.DataFrame(
         {
             "block": cells["block"],
             "part": cells["part"],
-            "target": [c.tobytes() for c in np.split(target[place], ends)],
-            "background": [c.tobytes() for c in np.split(background[place], ends)],
+            "target": [_packed(c) for c in np.split(target[place], ends)],
+            "background": [_packed(c) for c in np.split(background[place], ends)],
             "words": int(single.sum()),
             "n_target": int(target[single].sum()),
             "n_background": int(background[single].sum()),
@@ -151,7 +151,7 @@ def _block_scores(docs: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
     own = np.stack([_repeats(text, unigram, len(ids)), np.where(first, 0, _repeats(text, bigram, len(ids))), np.ones(len(text))])
     words = int(answers["words"].sum())
     for name, mine in (("target", chosen), ("background", ~chosen)):
-        counts = np.concatenate([np.frombuffer(c, np.int64) for c in answers[name]])
+        counts = np.concatenate([_unpacked(c) for c in answers[name]]).astype(np.int64)
         loss = losses(text, first, unigram, bigram, counts, own * mine, int(answers[f"n_{name}"].sum()), words)
         with np.errstate(invalid="ignore"):
             found[f"{name}_loss"] = np.bincount(text, loss, minlength=len(docs)) / n_tokens
@@ -165,11 +165,14 @@ def _repeats(text: np.ndarray, gram: np.ndarray, grams: int) -> np.ndarray:
     return times[place]
 
 
-def _packed(ids: np.ndarray) -> bytes:
-    """Sorted hashes as steps, byte by byte of all of them, so that the shuffle compresses the high ones."""
-    return np.diff(ids, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit integers with all their first bytes, then all second ones and so on.
+
+    Most values are small, so nearly all bytes end up in long runs of zeros,
+    which the shuffle's compression removes.
+    """
+    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    steps = np.frombuffer(packed, np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).reshape(-1), dtype=np.uint64)
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
