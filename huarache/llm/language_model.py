@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 
 # Weight of the unigram model in each bigram estimate, as a number of observations.
 PRIOR = 20.0
-BLOCK_BYTES = 64 << 20
-LEAST_BLOCK_BYTES = 1 << 20
-# As many blocks are made, for parallel work, as long as none is smaller than LEAST_BLOCK_BYTES.
+# A task holds the n-grams of one block at a time.
+BLOCK_BYTES = 4 << 20
+# Small corpora are dealt into up to SPREAD smaller blocks, so that all cores work.
+LEAST_BLOCK_BYTES = 1 << 18
 SPREAD = 128
 
 COUNTS = "block int, part int, ids binary, target binary, background binary"
-ANSWER = "block int, part int, target binary, background binary, words long, n_target long, n_background long, doc_id long"
+SUMS = "words long, n_target long, n_background long"
 SCORE = "doc_id long, n_tokens long, target_loss double, background_loss double, loss_difference double"
 
 
@@ -45,15 +46,16 @@ def scored(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(volume // BLOCK_BYTES, min(SPREAD, volume // LEAST_BLOCK_BYTES)) + 1
-    parts = blocks // 2 + 1
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).select("doc_id", "text", block)
     chosen = targets.select(F.col("doc_id").cast("long")).where("doc_id is not null").select("doc_id", block)
 
-    counts = rows.groupBy("block").cogroup(chosen.groupBy("block")).applyInPandas(lambda d, t: _block_counts(d, t, parts), COUNTS)
-    answers = counts.groupBy("part").applyInPandas(_totals, ANSWER)
-    flags = chosen.select("block", F.lit(-1).alias("part"), "doc_id")
-    replies = answers.unionByName(flags, allowMissingColumns=True)
+    counts = rows.groupBy("block").cogroup(chosen.groupBy("block")).applyInPandas(lambda d, t: _block_counts(d, t, blocks), COUNTS).groupBy("part")
+    answers = counts.applyInPandas(_totals, COUNTS).drop("ids")
+    # Every block also hears which of its documents are targets, and the sums over all parts.
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    sums = counts.applyInPandas(_sums, SUMS).agg(*(F.sum(c).alias(c) for c in ("words", "n_target", "n_background")))
+    replies = answers.unionByName(chosen, allowMissingColumns=True).unionByName(sums.select("*", every), allowMissingColumns=True)
     return rows.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(_block_scores, SCORE)
 
 
@@ -64,16 +66,16 @@ def token_grams(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     first token of a text ends no bigram and has its unigram there too.
     """
     digest = xxhash.xxh64_intdigest
-    words = [text.encode().lower().split() for text in texts]
-    sizes = np.array([len(w) for w in words], np.int64)
-    hashes = np.fromiter((digest(w) for text in words for w in text), np.uint64, int(sizes.sum()))
+    each = [np.array([digest(w) for w in text.encode().lower().split()], np.uint64) for text in texts]
+    sizes = np.array([len(h) for h in each], np.int64)
+    hashes = np.concatenate(each)
     unigrams = hashes & ~np.uint64(1)
     bigrams = unigrams.copy()
     mixed = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[1:] >> np.uint64(7))
     bigrams[1:] = ((mixed + hashes[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)) | np.uint64(1)
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]
     bigrams[starts] = unigrams[starts]
-    return np.repeat(np.arange(len(words)), sizes), unigrams, bigrams
+    return np.repeat(np.arange(len(each)), sizes), unigrams, bigrams
 
 
 def losses(text: np.ndarray, first: np.ndarray, unigram: np.ndarray, bigram: np.ndarray, counts: np.ndarray, own: np.ndarray, total: int, words: int) -> np.ndarray:
@@ -102,7 +104,7 @@ def _block_counts(docs: pd.DataFrame, targets: pd.DataFrame, parts: int) -> pd.D
     background = np.bincount(place[~chosen], minlength=len(ids))
     # Parts are equal ranges of the hashes, so each one's share is a slice.
     limits = np.searchsorted(ids, np.array([(p << 64) // parts for p in range(parts)], np.uint64)).tolist() + [len(ids)]
-    cells = [(p, slice(a, b)) for p, (a, b) in enumerate(zip(limits, limits[1:]))]
+    cells = [(p, slice(a, b)) for p, (a, b) in enumerate(zip(limits, limits[1:])) if a < b]
     return pd.DataFrame(
         {
             "block": docs["block"].iloc[0],
@@ -115,23 +117,21 @@ def _block_counts(docs: pd.DataFrame, targets: pd.DataFrame, parts: int) -> pd.D
 
 
 def _totals(cells: pd.DataFrame) -> pd.DataFrame:
-    ids, place = np.unique(np.concatenate([np.cumsum(_unpacked(c), dtype=np.uint64) for c in cells["ids"]]), return_inverse=True)
-    read = lambda column: np.concatenate([_unpacked(c) for c in cells[column]])
-    target, background = (np.bincount(place, read(c), minlength=len(ids)).astype(np.int64) for c in ("target", "background"))
+    """The cells of one part with every n-gram's count over all blocks in place of the block's own."""
+    _, place = np.unique(_ids(cells), return_inverse=True)
     ends = np.cumsum([len(c) // 8 for c in cells["ids"]])[:-1]
+    for name in ("target", "background"):
+        total = np.bincount(place, _joined(cells[name])).astype(np.int64)
+        cells[name] = [_packed(c) for c in np.split(total[place], ends)]
+    return cells.assign(ids=None)
+
+
+def _sums(cells: pd.DataFrame) -> pd.DataFrame:
+    """How many different words one part has, and how often they occur in either kind of document."""
+    ids = _ids(cells)
     single = ids & np.uint64(1) == 0
-    return pd.DataFrame(
-        {
-            "block": cells["block"],
-            "part": cells["part"],
-            "target": [_packed(c) for c in np.split(target[place], ends)],
-            "background": [_packed(c) for c in np.split(background[place], ends)],
-            "words": int(single.sum()),
-            "n_target": int(target[single].sum()),
-            "n_background": int(background[single].sum()),
-            "doc_id": pd.array([None] * len(cells), "Int64"),
-        }
-    )
+    counts = {f"n_{name}": [int(_joined(cells[name])[single].sum())] for name in ("target", "background")}
+    return pd.DataFrame({"words": [len(np.unique(ids[single]))]} | counts)
 
 
 def _block_scores(docs: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
@@ -143,16 +143,16 @@ def _block_scores(docs: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
     found = pd.DataFrame({"doc_id": docs["doc_id"], "n_tokens": n_tokens})
     if not len(text):
         return found.assign(target_loss=np.nan, background_loss=np.nan, loss_difference=np.nan).astype({"doc_id": "Int64"}).replace({np.nan: None})
-    answers = replies[replies["part"] >= 0].sort_values("part")
-    chosen = docs["doc_id"].isin(replies.loc[replies["part"] < 0, "doc_id"]).to_numpy()[text]
+    answers = replies[replies["part"].notna()].sort_values("part")
+    sums = replies[replies["words"].notna()].iloc[0]
+    chosen = docs["doc_id"].isin(replies["doc_id"].dropna()).to_numpy()[text]
     first = bigrams & np.uint64(1) == 0
     ids, place = np.unique(np.concatenate([unigrams, bigrams]), return_inverse=True)
     unigram, bigram = place[: len(text)], place[len(text) :]
     own = np.stack([_repeats(text, unigram, len(ids)), np.where(first, 0, _repeats(text, bigram, len(ids))), np.ones(len(text))])
-    words = int(answers["words"].sum())
     for name, mine in (("target", chosen), ("background", ~chosen)):
-        counts = np.concatenate([_unpacked(c) for c in answers[name]]).astype(np.int64)
-        loss = losses(text, first, unigram, bigram, counts, own * mine, int(answers[f"n_{name}"].sum()), words)
+        counts = _joined(answers[name]).astype(np.int64)
+        loss = losses(text, first, unigram, bigram, counts, own * mine, int(sums[f"n_{name}"]), int(sums["words"]))
         with np.errstate(invalid="ignore"):
             found[f"{name}_loss"] = np.bincount(text, loss, minlength=len(docs)) / n_tokens
     found["loss_difference"] = found["target_loss"] - found["background_loss"]
@@ -176,3 +176,11 @@ def _packed(values: np.ndarray) -> bytes:
 
 def _unpacked(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+
+
+def _joined(packed: pd.Series) -> np.ndarray:
+    return np.concatenate([_unpacked(c) for c in packed])
+
+
+def _ids(cells: pd.DataFrame) -> np.ndarray:
+    return np.concatenate([np.cumsum(_unpacked(c), dtype=np.uint64) for c in cells["ids"]])
