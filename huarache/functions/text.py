@@ -7,12 +7,16 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Precomposed accented lower-case Latin letters and the bare letter of each,
-# aligned position by position.  Combining marks of decomposed text are
-# removed separately.
-_ACCENTED = "áàâäãå" "éèêë" "íìîï" "óòôöõ" "úùûü" "ñ" "ç" "ýÿ"
-_PLAIN = "aaaaaa" "eeee" "iiii" "ooooo" "uuuu" "n" "c" "yy"
-assert len(_ACCENTED) == len(_PLAIN)
+def _bare(value: str) -> str:
+    """The text without accent marks, composed or not."""
+    return "".join(ch for ch in unicodedata.normalize("NFD", value) if not unicodedata.category(ch).startswith("M"))
+
+
+# Every accented letter that Unicode composes from one bare letter and marks,
+# aligned position by position with the bare letters. Marks of decomposed
+# text are removed separately.
+_ACCENTED = "".join(ch for ch in map(chr, range(0x80, 0x20000)) if ch != _bare(ch) and len(_bare(ch)) == 1 and ch == ch.lower())
+_PLAIN = "".join(map(_bare, _ACCENTED))
 
 
 def fold_ci_ai(col: Column | str) -> Column:
@@ -28,17 +32,18 @@ def like_ci_ai(col: Column | str, term: str | None) -> Column:
     """True where the text contains ``term``, ignoring case and accents.
 
     In the term, '%' stands for any run of characters and '_' for exactly
-    one; '' matches every value and a missing term matches nothing.
+    one; a backslash is a character like any other; '' matches every value and a missing term matches nothing.
     """
     if term is None:
         return F.lit(False)
-    return fold_ci_ai(col).like(f"%{fold_text(term)}%")
+    literal = fold_text(term).replace("\\", "\\\\")
+    return fold_ci_ai(col).like(f"%{literal}%")
 
 
 def fold_text(value: str) -> str:
     """The Python-side fold of a literal term, matching ``fold_ci_ai``."""
-    decomposed = unicodedata.normalize("NFD", value.lower())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    marks_removed = "".join(ch for ch in value.lower() if not unicodedata.category(ch).startswith("M"))
+    return marks_removed.translate(str.maketrans(_ACCENTED, _PLAIN))
 
 
 def joined_name(*cols: str) -> Column:

@@ -8,12 +8,15 @@ DataFrame; jobs that write (snapshots, streams) write under the session's
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from huarache.plans import census, integrity, lookups, orders, reports, restore, summaries
-from huarache.session import new_run_dir
+from huarache.session import new_run_dir, work_root
 from huarache.sources.snapshot import SnapshotStore
-from huarache.sources.tables import RetailTables
+from huarache.sources.tables import RetailTables, stream_path
 from huarache.streaming.restock import run_restock_stream
 from huarache.streaming.tickets import run_ticket_ingest
 
@@ -22,267 +25,122 @@ def _db(spark: SparkSession, base_dir: str) -> RetailTables:
     return RetailTables(spark, base_dir)
 
 
-def _store(spark: SparkSession, job: str) -> SnapshotStore:
-    return SnapshotStore(spark, new_run_dir(spark, job))
-
-
-# Reports, as written and in their corrected readings.
-def above_average_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.above_average_customers(_db(spark, base_dir))
-
-
-def above_average_customers_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.above_average_customers_all(_db(spark, base_dir))
-
-
-def supplier_cancellations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.supplier_cancellations(_db(spark, base_dir))
-
-
-def supplier_cancellations_by_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.supplier_cancellations_by_order(_db(spark, base_dir))
-
-
-def monthly_top_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.monthly_top_sellers(_db(spark, base_dir))
-
-
-def monthly_top_sellers_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.monthly_top_sellers_per_month(_db(spark, base_dir))
-
-
-def repeat_customer_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.repeat_customer_rate(_db(spark, base_dir))
-
-
-def repeat_customer_rate_units(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.repeat_customer_rate_units(_db(spark, base_dir))
-
-
-def dead_stock(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.dead_stock(_db(spark, base_dir))
-
-
-def dead_stock_min_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.dead_stock_min_quantity(_db(spark, base_dir))
-
-
-def multi_branch_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.multi_branch_customers(_db(spark, base_dir))
-
-
-def churn_risk_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.churn_risk_customers(_db(spark, base_dir))
-
-
-def churn_risk_with_non_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.churn_risk_with_non_buyers(_db(spark, base_dir))
+def _job(plan: Callable[..., DataFrame], writes: bool = False) -> Callable[[SparkSession, str], DataFrame]:
+    """The plan over the tables in a folder; one that writes gets a store in a folder of its own."""
 
+    def run(spark: SparkSession, base_dir: str) -> DataFrame:
+        store = [SnapshotStore(spark, new_run_dir(spark, plan.__name__))] if writes else []
+        return plan(_db(spark, base_dir), *store)
 
-def overstock_by_size(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.overstock_by_size(_db(spark, base_dir))
+    run.__name__, run.__doc__ = plan.__name__, plan.__doc__
+    return run
 
 
-def overstock_by_size_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.overstock_by_size_labelled(_db(spark, base_dir))
-
-
-def top_sellers_by_attribute(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_sellers_by_attribute(_db(spark, base_dir))
-
-
-def top_sellers_by_attribute_typed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_sellers_by_attribute_typed(_db(spark, base_dir))
-
-
-def highest_margin(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.highest_margin(_db(spark, base_dir))
-
-
-def lowest_margin(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.lowest_margin(_db(spark, base_dir))
-
-
-def highest_margin_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.highest_margin_by_model(_db(spark, base_dir))
-
-
-def lowest_margin_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.lowest_margin_by_model(_db(spark, base_dir))
-
-
-def customer_share_by_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.customer_share_by_municipality(_db(spark, base_dir))
-
-
-def customer_share_without_branches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.customer_share_without_branches(_db(spark, base_dir))
-
-
-def customer_share_in_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.customer_share_in_state(_db(spark, base_dir))
-
-
-def customer_share_excluding_branch_municipalities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.customer_share_excluding_branch_municipalities(_db(spark, base_dir))
+# Reports, as written and in their corrected readings.
+above_average_customers = _job(reports.above_average_customers)
+above_average_customers_all = _job(reports.above_average_customers_all)
+supplier_cancellations = _job(reports.supplier_cancellations)
+supplier_cancellations_by_order = _job(reports.supplier_cancellations_by_order)
+monthly_top_sellers = _job(reports.monthly_top_sellers)
+monthly_top_sellers_per_month = _job(reports.monthly_top_sellers_per_month)
+repeat_customer_rate = _job(reports.repeat_customer_rate)
+repeat_customer_rate_units = _job(reports.repeat_customer_rate_units)
+dead_stock = _job(reports.dead_stock)
+dead_stock_min_quantity = _job(reports.dead_stock_min_quantity)
+multi_branch_customers = _job(reports.multi_branch_customers)
+churn_risk_customers = _job(reports.churn_risk_customers)
+churn_risk_with_non_buyers = _job(reports.churn_risk_with_non_buyers)
+overstock_by_size = _job(reports.overstock_by_size)
+overstock_by_size_labelled = _job(reports.overstock_by_size_labelled)
+top_sellers_by_attribute = _job(reports.top_sellers_by_attribute)
+top_sellers_by_attribute_typed = _job(reports.top_sellers_by_attribute_typed)
+highest_margin = _job(reports.highest_margin)
+lowest_margin = _job(reports.lowest_margin)
+highest_margin_by_model = _job(reports.highest_margin_by_model)
+lowest_margin_by_model = _job(reports.lowest_margin_by_model)
+customer_share_by_municipality = _job(reports.customer_share_by_municipality)
+customer_share_without_branches = _job(reports.customer_share_without_branches)
+customer_share_in_state = _job(reports.customer_share_in_state)
+customer_share_excluding_branch_municipalities = _job(reports.customer_share_excluding_branch_municipalities)
 
 
 # Lookups.
-def search_stock(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookups.search_stock(_db(spark, base_dir))
-
-
-def customer_address(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookups.customer_address(_db(spark, base_dir))
-
-
-def product_sales_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookups.product_sales_stats(_db(spark, base_dir))
-
-
-def best_selling_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookups.best_selling_products(_db(spark, base_dir))
-
-
-def order_stock_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookups.order_stock_status(_db(spark, base_dir))
+search_stock = _job(lookups.search_stock)
+customer_address = _job(lookups.customer_address)
+product_sales_stats = _job(lookups.product_sales_stats)
+best_selling_products = _job(lookups.best_selling_products)
+order_stock_status = _job(lookups.order_stock_status)
 
 
 # Summaries.
-def branch_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.branch_monthly_sales(_db(spark, base_dir))
-
-
-def shopper_spend_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.shopper_spend_summary(_db(spark, base_dir))
-
-
-def spend_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.spend_by_state(_db(spark, base_dir))
-
-
-def seller_share_of_branch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.seller_share_of_branch(_db(spark, base_dir))
-
-
-def stock_by_branch_and_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.stock_by_branch_and_model(_db(spark, base_dir))
-
-
-def provider_order_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.provider_order_status_counts(_db(spark, base_dir))
-
-
-def ticket_total_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.ticket_total_reconciliation(_db(spark, base_dir))
-
-
-def line_price_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.line_price_check(_db(spark, base_dir))
-
-
-def provider_lead_times(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.provider_lead_times(_db(spark, base_dir))
-
-
-def stock_cover_by_branch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.stock_cover_by_branch(_db(spark, base_dir))
+branch_monthly_sales = _job(summaries.branch_monthly_sales)
+shopper_spend_summary = _job(summaries.shopper_spend_summary)
+basket_size_by_branch = _job(summaries.basket_size_by_branch)
+buyer_cohorts = _job(summaries.buyer_cohorts)
+stock_audit_reconciliation = _job(summaries.stock_audit_reconciliation)
+spend_by_state = _job(summaries.spend_by_state)
+seller_share_of_branch = _job(summaries.seller_share_of_branch)
+stock_by_branch_and_model = _job(summaries.stock_by_branch_and_model)
+provider_order_status_counts = _job(summaries.provider_order_status_counts)
+ticket_total_reconciliation = _job(summaries.ticket_total_reconciliation)
+line_price_check = _job(summaries.line_price_check)
+provider_lead_times = _job(summaries.provider_lead_times)
+stock_cover_by_branch = _job(summaries.stock_cover_by_branch)
 
 
 # Order status and stock changes.
-def current_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.current_order_status(_db(spark, base_dir))
-
-
-def status_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.status_feed_quarantine(_db(spark, base_dir))
-
-
-def update_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.update_order_status(_db(spark, base_dir), _store(spark, "update_order_status"))
-
-
-def apply_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.apply_defaults(_db(spark, base_dir))
-
-
-def apply_stock_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.apply_stock_deltas(_db(spark, base_dir))
-
-
-def restock_on_confirm(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.restock_on_confirm(_db(spark, base_dir))
-
-
-def restock_on_receipt(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.restock_on_receipt(_db(spark, base_dir))
-
-
-def stock_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.stock_audit_log(_db(spark, base_dir))
-
-
-def confirm_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.confirm_orders(_db(spark, base_dir), _store(spark, "confirm_orders"))
+current_order_status = _job(orders.current_order_status)
+status_feed_quarantine = _job(orders.status_feed_quarantine)
+update_order_status = _job(orders.update_order_status, writes=True)
+apply_defaults = _job(orders.apply_defaults)
+apply_stock_deltas = _job(orders.apply_stock_deltas)
+restock_on_confirm = _job(orders.restock_on_confirm)
+restock_on_receipt = _job(orders.restock_on_receipt)
+stock_audit_log = _job(orders.append_audit_log, writes=True)
+confirm_orders = _job(orders.confirm_orders, writes=True)
+confirm_chosen_orders = _job(orders.confirm_chosen_orders, writes=True)
+order_cycle_times = _job(orders.order_cycle_times)
 
 
 # Streams.
 def restock_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_restock_stream(
-        _db(spark, base_dir), base_dir, new_run_dir(spark, "restock_stream"), file_glob="po_status_feed.parquet"
+        _db(spark, base_dir), stream_path(base_dir, "po_status_feed"), new_run_dir(spark, "restock_stream")
     )
 
 
 def ticket_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_ticket_ingest(spark, base_dir, new_run_dir(spark, "ticket_ingest_stream"), file_glob="tickets.parquet")
+    return run_ticket_ingest(spark, stream_path(base_dir, "tickets"), new_run_dir(spark, "ticket_ingest_stream"))
 
 
 # Integrity.
-def check_primary_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.check_primary_keys(_db(spark, base_dir))
-
-
-def check_unique_ci_ai(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.check_unique_ci_ai(_db(spark, base_dir))
-
-
-def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.check_foreign_keys(_db(spark, base_dir))
-
-
-def check_column_domains(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.check_column_domains(_db(spark, base_dir))
-
-
-def assign_surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.assign_surrogate_keys(_db(spark, base_dir))
-
-
-def delete_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.delete_cascade(_db(spark, base_dir), _store(spark, "delete_cascade"))
-
-
-def delete_restrict(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.delete_branch(_db(spark, base_dir), _store(spark, "delete_restrict"))
-
-
-def update_key_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.update_key_cascade(_db(spark, base_dir), _store(spark, "update_key_cascade"))
+check_primary_keys = _job(integrity.check_primary_keys)
+check_unique_ci_ai = _job(integrity.check_unique_ci_ai)
+check_foreign_keys = _job(integrity.check_foreign_keys)
+check_column_domains = _job(integrity.check_column_domains)
+assign_surrogate_keys = _job(integrity.assign_surrogate_keys)
+delete_cascade = _job(integrity.delete_cascade, writes=True)
+delete_restrict = _job(integrity.delete_branch, writes=True)
+update_key_cascade = _job(integrity.update_key_cascade, writes=True)
 
 
 # Census.
-def census_normalise(spark: SparkSession, base_dir: str) -> DataFrame:
-    return census.census_normalise(_db(spark, base_dir))
+census_normalise = _job(census.census_normalise)
+census_age_sex_profile = _job(census.census_age_sex_profile)
+census_change = _job(census.census_change)
+census_indicators = _job(census.census_indicators)
 
 
-def census_age_sex_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return census.census_age_sex_profile(_db(spark, base_dir))
+# Snapshot restore.
+def restore_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish a new version of the restored tables; ``restored_tables`` reads the latest."""
+    return restore.restore_snapshot(_db(spark, base_dir), _restored(spark))
 
 
-def census_change(spark: SparkSession, base_dir: str) -> DataFrame:
-    return census.census_change(_db(spark, base_dir))
+def restored_tables(spark: SparkSession, base_dir: str) -> RetailTables:
+    """The tables that the last ``restore_snapshot`` wrote, for later jobs."""
+    return restore.restored_tables(_db(spark, base_dir), _restored(spark))
 
 
-# Snapshot restore.
-def restore_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return restore.restore_snapshot(_db(spark, base_dir), _store(spark, "restore_snapshot"))
+def _restored(spark: SparkSession) -> SnapshotStore:
+    return SnapshotStore(spark, os.path.join(work_root(spark), "restored-tables"))

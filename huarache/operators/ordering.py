@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANGE = "_range"
+HOT_SHARE = 200
 
 
 def _range_count(df: DataFrame, buckets: int | None) -> int:
@@ -29,7 +31,7 @@ def _range_count(df: DataFrame, buckets: int | None) -> int:
 
 
 def _with_range(df: DataFrame, col: str, buckets: int | None, sample: DataFrame | None = None) -> DataFrame:
-    """Add the range number of ``col``: how many cut points lie strictly below it.
+    """Add the range number of ``col``: a missing value is in the first.
 
     Cut points are approximate quantiles of ``col`` in ``sample`` (default
     ``df``).  Any cut points give a correct numbering; quantiles of a cheap
@@ -45,20 +47,6 @@ def _with_range(df: DataFrame, col: str, buckets: int | None, sample: DataFrame
     cuts = sorted(set(c for c in cuts if c is not None))
     if not cuts:
         return df.withColumn(_RANGE, F.lit(0))
-    if len(cuts) <= _TREE_LIMIT:
-        return df.withColumn(_RANGE, _count_below(value, cuts, 0))
-    return _bucketize(df, value, cuts)
-
-
-# Up to this many cut points the range is a CASE tree inside generated code;
-# beyond it a binary search over the cut points (Spark ML's Bucketizer, a JVM
-# transformer) keeps the expression small.  Both are monotone in the value,
-# which is all the numbering needs.
-_TREE_LIMIT = 128
-
-
-def _bucketize(df: DataFrame, value: Column, cuts: list[float]) -> DataFrame:
-    from pyspark.ml.feature import Bucketizer
 
     splits = [float("-inf")] + cuts + [float("inf")]
     staged = df.withColumn("_rv", F.coalesce(value, F.lit(float("-inf"))))
@@ -66,19 +54,6 @@ def _bucketize(df: DataFrame, value: Column, cuts: list[float]) -> DataFrame:
     return out.withColumn(_RANGE, F.col("_rb").cast("int")).drop("_rv", "_rb")
 
 
-def _count_below(value: Column, cuts: list[float], offset: int) -> Column:
-    """How many of the sorted ``cuts`` lie strictly below ``value``, as a balanced CASE tree.
-
-    A missing value counts as below every cut (range 0).
-    """
-    if not cuts:
-        return F.lit(offset)
-    mid = len(cuts) // 2
-    return F.when(value > F.lit(cuts[mid]), _count_below(value, cuts[mid + 1 :], offset + mid + 1)).otherwise(
-        _count_below(value, cuts[:mid], offset)
-    )
-
-
 def _offsets(ranged: DataFrame, weight: Column, descending: bool) -> DataFrame:
     """Per range: the total weight of all earlier ranges in the order."""
     totals = ranged.groupBy(_RANGE).agg(F.sum(weight).alias("_w"))
@@ -134,4 +109,14 @@ def rank_by(df: DataFrame, value_col: str, rank_col: str, descending: bool = Tru
             (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_n").over(within), F.lit(0))).alias(rank_col),
         )
     )
-    return df.join(ranks, df[value_col].eqNullSafe(ranks[value_col]), "left").drop(ranks[value_col])
+    # A value held by more than one HOT_SHARE-th of the rows would fill one partition of the join.
+    # There are fewer than HOT_SHARE of them, so they are broadcast, and their rows are spread over all partitions.
+    total = hist.agg(F.sum("_n").alias("_total"))
+    hot = hist.crossJoin(F.broadcast(total)).where(F.col("_n") * HOT_SHARE > F.col("_total")).select(value_col)
+    hot_ranks = ranks.join(F.broadcast(hot), ranks[value_col].eqNullSafe(hot[value_col]), "left_semi")
+    hot_ranks = F.broadcast(hot_ranks.select(F.col(value_col).alias("_hot"), F.col(rank_col).alias("_hot_rank")))
+    ranks = ranks.select(F.col(value_col).alias("_value"), rank_col, F.lit(0).alias("_to"))
+    spread = F.when(F.col("_hot_rank").isNotNull(), 1 + F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20))).otherwise(0)
+    rows = df.join(hot_ranks, df[value_col].eqNullSafe(F.col("_hot")), "left").withColumn("_from", spread)
+    found = rows.join(ranks, F.col(value_col).eqNullSafe(F.col("_value")) & (F.col("_from") == F.col("_to")), "left")
+    return found.select(*df.columns, F.coalesce("_hot_rank", rank_col).alias(rank_col))

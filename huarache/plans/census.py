@@ -43,7 +43,7 @@ def census_long(sheets: DataFrame) -> DataFrame:
 
 def census_normalise(db: RetailTables) -> DataFrame:
     """Population by year, municipality, age and sex from every sheet."""
-    return census_long(db.population_counts).orderBy("year", "mun_code", "age", "sex")
+    return census_long(db.population_counts)
 
 
 def _banded(long: DataFrame, width: int) -> DataFrame:
@@ -100,3 +100,26 @@ def census_change(db: RetailTables, from_year: int = 2010, to_year: int = 2020,
             "pct_change"
         ),
     ).orderBy("band_start", "sex")
+
+
+def census_indicators(db: RetailTables) -> DataFrame:
+    """Per year and municipality: population, median age, dependency ratio and Whipple's index of age heaping."""
+    age = (F.col("age_label") - age_offset(F.col("header"))).alias("age")
+    both = (F.coalesce("men", F.lit(0)) + F.coalesce("women", F.lit(0))).alias("n")
+    ages = db.population_counts.select(F.col("year").cast("int").alias("year"), "mun_code", age, both).where("age is not null")
+    ages = ages.groupBy("year", "mun_code", "age").agg(F.sum("n").alias("n"))
+    # A municipality has at most 101 ages.
+    place = Window.partitionBy("year", "mun_code")
+    reached = F.sum("n").over(place.orderBy("age"))
+    half = ages.withColumn("reached", reached).withColumn("population", F.sum("n").over(place))
+    count = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    age = F.col("age")
+    working = count(age.between(15, 64))
+    adult = count(age.between(23, 62))
+    ratio = lambda part, whole, factor: F.when(whole != 0, part * F.lit(float(factor)) / whole)
+    return half.groupBy("year", "mun_code").agg(
+        F.sum("n").cast("bigint").alias("population"),
+        F.min(F.when((F.col("population") > 0) & (2 * F.col("reached") >= F.col("population")), age)).alias("median_age"),
+        ratio(count(~age.between(15, 64)), working, 100).alias("dependency"),
+        ratio(count(age.between(25, 60) & (age % 5 == 0)), adult, 500).alias("whipple"),
+    )

@@ -67,14 +67,19 @@ def customer_address(db: RetailTables, ids: DataFrame | None = None) -> DataFram
     )
 
 
-def product_sales_stats(db: RetailTables, register: bool = True) -> DataFrame:
+def product_sales_stats(db: RetailTables, register: bool = True, only: DataFrame | None = None) -> DataFrame:
     """Sales statistics of every SKU, sold or not, registered as a temporary view.
 
+    ``only(sku_id)``, a small table, limits the SKUs before any ticket is looked up.
+
     Lines are first summed per (SKU, ticket), then joined to their ticket's
     date and summed per SKU, so the best-selling SKU is reduced map-side.
     Lines of unknown tickets count in units and tickets but carry no date.
     """
-    per_ticket = db.ticket_lines.groupBy("sku_id", "ticket_id").agg(F.sum("qty").alias("_units"))
+    lines, skus = db.ticket_lines, db.skus
+    if only is not None:
+        lines, skus = (t.join(only, "sku_id", "left_semi") for t in (lines, skus))
+    per_ticket = lines.groupBy("sku_id", "ticket_id").agg(F.sum("qty").alias("_units"))
     dated = per_ticket.join(db.tickets.select("ticket_id", "sale_date"), "ticket_id", "left")
     per_sku = dated.groupBy("sku_id").agg(
         F.sum("_units").alias("_u"),
@@ -85,7 +90,7 @@ def product_sales_stats(db: RetailTables, register: bool = True) -> DataFrame:
     units = F.coalesce(F.col("_u"), F.lit(0)).cast("bigint")
     tickets = F.coalesce(F.col("_t"), F.lit(0)).cast("bigint")
     out = (
-        db.skus.select("sku_id", "model", "colour", "size")
+        skus.select("sku_id", "model", "colour", "size")
         .join(per_sku, "sku_id", "left")
         .select(
             "sku_id",
@@ -106,7 +111,10 @@ def product_sales_stats(db: RetailTables, register: bool = True) -> DataFrame:
 
 def best_selling_products(db: RetailTables, k: int = 10) -> DataFrame:
     """The ``k`` SKUs with the most units sold, ties by smaller sku_id."""
-    return product_sales_stats(db).orderBy(F.col("units").desc(), "sku_id").limit(k)
+    sold = db.ticket_lines.groupBy("sku_id").agg(F.sum("qty").alias("_units"))
+    units = F.coalesce("_units", F.lit(0)).desc()
+    best = db.skus.select("sku_id").join(sold, "sku_id", "left").orderBy(units, "sku_id").limit(k).select("sku_id")
+    return product_sales_stats(db, register=False, only=best).orderBy(F.col("units").desc(), "sku_id")
 
 
 def order_stock_status(db: RetailTables, po_ids: DataFrame | None = None) -> DataFrame:

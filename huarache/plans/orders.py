@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from huarache.functions.status import canonical_status, is_known_status, is_pending
 from huarache.operators.ordering import consecutive_ids
 from huarache.operators.rows import with_row_number
-from huarache.schema import AUDIT_MESSAGE_PARTS, CONFIRMED, PENDING, RECEIVED, STOCK_TABLE_LABEL
+from huarache.schema import AUDIT_MESSAGE_PARTS, CONFIRMED, IN_TRANSIT, PENDING, RECEIVED, STOCK_TABLE_LABEL
 from huarache.sources.snapshot import SnapshotStore, new_version
 from huarache.sources.tables import RetailTables
 
@@ -159,7 +159,7 @@ def status_feed_quarantine(db: RetailTables) -> DataFrame:
     classified = classify_feed(rows, db.purchase_orders)
     return classified.filter(F.col("reason").isNotNull()).select(
         "row_no", "po_id", "seq", "status", "reason"
-    ).orderBy("row_no")
+    )
 
 
 # ----------------------------------------------------------------------- stock effects
@@ -206,7 +206,7 @@ def _changed_stock(updates: DataFrame, count_name: str) -> DataFrame:
 def restock_on_confirm(db: RetailTables) -> DataFrame:
     """Stock rows changed by feed confirmations (Pendiente to Confirmado), as the order trigger does."""
     updates = stock_updates(db, _confirmations(db).select("po_id", "seq"))
-    return _changed_stock(updates, "_updates").drop("_updates").orderBy("stock_id")
+    return _changed_stock(updates, "_updates").drop("_updates")
 
 
 def audit_rows(
@@ -232,7 +232,18 @@ def stock_audit_log(db: RetailTables, start: int = 1) -> DataFrame:
     """One audit row per stock update caused by feed confirmations, in (seq, stock_id) order."""
     updates = stock_updates(db, _confirmations(db).select("po_id", "seq", "event_ts", "actor"))
     sample = db.raw("po_status_feed").select("seq")
-    return audit_rows(updates, start, ("seq", "stock_id"), sample).orderBy("log_id")
+    return audit_rows(updates, start, ("seq", "stock_id"), sample)
+
+
+def append_audit_log(db: RetailTables, store: SnapshotStore) -> DataFrame:
+    """Append the audit rows of the feed's confirmations to the audit table and return them.
+
+    Ids go on from the highest one in the table; earlier rows are left as they are.
+    """
+    start, version = _high_water_mark(store) + 1, new_version()
+    path = store.write(AUDIT_TABLE, stock_audit_log(db, start), version)
+    store.publish(version, {}, {AUDIT_TABLE: path})
+    return store.log(AUDIT_TABLE, AUDIT_SCHEMA).where(F.col("log_id") >= start)
 
 
 def restock_on_receipt(db: RetailTables) -> DataFrame:
@@ -251,7 +262,7 @@ def restock_on_receipt(db: RetailTables) -> DataFrame:
         .agg(F.min("seq").alias("seq"))
     )
     updates = stock_updates(db, receipts)
-    return _changed_stock(updates, "orders").orderBy("stock_id")
+    return _changed_stock(updates, "orders")
 
 
 # ----------------------------------------------------------------------- snapshot updates
@@ -268,15 +279,23 @@ def apply_defaults(db: RetailTables) -> DataFrame:
     )
 
 
-def update_order_status(db: RetailTables, store: SnapshotStore | None = None) -> DataFrame:
-    """Set pending orders to Confirmado; one row per order with its status before and after.
+def _to_confirm(orders: DataFrame, po_ids: DataFrame | None) -> DataFrame:
+    """``orders`` with ``_confirm``: true for pending orders that are named in ``po_ids(po_id)``, if given."""
+    if po_ids is None:
+        return orders.withColumn("_confirm", is_pending("status"))
+    named = po_ids.select("po_id").distinct().withColumn("_named", F.lit(True))
+    return orders.join(named, "po_id", "left").withColumn("_confirm", is_pending("status") & F.col("_named").isNotNull()).drop("_named")
+
+
+def update_order_status(db: RetailTables, store: SnapshotStore | None = None, po_ids: DataFrame | None = None) -> DataFrame:
+    """Set pending orders, or those among ``po_ids``, to Confirmado; one row per order with its status before and after.
 
     With a ``store``, the updated orders are written as a new snapshot and
     the before and after images of the changed rows as a log, published
     together.
     """
-    orders = db.purchase_orders
-    pending = is_pending("status")
+    orders = _to_confirm(db.purchase_orders, po_ids)
+    pending = F.col("_confirm")
     images = orders.select(
         "po_id",
         F.col("status").alias("status_before"),
@@ -285,7 +304,7 @@ def update_order_status(db: RetailTables, store: SnapshotStore | None = None) ->
     )
     if store is not None:
         version = new_version()
-        updated = orders.withColumn("status", F.when(pending, F.lit(CONFIRMED)).otherwise(F.col("status")))
+        updated = orders.withColumn("status", F.when(pending, F.lit(CONFIRMED)).otherwise(F.col("status"))).drop("_confirm")
         orders_path = store.write("purchase_orders", updated, version)
         changes_path = store.write("order_status_changes", images.filter("changed"), version)
         store.publish(version, {"purchase_orders": orders_path}, {"order_status_changes": changes_path})
@@ -314,16 +333,17 @@ def confirm_orders(
     store: SnapshotStore,
     event_ts: dt.datetime = DEFAULT_EVENT_TS,
     actor: str = "batch",
+    po_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """Confirm every pending order, add its items to stock and log each update, as one version.
+    """Confirm every pending order, or those among ``po_ids``, add its items to stock and log each update, as one version.
 
     Writes the orders with pending ones set to Confirmado, the new stock
     snapshot and one audit row per (order, stock row) in po_id order, then
     publishes the three together.  Returns one row per stock row whose
     quantity changed.
     """
-    orders = db.purchase_orders
-    pending = is_pending("status")
+    orders = _to_confirm(db.purchase_orders, po_ids)
+    pending = F.col("_confirm")
     # From text, so the time-zone-free timestamp does not pass through the session time zone.
     stamp = F.lit(event_ts.isoformat(sep=" ")).cast(T.TimestampNTZType())
     confirmed = orders.filter(pending).select("po_id", stamp.alias("event_ts"), F.lit(actor).alias("actor"))
@@ -337,7 +357,8 @@ def confirm_orders(
         "sku_id",
         (F.col("qty") + F.coalesce(F.col("_added"), F.lit(0))).cast("int").alias("qty"),
     )
-    new_orders = orders.withColumn("status", F.when(pending, F.lit(CONFIRMED)).otherwise(F.col("status")))
+    new_orders = orders.withColumn("status", F.when(pending, F.lit(CONFIRMED)).otherwise(F.col("status"))).drop("_confirm")
+    new_orders = new_orders.select(db.purchase_orders.columns)
     log = audit_rows(updates, _high_water_mark(store) + 1, ("po_id", "stock_id"), orders.select("po_id"))
 
     version = new_version()
@@ -356,5 +377,48 @@ def confirm_orders(
         .join(touched, "stock_id")
         .filter(F.col("_after") != F.col("qty_before"))
         .select("stock_id", "branch_id", "sku_id", "qty_before", F.col("_after").cast("bigint").alias("qty_after"), "orders")
-        .orderBy("stock_id")
+    )
+
+
+def confirm_chosen_orders(db: RetailTables, store: SnapshotStore) -> DataFrame:
+    """Confirm only the pending orders that refill an empty stock row.
+
+    Returns, for each of them and every stock row it names, what was ordered
+    and the stock before and after all of them are confirmed.
+    """
+    empty = db.stock_levels.where("qty = 0").select("stock_id")
+    items = db.order_items.where(is_pending("status"))
+    chosen = items.join(empty, "stock_id", "left_semi").select("po_id").distinct()
+    confirm_orders(db, store, po_ids=chosen)
+    after = store.snapshot("stock_levels").select("stock_id", F.col("qty").cast("bigint").alias("qty_after"))
+    before = db.stock_levels.select("stock_id", F.col("qty").alias("qty_before"))
+    ordered = items.join(chosen, "po_id", "left_semi").groupBy("po_id", "stock_id").agg(F.sum("qty").cast("bigint").alias("ordered"))
+    dates = db.purchase_orders.select("po_id", "order_date")
+    named = ordered.join(before, "stock_id").join(after, "stock_id").join(dates, "po_id")
+    return named.select("po_id", "stock_id", "order_date", "ordered", "qty_before", "qty_after")
+
+
+def order_cycle_times(db: RetailTables) -> DataFrame:
+    """Per order with a valid event: days spent pending, confirmed and in transit, and returns to pending.
+
+    A status lasts until the next event; the last one is still open and does
+    not count. Before its first event only a pending order's time is known,
+    from its order date.
+    """
+    by_order = Window.partitionBy("po_id").orderBy("seq")
+    events = order_transitions(valid_feed(db)).withColumn("until", F.lead("event_ts").over(by_order))
+    first = F.row_number().over(by_order) == 1
+    dates = db.purchase_orders.select("po_id", F.col("order_date").cast(T.TimestampNTZType()).alias("ordered"))
+    events = events.withColumn("first", first).join(dates, "po_id")
+
+    days = lambda start, end: (end - start).cast("interval second").cast("decimal(20, 6)").cast("double") / 86_400
+    spent = lambda status: F.when(F.col("status") == status, days(F.col("event_ts"), F.col("until")))
+    before = F.when(F.col("first") & (F.col("snapshot_status") == PENDING), days(F.col("ordered"), F.col("event_ts")))
+    returned = (F.col("status") == PENDING) & (F.col("prev_status") != PENDING)
+    pending, waited = F.sum(spent(PENDING)), F.sum(before)
+    return events.groupBy("po_id").agg(
+        F.coalesce(pending + waited, pending, waited).alias("pending_days"),
+        F.sum(spent(CONFIRMED)).alias("confirmed_days"),
+        F.sum(spent(IN_TRANSIT)).alias("transit_days"),
+        F.count_if(returned).alias("returns"),
     )

@@ -234,8 +234,9 @@ def repeat_customer_rate_units(db: RetailTables) -> DataFrame:
 
 def multi_branch_customers(db: RetailTables) -> DataFrame:
     """Shoppers who bought at more than one branch, with the branch names in id order."""
+    # Repeated deliveries cannot change which pairs occur, so the raw table will do.
     visits = (
-        db.tickets.select("shopper_id", "seller_id")
+        db.raw("tickets").select("shopper_id", "seller_id").distinct()
         .join(db.sellers.select("seller_id", "branch_id"), "seller_id")
         .select("shopper_id", "branch_id")
         .distinct()
@@ -267,7 +268,8 @@ def churn_risk_customers(
     As written, shoppers who never bought drop out; ``include_non_buyers``
     keeps them with missing dates, listed first.
     """
-    last = db.tickets.groupBy("shopper_id").agg(F.max("sale_date").alias("last_purchase"))
+    # Repeated deliveries cannot change a maximum, so the raw table will do.
+    last = db.raw("tickets").groupBy("shopper_id").agg(F.max("sale_date").alias("last_purchase"))
     shoppers = db.shoppers.select("shopper_id", strict_name("first_name", "surname1").alias("shopper"))
     joined = shoppers.join(last, "shopper_id", "left" if include_non_buyers else "inner").withColumn(
         "days", days_between(as_of, "last_purchase").cast("int")

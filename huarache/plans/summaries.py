@@ -282,3 +282,62 @@ def stock_cover_by_branch(db: RetailTables, as_of: str | dt.date = DEFAULT_AS_OF
         )
         .orderBy("branch_id", "model_id")
     )
+
+
+def basket_size_by_branch(db: RetailTables) -> DataFrame:
+    """Per branch and month: tickets, and the lines, units and revenue of the average one."""
+    baskets = db.ticket_lines.groupBy("ticket_id").agg(F.count("*").alias("lines"), F.sum("qty").alias("units"))
+    sold = db.tickets.select("ticket_id", "sale_date", "total", "seller_id").join(baskets, "ticket_id", "left")
+    placed = sold.join(db.sellers.select("seller_id", "branch_id"), "seller_id")
+    each = lambda column: (F.coalesce(F.sum(column), F.lit(0)) / F.count("*")).alias(f"{column}_per_ticket")
+    return placed.groupBy("branch_id", F.trunc("sale_date", "month").alias("month")).agg(
+        F.count("*").alias("tickets"),
+        each("lines"),
+        each("units"),
+        (F.sum("total").cast("double") / F.count("total")).alias("revenue_per_ticket"),
+    )
+
+
+def buyer_cohorts(db: RetailTables) -> DataFrame:
+    """Of the buyers who first bought in a month, the share that bought in each later month.
+
+    Repeated deliveries cannot add a month, so the raw table will do. Buyers
+    are reduced to their distinct months first, however many tickets they have.
+    """
+    months = db.raw("tickets").select("shopper_id", F.trunc("sale_date", "month").alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("shopper_id"))
+    later = F.months_between("month", "cohort").cast("int").alias("months_later")
+    counts = months.withColumn("cohort", cohort).groupBy("cohort", later).agg(F.count("*").alias("buyers"))
+    # One row per pair of months; every buyer of a cohort buys in its first.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("buyers"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("buyers") / F.col("cohort_size"))
+
+
+def stock_audit_reconciliation(db: RetailTables) -> DataFrame:
+    """Counted stock that differs from what the log of changes leads to.
+
+    Every count is compared with the new quantity of the last change logged
+    before it, or with the opening stock if there is none.
+    """
+    numbers = F.regexp_extract_all("message", F.lit(r"\d+"), F.lit(0))
+    changes = db.table("stock_log").select(F.col("record_id").alias("stock_id"), "log_id", "event_ts", F.get(numbers, F.lit(1)).cast("bigint").alias("new"))
+    counted = db.table("stock_snapshots").select("snapshot_id", "stock_id", "taken_at", F.col("qty").cast("bigint").alias("counted"))
+    # One stock row has few counts, so joining its changes to each stays near the size of the log.
+    before = (
+        counted.join(changes.where("new is not null"), "stock_id")
+        .where("event_ts < taken_at")
+        .groupBy("snapshot_id")
+        .agg(F.max(F.struct("log_id", "new")).alias("last"))
+    )
+    opening = db.stock_levels.select("stock_id", "branch_id", F.col("qty").cast("bigint").alias("opening"))
+    compared = counted.join(before, "snapshot_id", "left").join(opening, "stock_id").withColumn("expected", F.coalesce("last.new", "opening"))
+    return compared.where("counted != expected").select(
+        "snapshot_id",
+        "stock_id",
+        "taken_at",
+        "branch_id",
+        "expected",
+        "counted",
+        (F.col("counted") - F.col("expected")).alias("difference"),
+        F.col("last.log_id").alias("last_log_id"),
+    )

@@ -146,6 +146,24 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Kept by the shop system after the tables above were taken; not restored with them.
+SCHEMAS |= {
+    "stock_log": _struct(
+        ("log_id", T.LongType()),
+        ("table_name", T.StringType()),
+        ("record_id", T.LongType()),
+        ("event_ts", T.TimestampNTZType()),
+        ("message", T.StringType()),
+        ("actor", T.StringType()),
+    ),
+    "stock_snapshots": _struct(
+        ("snapshot_id", T.LongType()),
+        ("taken_at", T.TimestampNTZType()),
+        ("stock_id", T.LongType()),
+        ("qty", T.IntegerType()),
+    ),
+}
+
 # Growing tables may hold identical repeated rows.  Each entry gives the
 # column to hash-partition on and the columns that identify a row.  Rows
 # that agree on the identity are identical copies, so keeping one row per
@@ -162,12 +180,14 @@ REPEATS: dict[str, tuple[str, tuple[str, ...] | None]] = {
     "purchase_orders": ("po_id", ("po_id",)),
     "po_status_feed": ("po_id", ("po_id", "seq")),
     "population_counts": ("sheet_id", ("sheet_id", "age_label")),
+    "stock_log": ("record_id", ("record_id", "log_id")),
 }
 
 # The five purchase-order statuses, in their declared (enum) order.
 ORDER_STATUSES: tuple[str, ...] = ("Pendiente", "Confirmado", "En camino", "Recibido", "Cancelado")
 PENDING = "Pendiente"
 CONFIRMED = "Confirmado"
+IN_TRANSIT = "En camino"
 RECEIVED = "Recibido"
 CANCELLED = "Cancelado"
 

@@ -44,8 +44,6 @@ def work_root(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a shared folder before running writing jobs")
         root = tempfile.mkdtemp(prefix="huarache-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 

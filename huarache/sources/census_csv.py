@@ -46,10 +46,10 @@ def read_census_csv(
     # The header's second field is text ("Hombres"); a data row's is a count or empty.
     is_header = F.col("c1").isNotNull() & F.col("c1").try_cast("long").isNull()
     headers = rows.filter(is_header).select("source", age_offset(F.concat_ws(",", "c0", "c1", "c2")).alias("_offset"))
-    data = rows.filter(~is_header).join(F.broadcast(headers), "source")
+    data = rows.filter(~is_header).join((headers), "source")
     if years:
         year_map = spark.createDataFrame(list(years.items()), "_name string, year int")
-        data = data.join(F.broadcast(year_map), "_name")
+        data = data.join((year_map), "_name")
     else:
         where = "_name" if year_from == "name" else "source"
         data = data.withColumn("year", F.regexp_extract(where, year_pattern, 1).try_cast("int"))

@@ -164,3 +164,11 @@ class RetailTables:
         return self.purchase_orders.select(
             "po_id", "provider_id", "order_date", "status", F.explode("lines").alias("item")
         ).select("po_id", "provider_id", "order_date", "status", "item.stock_id", "item.qty", "item.unit_cost")
+
+
+def stream_path(base_dir: str, table: str) -> str:
+    """A path that a stream can read the table from, be it one file or a folder of part files.
+
+    Streams refuse the path of a single file but accept a pattern that only it matches.
+    """
+    return f"{base_dir}/{table[:-1]}[{table[-1]}].parquet"

@@ -4,8 +4,8 @@ Tickets arrive as Parquet files in arrival order; some rows are delivered
 again later, and some arrive weeks or months after their sale date.  The
 stream keeps the first delivery of each ticket and every late row: there is
 no watermark, because a repeat may come at any time, so the de-duplication
-state holds every ticket id seen (use a RocksDB state store for large
-tables).  The file sink and the checkpoint together write each accepted row
+state holds every ticket id seen. It is kept in RocksDB, which holds it on
+disk and in the checkpoint, not in executor memory.  The file sink and the checkpoint together write each accepted row
 exactly once, across restarts.
 """
 
@@ -18,9 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from huarache.schema import SCHEMAS
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def ticket_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS["tickets"]).option("pathGlobFilter", file_glob)
+
+def ticket_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS["tickets"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -31,12 +33,12 @@ def start_ticket_ingest(
     source_dir: str,
     sales_path: str,
     checkpoint: str,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest; repeated deliveries (same ticket_id, identical rows) are dropped."""
-    accepted = ticket_stream(spark, source_dir, file_glob, max_files_per_trigger).dropDuplicates(["ticket_id"])
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    accepted = ticket_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["ticket_id"])
     writer = (
         accepted.writeStream.format("parquet")
         .option("path", sales_path)
@@ -54,12 +56,12 @@ def read_sales(spark: SparkSession, sales_path: str) -> DataFrame:
 
 
 def run_ticket_ingest(
-    spark: SparkSession, source_dir: str, work_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the ingest over everything in ``source_dir`` and return the sales table."""
     sales = os.path.join(work_dir, "sales")
     query = start_ticket_ingest(
-        spark, source_dir, sales, os.path.join(work_dir, "checkpoint"), file_glob, max_files_per_trigger
+        spark, source_dir, sales, os.path.join(work_dir, "checkpoint"), max_files_per_trigger
     )
     query.awaitTermination()
     return read_sales(spark, sales)

@@ -79,7 +79,7 @@ def census_row(sheet_id, mun_code, year, header, age_label, men, women):
 
 def frames(spark, **rows):
     """DataFrames for every table: the given rows, empty tables otherwise."""
-    return {name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in TABLES}
+    return {name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in {**dict.fromkeys(TABLES), **rows}}
 
 
 def db_of(spark, **rows) -> RetailTables:

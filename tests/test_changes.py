@@ -26,7 +26,7 @@ def test_restock_and_audit_follow_each_confirmation(spark):
     db = _two_confirmations(spark)
     rows = [(r.stock_id, r.qty_before, r.qty_after) for r in orders.restock_on_confirm(db).collect()]
     assert rows == [(651, 4, 12)]
-    log = orders.stock_audit_log(db).collect()
+    log = orders.stock_audit_log(db).orderBy("log_id").collect()
     assert [r.message for r in log] == [
         "Inventario actualizado. Cantidad cambió de4 a 10 en sucursal 1",
         "Inventario actualizado. Cantidad cambió de10 a 12 en sucursal 1",

@@ -79,3 +79,13 @@ def test_column_defaults_fill_only_omitted_columns(spark):
     assert [tuple(r) for r in rows] == [(1, "Pendiente", None), (2, "Pendiente", None)]
     given = spark.createDataFrame([(3, None)], "po_id long, status string")
     assert apply_column_defaults(given, {"status": "Pendiente"}, schema).first().status is None
+
+
+def test_accents_of_every_letter_and_backslashes(spark):
+    names = ["Škoda Žižka", "ĂNCĂ Őrség", "Ệ ά Ё", r"t\i 50%", "S\u030ckoda"]
+    df = spark.createDataFrame([(n,) for n in names], "t string")
+    for name in names:
+        assert name in [r.t for r in df.where(like_ci_ai("t", name)).collect()]
+    assert df.where(like_ci_ai("t", "skoda")).count() == 2
+    assert [r.t for r in df.where(like_ci_ai("t", r"T\I")).collect()] == [names[3]]
+    assert df.where(like_ci_ai("t", "\\")).count() == 1

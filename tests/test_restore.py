@@ -2,7 +2,8 @@
 
 from builders import db_of, event, item, line, model, order, seller, shopper, stock, ticket, variant
 
-from huarache.plans import restore
+from huarache import jobs
+from huarache.plans import reports, restore
 from huarache.sources.snapshot import SnapshotStore
 
 
@@ -33,3 +34,11 @@ def test_restore_counts_and_quarantine(spark, tmp_path):
     assert store.snapshot("purchase_orders").first().status == "Pendiente"
     later = restore.restored_tables(db, store)
     assert later.tickets.count() == 1
+
+
+def test_later_jobs_read_what_was_restored(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    written = {r.table_name: r.rows_written for r in jobs.restore_snapshot(spark, folder).collect()}
+    restored = jobs.restored_tables(spark, folder)
+    assert restored.tickets.count() == written["tickets"] > 0
+    assert reports.above_average_customers(restored).count() > 0
