@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from huarache.plans import census, integrity, lookups, orders, reports, restore, summaries
+from huarache.plans import census, integrity, lookups, orders, relations, reports, restore, summaries
 from huarache.session import new_run_dir, work_root
 from huarache.sources.snapshot import SnapshotStore
 from huarache.sources.tables import RetailTables, stream_path
@@ -121,6 +121,7 @@ check_column_domains = _job(integrity.check_column_domains)
 assign_surrogate_keys = _job(integrity.assign_surrogate_keys)
 delete_cascade = _job(integrity.delete_cascade, writes=True)
 delete_restrict = _job(integrity.delete_branch, writes=True)
+delete_impact = _job(relations.delete_impact)
 update_key_cascade = _job(integrity.update_key_cascade, writes=True)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from huarache.functions.text import fold_ci_ai
+from huarache.operators.joins import spread_join
 from huarache.operators.ordering import consecutive_ids
 from huarache.schema import ORDER_STATUSES
 from huarache.sources.snapshot import SnapshotStore, new_version
@@ -163,7 +164,7 @@ def check_foreign_keys(db: RetailTables) -> DataFrame:
             orphan_values = (
                 _child_values(raw, column).filter(F.col("value").isNotNull()).distinct().join(keys, "value", "left_anti")
             )
-            orphan_rows = raw.join(orphan_values, F.col(column) == orphan_values["value"], "left_semi")
+            orphan_rows = spread_join(raw.withColumn("value", F.col(column)), orphan_values, "value", "left_semi").select(raw.columns)
             values = _child_values(drop_repeats(orphan_rows, table), column)
         counted = values.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(counted.select(F.lit(child).alias("child"), F.col("value").cast("string").alias("value"), "rows"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from huarache.functions.status import is_known_status
+from huarache.operators.joins import spread_join
 from huarache.schema import PENDING, SCHEMAS, TABLES
 from huarache.sources.snapshot import Part, SnapshotStore, new_version
 from huarache.sources.tables import RetailTables, drop_repeats
@@ -39,7 +40,7 @@ def _flag(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
     """
     values = df.select(on).filter(F.col(on).isNotNull()).distinct()
     missing = values.join(keys.select(on).distinct(), on, "left_anti").withColumn(flag, F.lit(True))
-    joined = df.join(missing, on, "left")
+    joined = spread_join(df, missing, on)
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
