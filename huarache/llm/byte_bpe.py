@@ -28,6 +28,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huarache.llm.text import id_text
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARS = 65_536
@@ -126,4 +128,5 @@ def _per_text(docs: DataFrame, tokenizer_dir: str | None, of_text, columns: str)
             found = pd.DataFrame([of_text(text or "", codec) for text in batch["text"]], columns=names)
             yield pd.concat([batch[["doc_id"]], found], axis=1)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, f"doc_id long, {columns}")
+    found = docs.select(id_text("doc_id"), "text").mapInPandas(run, f"doc_id string, {columns}")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

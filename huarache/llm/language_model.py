@@ -23,6 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huarache.llm.text import id_text
+
 # Weight of the unigram model in each bigram estimate, as a number of observations.
 PRIOR = 20.0
 # A task holds the n-grams of one block at a time.
@@ -33,7 +35,7 @@ SPREAD = 128
 
 COUNTS = "block int, part int, ids binary, target binary, background binary"
 SUMS = "words long, n_target long, n_background long"
-SCORE = "doc_id long, n_tokens long, target_loss double, background_loss double, loss_difference double"
+SCORE = "doc_id string, n_tokens long, target_loss double, background_loss double, loss_difference double"
 
 
 def scored(docs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -47,8 +49,8 @@ def scored(docs: DataFrame, targets: DataFrame) -> DataFrame:
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(volume // BLOCK_BYTES, min(SPREAD, volume // LEAST_BLOCK_BYTES)) + 1
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).select("doc_id", "text", block)
-    chosen = targets.select(F.col("doc_id").cast("long")).where("doc_id is not null").select("doc_id", block)
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).select(id_text("doc_id"), "text", block)
+    chosen = targets.select(F.col("doc_id").cast("long")).where("doc_id is not null").select(id_text("doc_id"), block)
 
     counts = rows.groupBy("block").cogroup(chosen.groupBy("block")).applyInPandas(lambda d, t: _block_counts(d, t, blocks), COUNTS).groupBy("part")
     answers = counts.applyInPandas(_totals, COUNTS).drop("ids")
@@ -56,7 +58,8 @@ def scored(docs: DataFrame, targets: DataFrame) -> DataFrame:
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
     sums = counts.applyInPandas(_sums, SUMS).agg(*(F.sum(c).alias(c) for c in ("words", "n_target", "n_background")))
     replies = answers.unionByName(chosen, allowMissingColumns=True).unionByName(sums.select("*", every), allowMissingColumns=True)
-    return rows.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(_block_scores, SCORE)
+    found = rows.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(_block_scores, SCORE)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def token_grams(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,7 +145,7 @@ def _block_scores(docs: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
     n_tokens = np.bincount(text, minlength=len(docs))
     found = pd.DataFrame({"doc_id": docs["doc_id"], "n_tokens": n_tokens})
     if not len(text):
-        return found.assign(target_loss=np.nan, background_loss=np.nan, loss_difference=np.nan).astype({"doc_id": "Int64"}).replace({np.nan: None})
+        return found.assign(target_loss=np.nan, background_loss=np.nan, loss_difference=np.nan)
     answers = replies[replies["part"].notna()].sort_values("part")
     sums = replies[replies["words"].notna()].iloc[0]
     chosen = docs["doc_id"].isin(replies["doc_id"].dropna()).to_numpy()[text]
@@ -156,7 +159,7 @@ def _block_scores(docs: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         with np.errstate(invalid="ignore"):
             found[f"{name}_loss"] = np.bincount(text, loss, minlength=len(docs)) / n_tokens
     found["loss_difference"] = found["target_loss"] - found["background_loss"]
-    return found.astype({"doc_id": "Int64"})
+    return found
 
 
 def _repeats(text: np.ndarray, gram: np.ndarray, grams: int) -> np.ndarray:

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from huarache.llm.components import connected_components
 from huarache.llm.skew import lookup, written
+from huarache.llm.text import id_text
 
 BITS = 64
 SEED = 42
@@ -90,7 +91,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             found = np.fromiter((simhash(text, shingle_words) for text in batch["text"]), np.uint64, len(batch))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "bits": found.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(hashed, "doc_id long, bits long")
+    found = docs.select(id_text("doc_id"), "text").mapInPandas(hashed, "doc_id string, bits long")
+    return found.select(F.col("doc_id").cast("long"), "bits")
 
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:

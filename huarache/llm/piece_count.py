@@ -23,6 +23,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huarache.llm.text import id_text
+
 MODEL_FILE = "piece_bpe_32k.model"
 MOST_TOKENS = 4096
 KEPT_WORDS = 1 << 18
@@ -93,5 +95,5 @@ def token_counts(docs: DataFrame, tokenizer_dir: str | None = None, most_tokens:
             n_bytes = texts.map(lambda t: len(t.encode())).astype("int64")
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens, "over_limit": n_tokens > most_tokens})
 
-    columns = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, columns)
+    found = docs.select(id_text("doc_id"), "text").mapInPandas(run, "doc_id string, n_bytes long, n_tokens long, over_limit boolean")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

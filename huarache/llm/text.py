@@ -22,6 +22,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def id_text(column: str) -> Column:
+    """A 64-bit id as text, for the way through pandas, which keeps nullable integers as inexact floats."""
+    return F.col(column).cast("long").cast("string").alias(column)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]

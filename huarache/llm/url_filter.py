@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from huarache.llm.skew import lookup, written
+from huarache.llm.text import id_text
 
 # (place, verdict): the list used where none is given.
 PLACES = (
@@ -50,14 +51,14 @@ def judged(pages: DataFrame, places: DataFrame | None = None) -> DataFrame:
         places = pages.sparkSession.createDataFrame(list(PLACES), "place string, verdict string")
     places = places.where("place is not null").groupBy("place").agg(F.max("verdict").alias("verdict"))
     host, path = split_url(F.col("url"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
+    urls = pages.select(id_text("page_id"), host.alias("host"), path.alias("path"))
     probed = _possible(urls, places).withColumn("row", F.monotonically_increasing_id())
     forms = written(probed.select("row", "page_id", "host", "path", F.explode_outer("possible").alias("place")), "url-forms")
     hits = lookup(forms, places, "place").withColumn(
         "hit", F.when(F.col("verdict").isNotNull(), F.struct(F.length("place").alias("length"), "verdict", "place"))
     )
     best = hits.groupBy("row", "page_id", "host", "path").agg(F.max("hit").alias("hit"))
-    return best.select("page_id", "host", "path", F.col("hit.place").alias("rule"), F.coalesce("hit.verdict", F.lit("allow")).alias("verdict"))
+    return best.select(F.col("page_id").cast("long"), "host", "path", F.col("hit.place").alias("rule"), F.coalesce("hit.verdict", F.lit("allow")).alias("verdict"))
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -97,7 +98,7 @@ def _possible(urls: DataFrame, places: DataFrame) -> DataFrame:
                 ]
             )
 
-    return urls.mapInPandas(passing, f"page_id {urls.schema['page_id'].dataType.simpleString()}, host string, path string, possible array<string>")
+    return urls.mapInPandas(passing, "page_id string, host string, path string, possible array<string>")
 
 
 def canonical_forms(host: str, path: str, path_lengths: list[int]) -> Iterator[str]:

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from huarache.llm.skew import lookup, written
+from huarache.llm.text import id_text
 from huarache.llm.url_filter import split_url
 from huarache.session import new_run_dir
 
@@ -65,7 +66,7 @@ class CaptureIndex:
                     if key != last:
                         found += map(reader.record, reader.places(key))
                     last = key
-                yield pd.DataFrame(found, columns=[c.split()[0] for c in CAPTURE.split(", ")]).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(found, columns=[c.split()[0] for c in CAPTURE.split(", ")], dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
 
         return keys.select("key").repartitionByRange("key").sortWithinPartitions("key").mapInPandas(read, CAPTURE)
 
@@ -88,7 +89,9 @@ def archived(pages: DataFrame, captured: str = CAPTURED) -> CaptureIndex:
     shared = written(full.where((F.octet_length("html") >= SHORTEST_SHARED) & F.col("page_id").isNotNull()).select("page_id", "digest"), "payloads")
     first = shared.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = lookup(shared, written(first, "first-payloads"), "digest").where("page_id > refers_to").distinct()
-    records = full.join(revisits, ["page_id", "digest"], "left").select(capture_key().alias("key"), "page_id", "url", "html", "digest", "refers_to")
+    records = full.join(revisits, ["page_id", "digest"], "left").select(
+        capture_key().alias("key"), id_text("page_id"), "url", "html", "digest", id_text("refers_to")
+    )
     captures = written(
         records.mapInPandas(lambda batches: _write_records(batches, root, captured), "key string, file string, offset long, length long"), "captures"
     )
@@ -134,13 +137,13 @@ def _write_records(batches: Iterator[pd.DataFrame], root: str, captured: str) ->
 
 def _record(row, captured: str) -> bytes:
     payload = row.html.encode()
-    revisit = not pd.isna(row.refers_to)
+    revisit = row.refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:page:{'' if pd.isna(row.page_id) else int(row.page_id)}>",
+        f"WARC-Record-ID: <urn:page:{row.page_id or ''}>",
         f"WARC-Date: {captured}",
         f"WARC-Target-URI: {quote(row.url, safe=':/?#[]@!$&()*+,;=%~')}",
         f"WARC-Payload-Digest: sha256:{row.digest}",
@@ -148,7 +151,7 @@ def _record(row, captured: str) -> bytes:
         f"Content-Length: {len(block)}",
     ]
     if revisit:
-        head += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <urn:page:{int(row.refers_to)}>"]
+        head += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <urn:page:{row.refers_to}>"]
     packer = zlib.compressobj(1, wbits=31)
     return packer.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 

@@ -45,6 +45,6 @@ def test_long_list_matches_comparing_every_place(spark):
 
 def test_few_unlisted_forms_pass_the_filter(spark):
     places = spark.createDataFrame([(f"site{i}.com/", "block") for i in range(5000)], "place string, verdict string")
-    urls = spark.range(5000).selectExpr("id page_id", "concat('other', id, '.org') host", "'/' path")
+    urls = spark.range(5000).selectExpr("string(id) page_id", "concat('other', id, '.org') host", "'/' path")
     possible = url_filter._possible(urls, places).selectExpr("sum(size(possible))").first()[0]
     assert possible < 300
