@@ -46,6 +46,11 @@ def fold_text(value: str) -> str:
     return marks_removed.translate(str.maketrans(_ACCENTED, _PLAIN))
 
 
+def fold_sql(text: str) -> str:
+    """The SQL expression that folds the SQL expression ``text`` as ``fold_ci_ai`` does."""
+    return f"translate(regexp_replace(lower({text}), r'\\p{{M}}', ''), '{_ACCENTED}', '{_PLAIN}')"
+
+
 def joined_name(*cols: str) -> Column:
     """Name parts joined by one space, skipping missing parts but keeping empty ones."""
     return F.concat_ws(" ", *[F.col(c) for c in cols])

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from huarache.plans import census, integrity, lookups, orders, relations, reports, restore, summaries
+from huarache.plans import census, integrity, lookups, merging, orders, relations, reports, restore, sales, summaries
 from huarache.session import new_run_dir, work_root
 from huarache.sources.snapshot import SnapshotStore
 from huarache.sources.tables import RetailTables, stream_path
@@ -70,6 +70,7 @@ customer_address = _job(lookups.customer_address)
 product_sales_stats = _job(lookups.product_sales_stats)
 best_selling_products = _job(lookups.best_selling_products)
 order_stock_status = _job(lookups.order_stock_status)
+sql_routines = _job(lookups.addresses_by_routine)
 
 
 # Summaries.
@@ -88,6 +89,12 @@ provider_lead_times = _job(summaries.provider_lead_times)
 stock_cover_by_branch = _job(summaries.stock_cover_by_branch)
 
 
+# Sales table, stock placing and baskets.
+build_sales_facts = _job(sales.build_sales_facts, writes=True)
+rebalance_stock = _job(sales.rebalance_stock)
+models_bought_together = _job(sales.models_bought_together)
+
+
 # Order status and stock changes.
 current_order_status = _job(orders.current_order_status)
 status_feed_quarantine = _job(orders.status_feed_quarantine)
@@ -125,6 +132,11 @@ delete_impact = _job(relations.delete_impact)
 update_key_cascade = _job(integrity.update_key_cascade, writes=True)
 
 
+# Merging customers and companies.
+merge_duplicate_shoppers = _job(merging.merge_duplicate_shoppers, writes=True)
+rekey_for_merger = _job(merging.rekey_for_merger, writes=True)
+
+
 # Census.
 census_normalise = _job(census.census_normalise)
 census_age_sex_profile = _job(census.census_age_sex_profile)

@@ -1,4 +1,4 @@
-"""Joins with a small table whose other side may hold one key very often."""
+"""Joins that hold when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -17,3 +17,26 @@ def spread_join(rows: DataFrame, few: DataFrame, on: str, how: str = "left", cop
     dealt = rows.withColumn("_copy", F.pmod(F.xxhash64(*rows.columns), F.lit(copies)).cast("int"))
     repeated = few.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     return dealt.join(repeated, [on, "_copy"], how).drop("_copy")
+
+
+def hot_keys(rows: DataFrame, key: str, share: int = 200) -> list:
+    """The keys with more than one ``share``-th of the rows each; there are fewer than ``share``."""
+    total = rows.count()
+    counted = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    return [r[0] for r in counted.where((F.col("count") > 1) & (F.col("count") * share > total)).collect()]
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, hot: list) -> DataFrame:
+    """Left join of ``rows`` with the one row that ``table``, of any size, has for each ``key``.
+
+    A key in ``hot`` would fill one shuffle partition, so those few rows of
+    ``table`` are broadcast and only the other rows are shuffled.
+    """
+    if not hot:
+        return rows.join(table, key, "left")
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    return (
+        rows.where(is_hot)
+        .join(F.broadcast(table.where(is_hot)), key, "left")
+        .unionByName(rows.where(~is_hot).join(table, key, "left"))
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huarache.functions.numeric import round_half_away
-from huarache.functions.text import like_ci_ai
+from huarache.functions.text import fold_ci_ai, fold_sql, like_ci_ai
 from huarache.sources.tables import RetailTables
 
 PRODUCT_SALES_VIEW = "product_sales_stats"
@@ -129,3 +129,36 @@ def order_stock_status(db: RetailTables, po_ids: DataFrame | None = None) -> Dat
     return items.join(db.stock_levels.select("stock_id", F.col("qty").alias("on_hand")), "stock_id").select(
         "order_date", "stock_id", "po_id", F.col("qty").alias("ordered"), "status", "on_hand"
     )
+
+
+def register_routines(db: RetailTables) -> None:
+    """Let SQL statements of the session call the stock search and the address line with their own arguments.
+
+    ``SELECT * FROM find_stock('botin', '', '2')`` searches as ``search_stock``
+    does, and ``postal_address(shopper_id)`` is a shopper's address line. Inside
+    a statement both are planned as joins, not as one search for each call.
+    """
+    products = db.skus.select(
+        "sku_id", "model", "colour", "size", fold_ci_ai("model").alias("model_key"), fold_ci_ai("colour").alias("colour_key")
+    )
+    branches = db.branches.select("branch_id", F.col("name").alias("branch"))
+    stock = db.stock_levels.join(products, "sku_id").join(branches, "branch_id")
+    stock.createOrReplaceTempView("searchable_stock")
+    customer_address(db).createOrReplaceTempView("shopper_addresses")
+    contains = lambda key, term: f"{key} LIKE concat('%', replace({fold_sql(term)}, r'\\', r'\\\\'), '%')"
+    db.spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION find_stock(model_term STRING, colour_term STRING, size_term STRING)
+        RETURNS TABLE (model STRING, colour STRING, size DECIMAL(3,1), quantity INT, branch STRING)
+        RETURN SELECT model, colour, size, qty, branch FROM searchable_stock
+        WHERE {contains("model_key", "model_term")} AND {contains("colour_key", "colour_term")}
+          AND {contains("CAST(size AS STRING)", "size_term")}""")
+    db.spark.sql("""
+        CREATE OR REPLACE TEMPORARY FUNCTION postal_address(id BIGINT) RETURNS STRING
+        RETURN (SELECT max(address) FROM shopper_addresses WHERE shopper_id = id)""")
+
+
+def addresses_by_routine(db: RetailTables) -> DataFrame:
+    """Every buyer's id and address line, asked for in SQL with ``postal_address``."""
+    register_routines(db)
+    db.raw("tickets").select("shopper_id").distinct().createOrReplaceTempView("buyers")
+    return db.spark.sql("SELECT shopper_id, postal_address(shopper_id) AS address FROM buyers")

@@ -135,6 +135,10 @@ class SnapshotStore:
     def versions(self) -> list[str]:
         return sorted({e[0] for e in self._entries()})
 
+    def tables(self) -> set[str]:
+        """The names of all published tables."""
+        return {e[1] for e in self._entries()}
+
     def has_version(self, version: str) -> bool:
         return version in self.versions()
 

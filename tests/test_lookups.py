@@ -78,3 +78,21 @@ def test_sql_over_registered_views_agrees_with_the_view(spark):
     lookups.product_sales_stats(db)
     by_view = {r.sku_id: r.units for r in spark.table(lookups.PRODUCT_SALES_VIEW).collect()}
     assert by_sql == by_view == {1: 2, 2: 1}
+
+
+def test_sql_statements_call_the_search_and_the_address(spark):
+    db = db_of(
+        spark,
+        municipalities=[municipality("09002")],
+        branches=[branch(1)],
+        shoppers=[shopper(1), shopper(2, addr=None)],
+        models=[model(1, "Botín Škoda", variants=[variant(11, size="12.5")]), model(2, r"t\i 100%", variants=[variant(21, size="7.0")])],
+        stock_levels=[stock(1, 11, 5), stock(2, 21, 0)],
+    )
+    lookups.register_routines(db)
+    for terms in [("botin", "", "2"), ("ŠKODA", "negro", ""), ("t\\i", "", ""), ("t_i", "", "7"), ("b%a", "", ""), ("x", "", ""), (None, "", "")]:
+        found = spark.sql("SELECT * FROM find_stock(:model, :colour, :size)", dict(zip(("model", "colour", "size"), terms)))
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, lookups.search_stock(db, *terms).collect())), terms
+    expected = {r.shopper_id: r.address for r in lookups.customer_address(db).collect()} | {3: None}
+    found = spark.sql("SELECT id, postal_address(id) AS address FROM VALUES (1L), (2L), (3L) AS asked(id)")
+    assert {r.id: r.address for r in found.collect()} == expected and expected[1]
