@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from huarache.operators import joins
 from huarache.session import new_run_dir
 
 
@@ -19,22 +19,9 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, share: int = 200) -> DataFrame:
-    """Left join of ``rows`` with the one row that ``table`` has for each ``key``.
+def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join of ``rows`` with the one row that ``table`` has for each ``key``, however frequent a key is.
 
-    A key with more than one ``share``-th of the rows would fill one shuffle
-    partition. There are fewer than ``share`` such keys, so their table rows
-    are broadcast and only the other rows are shuffled. ``rows`` is read
-    more than once and should be a written table.
+    ``rows`` is read more than once and should be a written table.
     """
-    total = rows.count()
-    counted = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    hot = [r[0] for r in counted.where((F.col("count") > 1) & (F.col("count") * share > total)).collect()]
-    if not hot:
-        return rows.join(table, key, "left")
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    return (
-        rows.where(is_hot)
-        .join(F.broadcast(table.where(is_hot)), key, "left")
-        .unionByName(rows.where(~is_hot).join(table, key, "left"))
-    )
+    return joins.lookup(rows, table, key, joins.hot_keys(rows, key))
