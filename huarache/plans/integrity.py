@@ -56,14 +56,12 @@ def check_primary_keys(db: RetailTables) -> DataFrame:
         has_null = F.lit(False)
         for c in cols:
             has_null = has_null | F.col(c).isNull()
-        key = F.when(has_null, F.lit(None)).otherwise(F.concat_ws("|", *[F.col(c).cast("string") for c in cols]))
-        counts = df.groupBy(key.alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(
-            counts.filter(F.col("key_value").isNull() | (F.col("rows") > 1)).select(
-                F.lit(table).alias("table_name"), "key_value", "rows"
-            )
-        )
-    return _union(parts).orderBy("table_name", "key_value")
+        key = F.when(~has_null, F.concat_ws("|", *[F.col(c).cast("string") for c in cols]))
+        # Keys are counted by their own types; only those that break the rule are written as text.
+        broken = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).filter(has_null | (F.col("rows") > 1))
+        parts.append(broken.select(F.lit(table).alias("table_name"), key.alias("key_value"), "rows"))
+    # Keys of several columns can be null in different parts.
+    return _union(parts).groupBy("table_name", "key_value").agg(F.sum("rows").alias("rows"))
 
 
 UNIQUE_RULES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
@@ -100,7 +98,7 @@ def check_unique_ci_ai(db: RetailTables) -> DataFrame:
                 F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("column_name"), "folded_value", "ids"
             )
         )
-    return _union(parts).orderBy("table_name", "column_name", "folded_value")
+    return _union(parts)
 
 
 def _references(db: RetailTables) -> list[tuple[str, str, str, DataFrame]]:
@@ -168,7 +166,7 @@ def check_foreign_keys(db: RetailTables) -> DataFrame:
             values = _child_values(drop_repeats(orphan_rows, table), column)
         counted = values.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(counted.select(F.lit(child).alias("child"), F.col("value").cast("string").alias("value"), "rows"))
-    return _union(parts).orderBy("child", "value")
+    return _union(parts)
 
 
 # ----------------------------------------------------------------------- column rules

@@ -188,15 +188,9 @@ def ticket_total_reconciliation(db: RetailTables) -> DataFrame:
     joined = db.tickets.select("ticket_id", "total").join(lines_total, "ticket_id", "left").withColumn(
         "lines_total", F.coalesce("_lines", F.lit(0)).cast(T.DecimalType(22, 2))
     )
-    return (
-        joined.filter(F.col("total").isNull() | (F.col("total") != F.col("lines_total")))
-        .select(
-            "ticket_id",
-            "total",
-            "lines_total",
-            (F.col("total") - F.col("lines_total")).cast(T.DecimalType(23, 2)).alias("difference"),
-        )
-        .orderBy("ticket_id")
+    difference = (F.col("total") - F.col("lines_total")).cast(T.DecimalType(23, 2)).alias("difference")
+    return joined.filter(F.col("total").isNull() | (F.col("total") != F.col("lines_total"))).select(
+        "ticket_id", "total", "lines_total", difference
     )
 
 

@@ -45,3 +45,11 @@ def test_scans_read_only_needed_columns(spark, data_root):
     scans = [line for line in plan.splitlines() if "ReadSchema" in line]
     tickets = [s for s in scans if "ticket_id" in s]
     assert tickets and all("total" not in s and "sale_time" not in s for s in tickets)
+
+
+@pytest.mark.parametrize(
+    "name", ["check_primary_keys", "check_unique_ci_ai", "check_foreign_keys", "ticket_total_reconciliation", "census_normalise"]
+)
+def test_lists_of_any_length_are_not_sorted(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert "rangepartitioning" not in plan
