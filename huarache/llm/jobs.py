@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huarache.llm import byte_bpe, language_model, mixing, near_duplicates, piece_count, quality, sharding, url_filter, vector_search, web_archive
+from huarache.llm import byte_bpe, importance, language_model, mixing, near_duplicates, piece_count, quality, sharding, url_filter, vector_search, web_archive
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much more every document reads like those labelled good than like the rest."""
     good = _table(spark, base_dir, "labels").where("quality = 1 and toxic = 0")
     return language_model.scored(_table(spark, base_dir, "documents"), good)
+
+
+def documents_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's weight as benchmark-like text, and its place in a draw of a quarter of them."""
+    return importance.drawn(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
