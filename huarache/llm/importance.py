@@ -10,7 +10,7 @@ proportion to them; a distributed radix sort ranks the sums.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 from zlib import crc32
 
 import numpy as np
@@ -80,7 +80,7 @@ def word_runs(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
         for n in range(1, MOST_WORDS):
             sums = list(map(crc32, words[n:], map(crc32, repeat(b" "), sums)))
             found.append(sums[max(0, len(before) - n) :])
-        yield len(new), np.fromiter((s for part in found for s in part), np.int64) % BUCKETS
+        yield len(new), np.fromiter(chain.from_iterable(found), np.int64, sum(map(len, found))) % BUCKETS
         start, before = end, words[max(0, len(words) - MOST_WORDS + 1) :]
 
 

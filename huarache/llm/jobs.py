@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huarache.llm import byte_bpe, importance, language_model, mixing, near_duplicates, piece_count, quality, sharding, url_filter, vector_search, web_archive
+from huarache.llm import byte_bpe, importance, language_model, mixing, near_duplicates, personal_data, piece_count, quality, sharding, url_filter, vector_search, web_archive
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,12 @@ def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's weight as benchmark-like text, and its place in a draw of a quarter of them."""
     return importance.drawn(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's personal data: numbers by pattern, a digest of what patterns find, and all spans as text."""
+    found = personal_data.with_personal_data(_table(spark, base_dir, "documents"))
+    as_text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    by_pattern = F.filter("spans", lambda s: s.by_pattern)
+    count = lambda kind: F.size(F.filter(by_pattern, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.PATTERNS), F.sha2(as_text(by_pattern), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
