@@ -13,7 +13,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from huarache.plans import census, integrity, lookups, merging, orders, relations, reports, restore, sales, summaries
+from huarache.plans import (
+    census,
+    integrity,
+    lookups,
+    merging,
+    orders,
+    population,
+    relations,
+    replenishment,
+    reports,
+    restore,
+    sales,
+    stock_history,
+    summaries,
+)
 from huarache.session import new_run_dir, work_root
 from huarache.sources.snapshot import SnapshotStore
 from huarache.sources.tables import RetailTables, stream_path
@@ -93,6 +107,9 @@ stock_cover_by_branch = _job(summaries.stock_cover_by_branch)
 build_sales_facts = _job(sales.build_sales_facts, writes=True)
 rebalance_stock = _job(sales.rebalance_stock)
 models_bought_together = _job(sales.models_bought_together)
+restock_forecast = _job(replenishment.restock_forecast)
+stock_transfers = _job(replenishment.stock_transfers)
+stock_as_of = _job(stock_history.stock_as_of)
 
 
 # Order status and stock changes.
@@ -142,6 +159,7 @@ census_normalise = _job(census.census_normalise)
 census_age_sex_profile = _job(census.census_age_sex_profile)
 census_change = _job(census.census_change)
 census_indicators = _job(census.census_indicators)
+population_projection = _job(population.population_projection)
 
 
 # Snapshot restore.

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from huarache.functions.numeric import date_after, days_between
 from huarache.functions.status import canonical_status, is_known_status
 from huarache.operators.ordering import rank_by
+from huarache.plans.stock_history import quantities_at
 from huarache.sources.tables import RetailTables
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -313,25 +314,15 @@ def stock_audit_reconciliation(db: RetailTables) -> DataFrame:
     Every count is compared with the new quantity of the last change logged
     before it, or with the opening stock if there is none.
     """
-    numbers = F.regexp_extract_all("message", F.lit(r"\d+"), F.lit(0))
-    changes = db.table("stock_log").select(F.col("record_id").alias("stock_id"), "log_id", "event_ts", F.get(numbers, F.lit(1)).cast("bigint").alias("new"))
-    counted = db.table("stock_snapshots").select("snapshot_id", "stock_id", "taken_at", F.col("qty").cast("bigint").alias("counted"))
-    # One stock row has few counts, so joining its changes to each stays near the size of the log.
-    before = (
-        counted.join(changes.where("new is not null"), "stock_id")
-        .where("event_ts < taken_at")
-        .groupBy("snapshot_id")
-        .agg(F.max(F.struct("log_id", "new")).alias("last"))
-    )
-    opening = db.stock_levels.select("stock_id", "branch_id", F.col("qty").cast("bigint").alias("opening"))
-    compared = counted.join(before, "snapshot_id", "left").join(opening, "stock_id").withColumn("expected", F.coalesce("last.new", "opening"))
+    asked = db.table("stock_snapshots").select("snapshot_id", "stock_id", F.col("taken_at").alias("at"), F.col("qty").cast("bigint").alias("counted"))
+    compared = quantities_at(db, asked).withColumnRenamed("qty", "expected")
     return compared.where("counted != expected").select(
         "snapshot_id",
         "stock_id",
-        "taken_at",
+        F.col("at").alias("taken_at"),
         "branch_id",
         "expected",
         "counted",
         (F.col("counted") - F.col("expected")).alias("difference"),
-        F.col("last.log_id").alias("last_log_id"),
+        "last_log_id",
     )

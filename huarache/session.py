@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for.  Adaptive execution re-plans joins
 # and partition counts from real shuffle sizes and splits skewed join
@@ -50,3 +50,10 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder under the work root that no other run uses."""
     return os.path.join(work_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """The frame written to the work folder and read again, so that later steps do not repeat the work before."""
+    path = new_run_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -9,13 +9,13 @@ from decimal import Decimal
 
 import duckdb
 
-from huarache.schema import TABLES
+from huarache.schema import SCHEMAS
 
 
 def duckdb_over(base_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per raw table of ``base_dir``."""
     con = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = os.path.join(base_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
