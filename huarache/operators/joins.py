@@ -1,23 +1,16 @@
-"""Joins that hold when one key has a large share of the rows."""
+"""Lookups that hold when one key has a large share of the rows.
+
+Plain joins leave this to Spark: sides below its broadcast limit are not
+shuffled, and adaptive execution splits the partition of a frequent key. These
+helpers are for lookups in tables of any size, where the keys are known to
+be uneven.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-COPIES = 32
-
-
-def spread_join(rows: DataFrame, few: DataFrame, on: str, how: str = "left", copies: int = COPIES) -> DataFrame:
-    """``rows.join(few, on, how)`` with each key's rows dealt over ``copies`` partitions.
-
-    ``few`` is repeated that often, so it should be the much smaller side.
-    Where it is small enough to broadcast, the rows are not moved at all.
-    """
-    dealt = rows.withColumn("_copy", F.pmod(F.xxhash64(*rows.columns), F.lit(copies)).cast("int"))
-    repeated = few.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    return dealt.join(repeated, [on, "_copy"], how).drop("_copy")
-
 
 def hot_keys(rows: DataFrame, key: str, share: int = 200) -> list:
     """The keys with more than one ``share``-th of the rows each; there are fewer than ``share``."""

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from huarache.functions.text import fold_ci_ai
-from huarache.operators.joins import spread_join
 from huarache.operators.ordering import consecutive_ids
+from huarache.plans.relations import delete_rows
 from huarache.schema import ORDER_STATUSES
 from huarache.sources.snapshot import SnapshotStore, new_version
 from huarache.sources.tables import RetailTables, drop_repeats
@@ -162,7 +162,7 @@ def check_foreign_keys(db: RetailTables) -> DataFrame:
             orphan_values = (
                 _child_values(raw, column).filter(F.col("value").isNotNull()).distinct().join(keys, "value", "left_anti")
             )
-            orphan_rows = spread_join(raw.withColumn("value", F.col(column)), orphan_values, "value", "left_semi").select(raw.columns)
+            orphan_rows = raw.withColumn("value", F.col(column)).join(orphan_values, "value", "left_semi").select(raw.columns)
             values = _child_values(drop_repeats(orphan_rows, table), column)
         counted = values.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(counted.select(F.lit(child).alias("child"), F.col("value").cast("string").alias("value"), "rows"))
@@ -325,20 +325,7 @@ def delete_cascade(db: RetailTables, store: SnapshotStore, branch_id: int = 2) -
     Writes the three tables without the deleted rows as one version and
     returns, per table, the distinct rows deleted and kept.
     """
-    sellers, tickets, lines = db.sellers, db.tickets, db.ticket_lines
-    gone_sellers = sellers.filter(F.col("branch_id") == branch_id).select("seller_id")
-    kept_tickets = tickets.join(gone_sellers, "seller_id", "left_anti")
-    gone_tickets = tickets.join(gone_sellers, "seller_id", "left_semi").select("ticket_id")
-    kept_lines = lines.join(gone_tickets, "ticket_id", "left_anti")
-    kept_sellers = sellers.filter(~(F.col("branch_id") == branch_id) | F.col("branch_id").isNull())
-
-    version = new_version()
-    paths = {
-        "sellers": store.write("sellers", kept_sellers, version),
-        "tickets": store.write("tickets", kept_tickets, version),
-        "ticket_lines": store.write("ticket_lines", kept_lines, version),
-    }
-    store.publish(version, paths)
+    delete_rows(db, store, "sellers", db.sellers.where(F.col("branch_id") == branch_id).select(F.col("seller_id").alias("id")))
     return _counts(
         [(name, db.table(name), store.snapshot(name)) for name in ("sellers", "tickets", "ticket_lines")],
         "deleted",
@@ -362,21 +349,8 @@ def delete_branch(db: RetailTables, store: SnapshotStore, branch_id: int = 2) ->
 
     Returns the blockers; when there are any, nothing is written.
     """
-    blockers = delete_restrict(db, branch_id)
-    if not blockers.isEmpty():
-        return blockers
-    gone_sellers = db.sellers.filter(F.col("branch_id") == branch_id).select("seller_id")
-    gone_tickets = db.tickets.join(gone_sellers, "seller_id", "left_semi").select("ticket_id")
-    keep = {
-        "branches": db.branches.filter(F.col("branch_id") != branch_id),
-        "stock_levels": db.stock_levels.filter(F.col("branch_id") != branch_id),
-        "sellers": db.sellers.join(gone_sellers, "seller_id", "left_anti"),
-        "tickets": db.tickets.join(gone_sellers, "seller_id", "left_anti"),
-        "ticket_lines": db.ticket_lines.join(gone_tickets, "ticket_id", "left_anti"),
-    }
-    version = new_version()
-    store.publish(version, {name: store.write(name, df, version) for name, df in keep.items()})
-    return blockers
+    delete_rows(db, store, "branches", db.branches.where(F.col("branch_id") == branch_id).select(F.col("branch_id").alias("id")))
+    return delete_restrict(db, branch_id)
 
 
 ADDRESS_TABLES = ("shoppers", "branches", "sellers", "providers")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from huarache.functions.text import fold_ci_ai
-from huarache.operators.joins import hot_keys, lookup, spread_join
+from huarache.operators.joins import hot_keys, lookup
 from huarache.sources.snapshot import SnapshotStore, new_version
 from huarache.sources.tables import RetailTables
 
@@ -66,49 +66,52 @@ def merge_duplicate_shoppers(db: RetailTables, store: SnapshotStore) -> DataFram
 def rekey_for_merger(db: RetailTables, store: SnapshotStore, shift: int = SHIFT) -> DataFrame:
     """Raise all ids by ``shift``, with every value that names a row, and publish all tables as one version.
 
-    Values that name no row stay, so they cannot come to name one. Ids must be
-    smaller than half of ``shift`` before. Returns for each referring column how
-    many values were carried along and how many stayed.
+    Values that name no row stay, so they cannot come to name one. Returns for each
+    referring column how many values were carried along and how many stayed,
+    counted while the tables are written.
     """
     version = new_version()
-    tables = [*dict.fromkeys([*IDS, *REFERENCES])]
-    paths = {name: store.write(name, _rekeyed(db, name, shift), version) for name in tables}
+    paths, counted = {}, []
+    for name in dict.fromkeys([*IDS, *REFERENCES]):
+        rows, kept = _rekeyed(db, name, shift)
+        if kept:
+            seen = Observation()
+            sums = [F.coalesce(F.sum(F.col(part)), F.lit(0)).cast("bigint").alias(f"{child}/{part}") for child, c in kept.items() for part in (c, f"{c}_all")]
+            rows = rows.observe(seen, *sums)
+        paths[name] = store.write(name, rows.select(db.table(name).columns), version)
+        for child, c in kept.items():
+            stayed, all_ = (seen.get[f"{child}/{part}"] for part in (c, f"{c}_all"))
+            counted.append((child, all_ - stayed, stayed))
     store.publish(version, paths)
+    return db.spark.createDataFrame(counted, "child string, carried bigint, kept bigint")
 
-    risen = lambda value: F.coalesce(value > shift // 2, F.lit(False))
-    parts = []
-    for name in REFERENCES:
-        rows = db.spark.read.schema(db.table(name).schema).parquet(paths[name])
-        counts = {f"{name}.{c}": (F.count_if(risen(F.col(c))), F.count_if(~risen(F.col(c)))) for c in REFERENCES[name]}
-        if name == "purchase_orders":
-            items = lambda keep: F.coalesce(F.sum(F.size(F.filter(F.coalesce("lines", F.array()), keep))), F.lit(0))
-            counts[f"{name}.lines.stock_id"] = (items(lambda x: risen(x.stock_id)), items(lambda x: ~risen(x.stock_id)))
-        entries = F.array(*(F.struct(F.lit(c).alias("child"), up.alias("carried"), same.alias("kept")) for c, (up, same) in counts.items()))
-        parts.append(rows.agg(entries.alias("entries")).select(F.inline("entries")))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
-    return found
-
-
-def _rekeyed(db: RetailTables, name: str, shift: int) -> DataFrame:
-    rows = db.table(name)
-    columns = rows.columns
+
+def _rekeyed(db: RetailTables, name: str, shift: int) -> tuple[DataFrame, dict[str, str]]:
+    """The table with its new ids, and for each referring column the one that counts the values that stayed.
+
+    Beside it, a column with ``_all`` at its end counts all values.
+    """
+    rows, kept = db.table(name), {}
     for column, parent in REFERENCES.get(name, {}).items():
-        dangling = _dangling(db, db.raw(name).select(column), parent).withColumn("dangling", F.lit(True))
-        rows = spread_join(rows, dangling, column)
-        rows = rows.withColumn(column, F.when(F.col("dangling"), F.col(column)).otherwise(F.col(column) + shift)).drop("dangling")
+        stays = f"_{column}_kept"
+        dangling = _dangling(db, db.raw(name).select(column), parent).withColumn(stays, F.lit(1))
+        rows = rows.join(dangling, column, "left").withColumn(stays, F.when(F.col(column).isNull() | F.col(stays).isNotNull(), 1).otherwise(0))
+        rows = rows.withColumn(column, F.when(F.col(stays) == 1, F.col(column)).otherwise(F.col(column) + shift)).withColumn(f"{stays}_all", F.lit(1))
+        kept[f"{name}.{column}"] = stays
     if name == "purchase_orders":
         items = db.order_items.select("po_id", "stock_id")
-        dangling = spread_join(items, _dangling(db, items.select("stock_id"), "stock_levels"), "stock_id", "inner")
+        dangling = items.join(_dangling(db, items.select("stock_id"), "stock_levels"), "stock_id")
         rows = rows.join(dangling.groupBy("po_id").agg(F.collect_set("stock_id").alias("dangling")), "po_id", "left")
-        stays = lambda item: F.coalesce(F.array_contains("dangling", item.stock_id), F.lit(False))
+        stays = lambda item: item.stock_id.isNull() | F.coalesce(F.array_contains("dangling", item.stock_id), F.lit(False))
+        own = F.coalesce("lines", F.array())
+        rows = rows.withColumn("_items_kept", F.size(F.filter(own, stays))).withColumn("_items_kept_all", F.size(own))
         rows = rows.withColumn("lines", F.transform("lines", lambda x: _raised(x, "stock_id", shift, ~stays(x))))
+        kept[f"{name}.lines.stock_id"] = "_items_kept"
     if name == "models":
         rows = rows.withColumn("variants", F.transform("variants", lambda v: _raised(v, "sku_id", shift)))
     for column in IDS.get(name, ()):
         rows = rows.withColumn(column, F.col(column) + shift)
-    return rows.select(columns)
+    return rows, kept
 
 
 def _dangling(db: RetailTables, values: DataFrame, parent: str) -> DataFrame:

@@ -414,7 +414,8 @@ def order_cycle_times(db: RetailTables) -> DataFrame:
     days = lambda start, end: (end - start).cast("interval second").cast("decimal(20, 6)").cast("double") / 86_400
     spent = lambda status: F.when(F.col("status") == status, days(F.col("event_ts"), F.col("until")))
     before = F.when(F.col("first") & (F.col("snapshot_status") == PENDING), days(F.col("ordered"), F.col("event_ts")))
-    returned = (F.col("status") == PENDING) & (F.col("prev_status") != PENDING)
+    # An order's own status may be none of the known ones, and is null then.
+    returned = (F.col("status") == PENDING) & ~F.col("prev_status").eqNullSafe(PENDING)
     pending, waited = F.sum(spent(PENDING)), F.sum(before)
     return events.groupBy("po_id").agg(
         F.coalesce(pending + waited, pending, waited).alias("pending_days"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huarache.operators.joins import spread_join
 from huarache.sources.snapshot import SnapshotStore, new_version
 from huarache.sources.tables import RetailTables
 
@@ -49,7 +48,7 @@ def delete_rows(db: RetailTables, store: SnapshotStore, table: str, ids: DataFra
         parent = waiting.pop()
         for child, column in CASCADES.get(parent, ()):
             rows = db.table(child)
-            gone[child] = spread_join(rows.withColumn("id", F.col(column)), gone[parent], "id", "left_semi").select(F.col(rows.columns[0]).alias("id")).distinct()
+            gone[child] = rows.withColumn("id", F.col(column)).join(gone[parent], "id", "left_semi").select(F.col(rows.columns[0]).alias("id")).distinct()
             kept[child] = _without(db, child, column, gone[parent])
             waiting.append(child)
     blockers = db.spark.createDataFrame([], BLOCKERS)
@@ -107,4 +106,4 @@ def _impact(table: str, ids: DataFrame, removed: DataFrame | None = None, blocke
 def _without(db: RetailTables, table: str, column: str, gone: DataFrame) -> DataFrame:
     """The table's rows whose ``column`` is not in ``gone(id)``."""
     rows = db.table(table)
-    return spread_join(rows.withColumn("id", F.col(column)), gone, "id", "left_anti").select(rows.columns)
+    return rows.withColumn("id", F.col(column)).join(gone, "id", "left_anti").select(rows.columns)

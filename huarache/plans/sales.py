@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huarache.functions.numeric import date_from
-from huarache.operators.joins import hot_keys, lookup, spread_join
+from huarache.operators.joins import hot_keys, lookup
 from huarache.plans.summaries import DEFAULT_AS_OF
 from huarache.sources.snapshot import Part, SnapshotStore, new_version
 from huarache.sources.tables import RetailTables
@@ -30,15 +30,18 @@ def build_sales_facts(db: RetailTables, store: SnapshotStore, month: str | None
     Every month is a table of its own (``sales_of_month`` reads it), so a run
     with ``month`` ('2025-03') replaces that month and nothing else.
     """
-    in_month = None if month is None else F.date_format("sale_date", "yyyy-MM") == month
+    in_month = None
+    if month is not None:
+        first = dt.date.fromisoformat(f"{month}-01")
+        in_month = (F.col("sale_date") >= F.lit(first)) & (F.col("sale_date") < F.add_months(F.lit(first), 1))
     tickets = db.table("tickets", where=in_month).select("ticket_id", "sale_date", "seller_id", "shopper_id")
-    tickets = spread_join(tickets, db.sellers.select("seller_id", "branch_id"), "seller_id")
+    tickets = tickets.join(db.sellers.select("seller_id", "branch_id"), "seller_id", "left")
     homes = db.shoppers.select("shopper_id", F.col("address.mun_code").alias("mun_code"))
     homes = homes.join(db.municipalities.select("mun_code", "state_code"), "mun_code", "left").drop("mun_code")
     tickets = lookup(tickets, homes, "shopper_id", hot_keys(db.raw("tickets"), "shopper_id")).withColumn("sold", F.lit(True))
     products = db.models.select("brand_id", "model_id", F.explode("variants").alias("v")).select("brand_id", "model_id", "v.sku_id", "v.size", "v.colour")
 
-    lines = spread_join(db.ticket_lines.join(tickets, "ticket_id", "left" if month is None else "inner"), products, "sku_id")
+    lines = db.ticket_lines.join(tickets, "ticket_id", "left" if month is None else "inner").join(products, "sku_id", "left")
     reason = F.when(F.col("sold").isNull(), "unknown ticket").when(F.col("model_id").isNull(), "unknown SKU")
     part = F.when(F.col("reason").isNotNull(), REJECTED).otherwise(F.coalesce(F.date_format("sale_date", "yyyy-MM"), F.lit("undated")))
     version = new_version()
@@ -106,7 +109,7 @@ def models_bought_together(db: RetailTables) -> DataFrame:
     # Sets of models ignore copies of rows, so the tables are read as stored.
     lines = db.raw("ticket_lines").where("qty > 0").select("ticket_id", "sku_id")
     baskets = (
-        spread_join(lines, db.skus.select("sku_id", "model_id"), "sku_id", "inner")
+        lines.join(db.skus.select("sku_id", "model_id"), "sku_id")
         .groupBy("ticket_id")
         .agg(F.sort_array(F.collect_set("model_id")).alias("models"))
         .join(db.raw("tickets").select("ticket_id"), "ticket_id", "left_semi")

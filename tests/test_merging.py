@@ -63,3 +63,11 @@ def test_ids_move_with_all_that_names_them(spark, tmp_path):
     assert rows("ticket_lines", "ticket_id", "sku_id", "qty") == [(up + 1, up + 11, 1), (9, 12, 1)]
     assert rows("purchase_orders", "po_id", "provider_id", "lines.stock_id") == [(up + 1, up + 1, [up + 1, 7, up + 1]), (up + 2, 4, [])]
     assert store.snapshot("tickets").columns == db.tickets.columns
+
+
+def test_large_values_that_name_no_row_stay(spark, tmp_path):
+    db = db_of(spark, sellers=[seller(1, 9 * 10**14)], stock_log=[], stock_snapshots=[])
+    store = SnapshotStore(spark, str(tmp_path))
+    counts = {r.child: (r.carried, r.kept) for r in merging.rekey_for_merger(db, store).collect()}
+    assert counts["sellers.branch_id"] == (0, 1)
+    assert store.snapshot("sellers").first().branch_id == 9 * 10**14

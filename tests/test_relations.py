@@ -4,7 +4,6 @@ import pytest
 from builders import branch, db_of, item, line, model, order, provider, seller, shopper, stock, ticket, variant
 from pyspark.sql import functions as F
 
-from huarache.operators.joins import spread_join
 from huarache.plans import relations
 from huarache.sources.snapshot import SnapshotStore
 
@@ -58,17 +57,31 @@ def test_deletes_agree_with_their_impact(spark, shop, tmp_path, table):
             assert store.versions() == []
 
 
-def test_a_dominant_key_is_dealt_over_the_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_dominant_key_is_dealt_over_the_tasks_of_a_join(spark):
+    """Lines of the best seller, in a join too large to broadcast, stay apart by Spark's own splitting."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        rows = spark.range(4000).select("id", F.when(F.col("id") < 3600, 1).otherwise(F.col("id")).alias("key"))
-        few = spark.createDataFrame([(3700, True)], "key long, found boolean")
-        joined = spread_join(rows, few, "key")
-        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
-        assert sum(sizes) == 4000 and max(sizes) < 2000
-        assert joined.where("found").count() == 1
+        rows = spark.range(0, 4000, 1, 16).select(F.sha2(F.col("id").cast("string"), 256), F.when(F.col("id") < 3600, 1).otherwise(F.col("id")).alias("key"))
+        gone = spark.createDataFrame([(1,), (3700,)], "id long")
+        kept = relations._without(db_of(spark).with_table("ticket_lines", rows.toDF("n", "ticket_id")), "ticket_lines", "ticket_id", gone)
+        assert kept.count() == 399
+        found = rows.join(gone.select(F.col("id").alias("key")), "key", "left_semi")
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 3601 and max(sizes) < 2000
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_no_join_broadcasts_more_than_the_planner_allows(spark, shop):
+    """A side just under the limit is sent as it is, not repeated."""
+    plan = relations._without(shop, "tickets", "seller_id", spark.range(5).toDF("id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan

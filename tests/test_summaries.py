@@ -120,6 +120,11 @@ def test_order_cycle_times(spark):
     assert rows(orders.order_cycle_times(db)) == [(1, 4.5, 2.0, 2.0, 1), (2, None, None, None, 0)]
 
 
+def test_an_order_of_unknown_status_returns_to_pending(spark):
+    db = db_of(spark, purchase_orders=[order(1, "Devuelto")], po_status_feed=[event(1, 1, "Pendiente")])
+    assert [r["returns"] for r in orders.order_cycle_times(db).collect()] == [1]
+
+
 def test_census_indicators(spark):
     ages = [(0, 10), (20, 10), (25, 40), (26, 40), (70, 0)]
     sheet = [census_row(1, "09002", 2020, "Edad,Hombres", age, n // 2, n // 2) for age, n in ages]
