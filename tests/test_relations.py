@@ -69,13 +69,13 @@ def test_a_dominant_key_is_dealt_over_the_tasks_of_a_join(spark):
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        rows = spark.range(0, 4000, 1, 16).select(F.sha2(F.col("id").cast("string"), 256), F.when(F.col("id") < 3600, 1).otherwise(F.col("id")).alias("key"))
-        gone = spark.createDataFrame([(1,), (3700,)], "id long")
+        rows = spark.range(0, 40_000, 1, 16).select(F.sha2(F.col("id").cast("string"), 256).alias("text"), F.when(F.col("id") < 36_000, 1).otherwise(F.col("id")).alias("key"))
+        gone = spark.createDataFrame([(1,), (37_000,)], "id long")
         kept = relations._without(db_of(spark).with_table("ticket_lines", rows.toDF("n", "ticket_id")), "ticket_lines", "ticket_id", gone)
-        assert kept.count() == 399
+        assert kept.count() == 3999
         found = rows.join(gone.select(F.col("id").alias("key")), "key", "left_semi")
-        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
-        assert sum(sizes) == 3601 and max(sizes) < 2000
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max("text")).collect()]
+        assert sum(sizes) == 36_001 and max(sizes) < 20_000
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
