@@ -25,14 +25,17 @@ from huarache.plans import (
     reports,
     restore,
     sales,
+    shopper_search,
     stock_history,
     summaries,
+    ticket_values,
 )
 from huarache.session import new_run_dir, work_root
 from huarache.sources.snapshot import SnapshotStore
 from huarache.sources.tables import RetailTables, stream_path
 from huarache.streaming.restock import run_restock_stream
 from huarache.streaming.tickets import run_ticket_ingest
+from huarache.streaming.top_sellers import run_top_sellers
 
 
 def _db(spark: SparkSession, base_dir: str) -> RetailTables:
@@ -85,6 +88,7 @@ product_sales_stats = _job(lookups.product_sales_stats)
 best_selling_products = _job(lookups.best_selling_products)
 order_stock_status = _job(lookups.order_stock_status)
 sql_routines = _job(lookups.addresses_by_routine)
+find_shoppers = _job(shopper_search.find_shoppers, writes=True)
 
 
 # Summaries.
@@ -101,6 +105,7 @@ ticket_total_reconciliation = _job(summaries.ticket_total_reconciliation)
 line_price_check = _job(summaries.line_price_check)
 provider_lead_times = _job(summaries.provider_lead_times)
 stock_cover_by_branch = _job(summaries.stock_cover_by_branch)
+ticket_value_bands = _job(ticket_values.ticket_value_bands, writes=True)
 
 
 # Sales table, stock placing and baskets.
@@ -137,6 +142,10 @@ def ticket_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_ticket_ingest(spark, stream_path(base_dir, "tickets"), new_run_dir(spark, "ticket_ingest_stream"))
 
 
+def live_top_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_top_sellers(spark, stream_path(base_dir, "tickets"), new_run_dir(spark, "live_top_sellers"))
+
+
 # Integrity.
 check_primary_keys = _job(integrity.check_primary_keys)
 check_unique_ci_ai = _job(integrity.check_unique_ci_ai)
@@ -160,6 +169,7 @@ census_age_sex_profile = _job(census.census_age_sex_profile)
 census_change = _job(census.census_change)
 census_indicators = _job(census.census_indicators)
 population_projection = _job(population.population_projection)
+market_penetration = _job(population.market_penetration)
 
 
 # Snapshot restore.

@@ -1,4 +1,4 @@
-"""Population projections by the cohort-component method."""
+"""The population that the shops serve: projections by the cohort-component method, and how many of it they reach."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from huarache.plans.census import age_offset
 from huarache.sources.tables import RetailTables
 
+WALK_IN = 1
 WIDTH = 5
 BANDS = tuple(range(0, 101, WIDTH))
 OLDEST = len(BANDS) - 1
@@ -71,3 +72,25 @@ def _counted(db: RetailTables, year: int) -> DataFrame:
         return F.array(*(F.coalesce(count(band), F.lit(0)).cast("double") for band in bands)).alias(column)
 
     return sheets.groupBy("mun_code").agg(by_band("men"), by_band("women"))
+
+
+def market_penetration(db: RetailTables) -> DataFrame:
+    """Per municipality with a census: shoppers, buyers and spend, beside the population of its latest year.
+
+    The walk-in account lives nowhere and is left out.
+    """
+    people = F.coalesce("men", F.lit(0)) + F.coalesce("women", F.lit(0))
+    years = db.population_counts.groupBy("mun_code", "year").agg(F.sum(people).cast("bigint").alias("population"))
+    latest = years.groupBy("mun_code").agg(F.max(F.struct("year", "population")).alias("census")).select("mun_code", "census.*")
+    spent = db.tickets.groupBy("shopper_id").agg(F.coalesce(F.sum("total"), F.lit(0)).alias("spend"))
+    homes = db.shoppers.where(F.col("shopper_id") != WALK_IN).select("shopper_id", F.col("address.mun_code").alias("mun_code"))
+    reached = homes.join(spent, "shopper_id", "left").groupBy("mun_code").agg(
+        F.count("*").alias("shoppers"), F.count("spend").alias("buyers"), F.sum("spend").alias("spend")
+    )
+    number = lambda column: F.coalesce(column, F.lit(0))
+    spend = number("spend").cast("decimal(22, 2)")
+    per_head = lambda value: F.when(F.col("population") != 0, value / F.col("population"))
+    return latest.join(reached, "mun_code", "left").select(
+        "mun_code", "year", "population", number("shoppers").alias("shoppers"), number("buyers").alias("buyers"), spend.alias("spend"),
+        per_head(number("shoppers") * 1000.0).alias("shoppers_per_1000"), per_head(spend.cast("double")).alias("spend_per_head"),
+    )
