@@ -6,7 +6,7 @@ those of the whole, so joining re-encodes a window around the cut and keeps
 the rest. The window grows until both its ends stand where a word ends and
 white space begins: the split pattern never matches across such a place, so
 tokens outside the window are those of the whole text. Decoding joins bytes
-up the same tree. Parts of any length cost the same per character, and no
+up the same tree. A text of a few hundred words is halved and joined like a long one, and no
 call sees more than a part or a window.
 
 Runs of white space longer than ``RUN_CHARS`` are encoded apart: the pattern
@@ -32,7 +32,7 @@ from huarache.llm.text import id_text
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PART_CHARS = 65_536
+PART_CHARS = 1024
 WINDOW_CHARS = 64
 RUN_CHARS = 4096
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from huarache.llm.skew import written
+from huarache.llm.skew import lookup, written
 from huarache.llm.text import WORD_PATTERN
 
 WEIGHTS = (5, 2, 1)
@@ -26,7 +26,6 @@ BUDGET = Fraction(3, 2)
 MOST_PASSES = 2
 SEED = 7
 SLICES = 1024
-MOST_SOURCES = 100_000
 
 
 def mixed(
@@ -41,43 +40,35 @@ def mixed(
     weight. The draw depends on ``seed`` and the doc_ids alone. Where rows
     repeat a doc_id, which of them is drawn is open. An empty table gives no rows.
 
-    One row for each source is brought to the driver to set the targets; more
-    than ``MOST_SOURCES`` sources raise an error.
+    Any number of sources will do; their targets are set by a few sums over all of
+    them. A source's lengths are fitted in one task, in memory that grows with its longest text.
     """
     sizes = written(
         docs.select(
             F.col("doc_id").cast("long"),
-            F.col("source").cast("string"),
+            # A key that is never null and puts rows without a source last.
+            F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1")).alias("source"),
             F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
         ).withColumn("draw", F.xxhash64("doc_id", F.lit(seed))),
         "sizes",
     )
     lengths = sizes.groupBy("source", "size").agg(F.count("*").alias("n"))
-    totals = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("words")).limit(MOST_SOURCES + 1).collect()
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources; group them before mixing")
-    totals = sorted(((r.source, r.words) for r in totals), key=lambda r: (r[0] is None, r[0] or ""))
-    targets = word_targets([w for _, w in totals], weights, budget, most_passes)
-    plan = [
-        (name, words, float(target), int(target // words) if words else 0, round(target % words) if words else 0)
-        for (name, words), target in zip(totals, targets)
-    ]
-    sources = sizes.sparkSession.createDataFrame(plan, "name string, source_size long, target double, passes int, rest long")
-    planned = lambda rows: rows.join(F.broadcast(sources), rows.source.eqNullSafe(sources.name)).drop("name")
-
-    wanted = planned(lengths).groupBy("source").applyInPandas(_fit, "source string, size long, wanted long")
+    words = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
+    sources = with_targets(words, weights, budget, most_passes)
+
+    wanted = lengths.join(sources, "source").groupBy("source").applyInPandas(_fit, "source string, size long, wanted long")
     # Equal lengths can hold a large share of all rows (copies do), so their draw is sliced by hash.
-    drawn = sizes.withColumn("slice", F.pmod("draw", F.lit(SLICES)))
+    drawn = lookup(sizes, sources, "source").withColumn("slice", F.pmod("draw", F.lit(SLICES)))
     slices = drawn.groupBy("source", "size", "slice").agg(F.count("*").alias("n"))
     wanted = wanted.select(F.col("source").alias("s"), F.col("size").alias("l"), "wanted")
     before = F.sum("n").over(Window.partitionBy("source", "size").orderBy("slice")) - F.col("n")
-    quotas = slices.withColumn("before", before).join(wanted, F.expr("source <=> s and size = l")).select(
+    quotas = slices.withColumn("before", before).join(wanted, F.expr("source = s and size = l")).select(
         F.col("source").alias("s"), F.col("size").alias("l"), F.col("slice").alias("k"), (F.col("wanted") - F.col("before")).alias("quota")
     )
     placed = F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy("draw", "doc_id"))
-    rows = drawn.join(quotas.where("quota > 0"), F.expr("source <=> s and size = l and slice = k"), "left").withColumn("place", placed)
+    rows = drawn.join(quotas.where("quota > 0"), F.expr("source = s and size = l and slice = k"), "left").withColumn("place", placed)
     once = F.when(F.col("place") <= F.col("quota"), 1).otherwise(0)
-    return planned(rows).select("doc_id", "size", "source_size", "target", (F.col("size") * (F.col("passes") + once)).alias("taken"))
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * (F.col("passes") + once)).alias("taken"))
 
 
 def mixture(docs: DataFrame, **options) -> DataFrame:
@@ -92,21 +83,49 @@ def mixture(docs: DataFrame, **options) -> DataFrame:
     return docs.join(plan, docs.doc_id == plan.drawn_id).select(*(docs[c] for c in docs.columns))
 
 
-def word_targets(words: Sequence[int], weights: Sequence[int], budget: Fraction, most_passes: int) -> list[Fraction]:
-    """Share ``budget * sum(words)`` by weight, the weights taken in turn, none above ``most_passes`` times its words."""
-    left, open_ = min(budget, Fraction(most_passes)) * sum(words), set(range(len(words)))
-    targets = [Fraction(0)] * len(words)
-    weight = [weights[i % len(weights)] for i in range(len(words))]
-    while open_:
-        whole = sum(weight[i] for i in open_)
-        full = {i for i in open_ if left * weight[i] >= most_passes * words[i] * whole}
-        for i in full or open_:
-            targets[i] = Fraction(most_passes * words[i]) if full else left * weight[i] / whole
-        if not full:
+def with_targets(words: DataFrame, weights: Sequence[int], budget: Fraction, most_passes: int) -> DataFrame:
+    """``words(source, source_size)`` with the words that the mix takes of each source.
+
+    Adds ``target``, and what it means: ``passes`` over the whole source and ``rest`` words more. Sources that
+    reach ``most_passes`` are full; each round of sums shares what they leave among the
+    others, until no more become full. Whole numbers of any size keep this exact.
+    """
+    order = written(words.repartitionByRange("source").withColumn("part", F.spark_partition_id()), "sources")
+    # One row for each partition.
+    parts = order.groupBy("part").agg(F.count("*").alias("n"))
+    parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy("source")) - 1
+    weight = F.get(F.lit(list(weights)), (place % len(weights)).cast("int"))
+    big = lambda number: (F.lit(str(number)) if isinstance(number, int) else number).cast("decimal(38, 0)")
+    weighed = written(order.join(F.broadcast(parts), "part").select("source", "source_size", weight.alias("weight")), "weights")
+
+    share = min(budget, Fraction(most_passes))
+    total = share.numerator * (weighed.agg(F.sum("source_size")).first()[0] or 0)
+    # A source is full if its words are at most level / step for each unit of weight; words count in parts of the share.
+    level, step, full_sources = 0, 1, -1
+    while True:
+        full = big(F.col("source_size")) * big(step) <= big(F.col("weight")) * big(level)
+        n, taken, open_weight = weighed.agg(
+            F.count_if(full), F.coalesce(F.sum(F.when(full, F.col("source_size"))), F.lit(0)), F.coalesce(F.sum(F.when(~full, F.col("weight"))), F.lit(0))
+        ).first()
+        left = total - share.denominator * most_passes * taken
+        if n == full_sources or not open_weight:
             break
-        left -= sum(targets[i] for i in full)
-        open_ -= full
-    return targets
+        full_sources, level, step = n, left, share.denominator * most_passes * open_weight
+    part, unit = big(F.col("weight")) * big(left), big(share.denominator * max(open_weight, 1))
+    div = lambda a, b: F.call_function("div", a, b)
+    own = unit * big(F.col("source_size"))
+    shared = weighed.withColumn("full", full).withColumn("passes", F.when(F.col("full"), F.when(F.col("source_size") > 0, most_passes).otherwise(0)).otherwise(div(part, own)))
+    over = part - big(F.col("passes")) * own
+    return written(
+        shared.select(
+            "source", "source_size",
+            F.when(F.col("full"), F.col("source_size") * float(most_passes)).otherwise(part.cast("double") / unit.cast("double")).alias("target"),
+            F.col("passes").cast("int").alias("passes"),
+            F.when(F.col("full"), 0).otherwise(div(2 * over + unit, 2 * unit)).cast("long").alias("rest"),
+        ),
+        "targets",
+    )
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:

@@ -81,10 +81,11 @@ def _possible(urls: DataFrame, places: DataFrame) -> DataFrame:
     for row in places.select(digest.alias("digest")).groupBy(block).agg(*bits).collect():
         table[row[0]] = row[1:]
     lengths = places.select(F.length(F.regexp_extract("place", "(?s)/.*", 0)).alias("n")).distinct().collect()
-    sent = urls.sparkSession.sparkContext.broadcast((table, sorted(r.n for r in lengths)))
+    most_labels = places.agg(F.max(F.size(F.split(F.substring_index("place", "/", 1), r"\.")))).first()[0] or 0
+    sent = urls.sparkSession.sparkContext.broadcast((table, sorted(r.n for r in lengths), most_labels))
 
     def passing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, path_lengths = sent.value
+        words, path_lengths, labels = sent.value
         rows = words.tolist()
 
         def listed(form: str) -> bool:
@@ -94,15 +95,19 @@ def _possible(urls: DataFrame, places: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.assign(
                 possible=[
-                    [f for f in canonical_forms(host, path, path_lengths) if listed(f)] for host, path in zip(batch["host"], batch["path"])
+                    [f for f in canonical_forms(host, path, path_lengths, labels) if listed(f)] for host, path in zip(batch["host"], batch["path"])
                 ]
             )
 
     return urls.mapInPandas(passing, "page_id string, host string, path string, possible array<string>")
 
 
-def canonical_forms(host: str, path: str, path_lengths: list[int]) -> Iterator[str]:
-    """Every parent domain of the host, itself included, with the path cut to each length."""
+def canonical_forms(host: str, path: str, path_lengths: list[int], most_labels: int) -> Iterator[str]:
+    """The host and its parent domains of up to ``most_labels`` labels, with the path cut to each length.
+
+    No listed host has more labels, so the work does not grow with the length of the host.
+    """
+    host = ".".join(host.rsplit(".", most_labels)[-most_labels:]) if most_labels else ""
     while host:
         yield from (host + path[:n] for n in path_lengths if n <= len(path))
         host = host.partition(".")[2]

@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 SCALE = 1024
 BEST = 10
-SEGMENTS = (2, 8)
+SEGMENTS = (8, 32, 48)
 CANDIDATES_PER_BLOCK = 16_384
 QUERIES_PER_BLOCK = 4_096
-QUERIES_AT_ONCE = 64
 RESULT = "query_id long, vec_id long, score long"
 
 
@@ -33,7 +32,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = BEST) -> DataFrame:
 
     Both tables have ``vec_id`` and ``embedding``. A component x counts as
     floor(1024 * x) and the score is the integer inner product, which must
-    fit in 53 bits. Ties go to the smaller vec_id and a query does not find its own
+    fit in 64 bits. Ties go to the smaller vec_id and a query does not find its own
     vec_id. Vectors that are null or hold null or non-finite components take no
     part; vectors of different length do not meet. Of queries that repeat a
     vec_id one is asked.
@@ -55,25 +54,39 @@ def best_matches(vectors: np.ndarray, queries: np.ndarray, ids: np.ndarray, quer
     """``(query_id, vec_id, score)`` of the ``k`` best rows for each query; both arrays hold whole numbers."""
     order = np.argsort(ids, kind="stable")
     vectors, ids = vectors[order], ids[order]
+    # Doubles hold whole numbers below 2**53 exactly; beyond, Python's own score what is left.
+    exact = float if np.abs(vectors).max(initial=0) * np.abs(queries).sum(axis=1).max(initial=0) < 2**53 else _whole
     levels = [(segment_statistics(vectors, s), segment_statistics(queries, s)) for s in SEGMENTS if s < vectors.shape[1]]
     found = []
-    for start in range(0, len(queries), QUERIES_AT_ONCE):
-        at = slice(start, start + QUERIES_AT_ONCE)
-        own, left = query_ids[at], np.arange(len(ids))
-        reached = _reached(vectors, queries[at], ids, own, levels[0][0] @ levels[0][1][at].T, k) if levels else None
-        for mine, theirs in levels:
-            bounds = mine[left] @ theirs[at].T
-            left = left[(bounds * (1 + 1e-9) + 1 >= reached).any(axis=1)]
-        scores = np.where(ids[left, None] == own, -np.inf, vectors[left] @ queries[at].T)
-        for i, query_id in enumerate(own):
-            score = scores[:, i]
-            # Rows are in order of vec_id, so a stable sort leaves ties to the smaller one.
-            near = np.flatnonzero(score >= np.partition(score, -k)[-k]) if len(score) > k else np.arange(len(score))
-            best = near[np.argsort(-score[near], kind="stable")][:k]
-            found += [(int(query_id), int(ids[left[b]]), int(score[b])) for b in best if np.isfinite(score[b])]
+    for i, (query, query_id) in enumerate(zip(queries, query_ids)):
+        left = survivors(vectors, query, ids != query_id, [(mine, theirs[i]) for mine, theirs in levels], k)
+        scores = vectors[left] @ query if exact is float else exact(vectors[left]) @ exact(query)
+        # Rows are in order of vec_id, so a stable sort leaves ties to the smaller one.
+        best = np.argsort(-scores, kind="stable")[:k]
+        found += [(int(query_id), int(ids[left[b]]), int(scores[b])) for b in best]
     return found
 
 
+def survivors(vectors: np.ndarray, query: np.ndarray, allowed: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], k: int) -> np.ndarray:
+    """The rows that may be among the ``k`` best for one query, after bounding them with ever shorter segments.
+
+    At each level the rows with the highest bounds are scored, which gives a score that ``k`` rows reach.
+    """
+    left, reached = np.flatnonzero(allowed), -np.inf
+    for mine, theirs in levels:
+        if len(left) <= 4 * k:
+            break
+        bounds = mine[left] @ theirs
+        first = left[np.argpartition(-bounds, 4 * k - 1)[: 4 * k]]
+        reached = max(reached, np.partition(vectors[first] @ query, -k)[-k])
+        left = left[bounds + np.abs(bounds) * 1e-9 + 1 >= reached - abs(reached) * 1e-9]
+    return left
+
+
+def _whole(values: np.ndarray) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(values)
+
+
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Means and deviations of each segment, scaled so that products of two rows bound the inner product."""
     columns = []
@@ -82,15 +95,6 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
-def _reached(vectors, queries, ids, own, bounds, k: int) -> np.ndarray:
-    """For each query a score that at least ``k`` rows reach: the k-th best among those with the highest bounds."""
-    most = min(len(ids), 4 * k + 1)
-    first = np.argpartition(-bounds, most - 1, axis=0)[:most]
-    scores = np.einsum("cqd,qd->cq", vectors[first], queries)
-    scores[ids[first] == own] = -np.inf
-    return np.sort(scores, axis=0)[-k] if most >= k else np.full(len(queries), -np.inf)
-
-
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)

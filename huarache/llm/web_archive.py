@@ -118,8 +118,14 @@ def capture_key() -> Column:
     return F.concat_ws(" ", F.array_join(F.reverse(F.split(host, r"\.")), ","), F.col("url"), F.coalesce(F.col("page_id").cast("string"), F.lit("-")))
 
 
+def _file_system(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path in it; Spark's name for S3 is known by another one here."""
+    scheme, colon, rest = root.partition(":")
+    return fs.FileSystem.from_uri("s3:" + rest if colon and scheme in ("s3a", "s3n") else root)
+
+
 def _write_records(batches: Iterator[pd.DataFrame], root: str, captured: str) -> Iterator[pd.DataFrame]:
-    store, folder = fs.FileSystem.from_uri(root)
+    store, folder = _file_system(root)
     store.create_dir(f"{folder}/archives")
     name, out, offset = f"archives/{uuid.uuid4().hex}.warc.gz", None, 0
     for batch in batches:
@@ -157,7 +163,7 @@ def _record(row, captured: str) -> bytes:
 
 
 def _write_index(batches: Iterator[pd.DataFrame], root: str) -> Iterator[pd.DataFrame]:
-    store, folder = fs.FileSystem.from_uri(root)
+    store, folder = _file_system(root)
     store.create_dir(f"{folder}/index")
     name, lines, directory, offset = f"index/{uuid.uuid4().hex}", [], [], 0
     out = None
@@ -190,7 +196,7 @@ class _Reader:
 
     def __init__(self, index: CaptureIndex):
         self._index = index
-        self._store, self._folder = fs.FileSystem.from_uri(index.root)
+        self._store, self._folder = _file_system(index.root)
         self._open = lru_cache(64)(lambda name: self._store.open_input_file(f"{self._folder}/{name}"))
         self._directory = lru_cache(4)(self._read_directory)
         self._block = lru_cache(4)(self._read_block)

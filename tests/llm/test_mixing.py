@@ -27,16 +27,48 @@ def test_every_source_meets_its_target(documents):
     assert {k: r.taken for k, r in mix(docs, seed=8).items()} != {k: r.taken for k, r in found.items()}
 
 
-def test_weights_go_by_code_point_with_null_last():
-    # "Z" < "a" < "\uffff" < "\U0001f45f"; no source reaches its limit here.
-    assert mixing.word_targets([800] * 4, (5, 2, 1), Fraction(1, 2), 2) == [Fraction(1600 * w, 13) for w in (5, 2, 1, 5)]
-
-
-def test_targets_stop_at_the_limit_and_pass_on_the_excess():
+def word_targets(words, weights, budget, most_passes):
+    """The same targets, set one source after the other."""
+    left, open_ = min(budget, Fraction(most_passes)) * sum(words), set(range(len(words)))
+    targets, weight = [Fraction(0)] * len(words), [weights[i % len(weights)] for i in range(len(words))]
+    while open_:
+        whole = sum(weight[i] for i in open_)
+        full = {i for i in open_ if left * weight[i] >= most_passes * words[i] * whole}
+        for i in full or open_:
+            targets[i] = Fraction(most_passes * words[i]) if full else left * weight[i] / whole
+        if not full:
+            break
+        left -= sum(targets[i] for i in full)
+        open_ -= full
+    return targets
+
+
+def set_targets(spark, words, weights, budget, most_passes, names=None):
+    sources = spark.createDataFrame(list(zip(names or [f"{i:06}" for i in range(len(words))], words)), "source string, source_size long")
+    rows = mixing.with_targets(sources, weights, budget, most_passes).orderBy("source").collect()
+    assert all(r.source_size * r.passes + r.rest == pytest.approx(r.target, abs=0.5001) and r.passes <= most_passes for r in rows)
+    return [r.target for r in rows]
+
+
+def test_weights_go_by_code_point_with_null_last(spark, documents):
+    # No source reaches its limit here.
+    names = ["0Z", "0a", "0\uffff", "0\U0001f45f"]
+    found = set_targets(spark, [800] * 4, (5, 2, 1), Fraction(1, 2), 2, names)
+    assert found == [pytest.approx(1600 * w / 13) for w in (5, 2, 1, 5)]
+    last = mix(documents([(1, "w " * 800, None), (2, "w " * 800, "Z"), (3, "w " * 800, "a")]), budget=Fraction(1, 2))
+    assert [last[i].target for i in (2, 3, 1)] == [pytest.approx(150 * w) for w in (5, 2, 1)]
+
+
+def test_targets_stop_at_the_limit_and_pass_on_the_excess(spark):
     # The first source stops at 200; the other two share the remaining 2950 words two to one.
-    assert mixing.word_targets([100, 1000, 1000], (5, 2, 1), Fraction(3, 2), 2) == [200, Fraction(5900, 3), Fraction(2950, 3)]
-    assert mixing.word_targets([0, 0], (5, 2, 1), Fraction(3, 2), 2) == [0, 0]
-    assert mixing.word_targets([], (5, 2, 1), Fraction(3, 2), 2) == []
+    assert set_targets(spark, [100, 1000, 1000], (5, 2, 1), Fraction(3, 2), 2) == [200, pytest.approx(5900 / 3), pytest.approx(2950 / 3)]
+    assert set_targets(spark, [0, 0], (5, 2, 1), Fraction(3, 2), 2) == [0, 0]
+    assert set_targets(spark, [], (5, 2, 1), Fraction(3, 2), 2) == []
+    draw = np.random.default_rng(3)
+    for most in (10, 10**12):
+        words = [int(w) for w in draw.integers(0, most, 400) // draw.integers(1, 50, 400)]
+        for budget in (Fraction(3, 2), Fraction(7, 4), Fraction(5)):
+            assert set_targets(spark, words, (5, 2, 1), budget, 2) == [pytest.approx(float(t)) for t in word_targets(words, (5, 2, 1), budget, 2)]
 
 
 def test_budget_is_hit_exactly_where_a_subset_can():

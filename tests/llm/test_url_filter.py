@@ -48,3 +48,8 @@ def test_few_unlisted_forms_pass_the_filter(spark):
     urls = spark.range(5000).selectExpr("string(id) page_id", "concat('other', id, '.org') host", "'/' path")
     possible = url_filter._possible(urls, places).selectExpr("sum(size(possible))").first()[0]
     assert possible < 300
+
+
+def test_a_host_of_a_million_characters_is_cut_to_what_is_listed():
+    host = "a." * 500_000 + "example.com"
+    assert list(url_filter.canonical_forms(host, "/de/x", [1, 4], 2)) == ["example.com/", "example.com/de/", "com/", "com/de/"]

@@ -57,3 +57,21 @@ def test_fewer_rows_than_asked_for_and_empty_table(spark):
     found = {tuple(r) for r in vector_search.nearest(few, few.where("vec_id = 10")).collect()}
     assert found == {(10, 1, 3, 1024 * 2048 + 2048 * 512)}
     assert vector_search.nearest(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_most_pairs_are_dropped_before_they_are_scored(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("embedding").toPandas()
+    vectors = np.floor(1024 * np.stack(rows["embedding"]).astype(float))
+    kept = 0
+    for q in range(0, len(vectors), 100):
+        levels = [(vector_search.segment_statistics(vectors, s), vector_search.segment_statistics(vectors[q : q + 1], s)[0]) for s in vector_search.SEGMENTS]
+        kept += len(vector_search.survivors(vectors, vectors[q], np.arange(len(vectors)) != q, levels, 10))
+    assert kept < 0.2 * len(vectors) * len(vectors) / 100
+
+
+def test_scores_beyond_the_whole_numbers_of_doubles(spark):
+    base = 2.0**20
+    rows = [(0, [base, 1.0]), (1, [base, 3 / 1024]), (2, [base, 2 / 1024]), (3, [base, 1 / 1024])]
+    vectors = table(spark, rows)
+    found = [(r.vec_id, r.score) for r in vector_search.nearest(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()]
+    assert found == [(i, 2**60 + 1024 * n) for i, n in ((1, 3), (2, 2), (3, 1))]

@@ -71,3 +71,9 @@ def test_archives_are_plain_gzip_members(spark):
     (file,) = store.get_file_info(fs.FileSelector(f"{folder}/archives"))
     text = store.open_input_stream(file.path, compression="gzip").read().decode()
     assert text.startswith("WARC/1.1\r\nWARC-Type: response\r\n") and text.endswith(LONG + "\r\n\r\n")
+
+
+def test_folders_by_their_spark_names(tmp_path):
+    store, folder = web_archive._file_system("s3a://bucket/archives?region=us-east-1")
+    assert (store.type_name, folder) == ("s3", "bucket/archives")
+    assert web_archive._file_system(str(tmp_path))[1] == str(tmp_path)
