@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huarache.llm import byte_bpe, importance, language_model, mixing, near_duplicates, personal_data, piece_count, quality, sharding, url_filter, vector_search, web_archive
+from huarache.llm.skew import written
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -32,6 +33,11 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return entries.withColumn("base_failed", fails("base")).withColumn("kept", ~fails("standard"))
 
 
+def quality_rule_ablation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many documents each version of a policy keeps, and would keep without each of its rules, from a stored ledger."""
+    return quality.ablation(written(quality.ledger(_table(spark, base_dir, "documents")), "quality-ledger"))
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a mix of sources by weight takes."""
     return mixing.mixed(_table(spark, base_dir, "documents"))

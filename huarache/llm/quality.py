@@ -28,10 +28,14 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "repeated_lines": lambda m: 2 * m.n_dup_lines > m.n_lines,
 }
 
-# Each policy lists the rules that it applies.
-POLICIES: dict[str, tuple[str, ...]] = {
-    "base": ("few_words", "repeated_words"),
-    "standard": tuple(RULES),
+# The rules that each version of a policy applies. A version in use is never
+# changed: new ones are added, and the last one holds where none is asked for.
+POLICIES: dict[str, dict[int, tuple[str, ...]]] = {
+    "base": {1: ("few_words", "repeated_words")},
+    "standard": {
+        1: ("few_words", "repeated_words", "short_words", "long_words", "symbols"),
+        2: ("few_words", "repeated_words", "short_words", "long_words", "symbols", "repeated_lines"),
+    },
 }
 
 SYMBOLS = "#*$%&|<>"
@@ -71,9 +75,10 @@ def failed_rules(measured: Column) -> Column:
     return sum(bits, F.lit(0)).cast("long")
 
 
-def mask(policy: str) -> int:
-    """The bits of the policy's rules."""
-    return sum(1 << i for i, rule in enumerate(RULES) if rule in POLICIES[policy])
+def mask(policy: str, version: int | None = None) -> int:
+    """The bits of the rules of one version of a policy, the last one by default."""
+    rules = POLICIES[policy][version or max(POLICIES[policy])]
+    return sum(1 << i for i, rule in enumerate(RULES) if rule in rules)
 
 
 def ledger(docs: DataFrame) -> DataFrame:
@@ -86,22 +91,23 @@ def ledger(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", entry.alias("entry")).select("doc_id", "entry.measured.*", "entry.failed")
 
 
-def passing(docs: DataFrame, policy: str = "standard") -> DataFrame:
+def passing(docs: DataFrame, policy: str = "standard", version: int | None = None) -> DataFrame:
     """The rows of ``docs`` whose text passes every rule of the policy."""
-    return docs.where(let(measurements(F.col("text")), failed_rules).bitwiseAND(F.lit(mask(policy))) == 0)
+    return docs.where(let(measurements(F.col("text")), failed_rules).bitwiseAND(F.lit(mask(policy, version))) == 0)
 
 
 def ablation(entries: DataFrame) -> DataFrame:
-    """For each policy and rule of it: documents kept, and kept without that rule.
+    """For each version of a policy and each of its rules: documents kept, and kept without that rule.
 
     Reads only the ledger's bits: documents are counted by failure pattern
     first, of which there are at most two to the number of rules.
     """
-    cases = [(p, r, mask(p), mask(p) & ~(1 << i)) for p in POLICIES for i, r in enumerate(RULES) if r in POLICIES[p]]
-    case = F.explode(F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(("policy", "rule", "all", "less"), c))) for c in cases)))
+    versions = [(p, v, rules) for p, versions in POLICIES.items() for v, rules in versions.items()]
+    cases = [(p, v, r, mask(p, v), mask(p, v) & ~(1 << i)) for p, v, rules in versions for i, r in enumerate(RULES) if r in rules]
+    case = F.explode(F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(("policy", "version", "rule", "all", "less"), c))) for c in cases)))
     kept = lambda bits: F.sum(F.when(F.col("failed").bitwiseAND(F.col(bits)) == 0, F.col("count")).otherwise(0))
     patterns = entries.groupBy("failed").count().select("failed", "count", case.alias("case")).select("failed", "count", "case.*")
-    return patterns.groupBy("policy", "rule").agg(kept("all").alias("kept"), kept("less").alias("kept_without_rule"))
+    return patterns.groupBy("policy", "version", "rule").agg(kept("all").alias("kept"), kept("less").alias("kept_without_rule"))
 
 
 def _repeated_words(found: Column) -> Column:

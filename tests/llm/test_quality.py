@@ -49,12 +49,14 @@ def test_policies_and_ablation_read_the_bits_alone(documents):
     assert sorted(r.doc_id for r in quality.passing(docs, "base").collect()) == [1, 4]
     assert quality.passing(docs).columns == docs.columns
     entries = quality.ledger(docs)
-    found = {(r.policy, r.rule): (r.kept, r.kept_without_rule) for r in quality.ablation(entries).collect()}
-    for (policy, rule), (kept, without) in found.items():
-        less = quality.mask(policy) & ~(1 << list(quality.RULES).index(rule))
-        assert kept == entries.where(F.col("failed").bitwiseAND(F.lit(quality.mask(policy))) == 0).count()
+    found = {(r.policy, r.version, r.rule): (r.kept, r.kept_without_rule) for r in quality.ablation(entries).collect()}
+    for (policy, version, rule), (kept, without) in found.items():
+        all_ = quality.mask(policy, version)
+        less = all_ & ~(1 << list(quality.RULES).index(rule))
+        assert kept == entries.where(F.col("failed").bitwiseAND(F.lit(all_)) == 0).count()
         assert without == entries.where(F.col("failed").bitwiseAND(F.lit(less)) == 0).count()
-    assert found["base", "few_words"] == (2, 5)
+    assert found["base", 1, "few_words"] == (2, 5)
+    assert quality.mask("standard") == quality.mask("standard", 2) == (1 << len(quality.RULES)) - 1
 
 
 def test_empty_table(documents):
