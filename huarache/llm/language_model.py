@@ -11,6 +11,12 @@ dealt into blocks. A block sends each of its distinct n-grams once, with its
 counts, to the part of the n-gram space it belongs to; the part adds up all
 blocks and answers in the same order. A frequent n-gram thus costs one entry
 for each block, however often it occurs, and no text travels with its n-grams.
+
+A large corpus has as many parts as blocks, and a message from each block to
+each part would be their product. So a block sends at most ``MOST_CELLS`` messages,
+to wide ranges of the n-gram space. As many blocks as there are ranges share a
+relay for each range, which adds them up and passes them on, divided once more.
+Every relay and part holds about as much as one block. Answers return the same way.
 """
 
 from __future__ import annotations
@@ -23,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huarache.llm.skew import written
 from huarache.llm.text import id_text
 
 # Weight of the unigram model in each bigram estimate, as a number of observations.
@@ -32,8 +39,10 @@ BLOCK_BYTES = 4 << 20
 # Small corpora are dealt into up to SPREAD smaller blocks, so that all cores work.
 LEAST_BLOCK_BYTES = 1 << 18
 SPREAD = 128
+# A block or relay sends at most this many messages.
+MOST_CELLS = 4096
 
-COUNTS = "block int, part int, ids binary, target binary, background binary"
+COUNTS = "sender long, part long, ids binary, target binary, background binary"
 SUMS = "words long, n_target long, n_background long"
 SCORE = "doc_id string, n_tokens long, target_loss double, background_loss double, loss_difference double"
 
@@ -44,24 +53,55 @@ def scored(docs: DataFrame, targets: DataFrame) -> DataFrame:
     ``targets(doc_id)`` names the target documents. Losses are in nats for each
     token; tokens are words in lower-case ASCII. Null and blank texts have no
     tokens and null losses. Repeated rows are scored as often as given; rows
-    without a doc_id count as background.
+    without a doc_id count as background. A text is counted in one piece, so the
+    longest one must fit into a task's memory about thirty times.
     """
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(volume // BLOCK_BYTES, min(SPREAD, volume // LEAST_BLOCK_BYTES)) + 1
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).select(id_text("doc_id"), "text", block)
-    chosen = targets.select(F.col("doc_id").cast("long")).where("doc_id is not null").select(id_text("doc_id"), block)
-
-    counts = rows.groupBy("block").cogroup(chosen.groupBy("block")).applyInPandas(lambda d, t: _block_counts(d, t, blocks), COUNTS).groupBy("part")
-    answers = counts.applyInPandas(_totals, COUNTS).drop("ids")
+    fan = fan_out(blocks)
+    ids = F.col("doc_id").cast("long")
+    # The text decides too, so that rows without an id or with the same one are spread.
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
+    rows = docs.select(ids.alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).select("doc_id", "text", block)
+    chosen = rows.select("doc_id", "block").join(targets.select(ids.alias("doc_id")), "doc_id", "left_semi").distinct()
+    rows, chosen = rows.select(id_text("doc_id"), "text", "block"), chosen.select(id_text("doc_id"), F.col("block").alias("block"))
+
+    cells = rows.groupBy("block").cogroup(chosen.groupBy("block")).applyInPandas(lambda d, t: _block_counts(d, t, fan), COUNTS)
+    answers, sums = _exchanged(cells, blocks, fan, fan)
     # Every block also hears which of its documents are targets, and the sums over all parts.
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    sums = counts.applyInPandas(_sums, SUMS).agg(*(F.sum(c).alias(c) for c in ("words", "n_target", "n_background")))
-    replies = answers.unionByName(chosen, allowMissingColumns=True).unionByName(sums.select("*", every), allowMissingColumns=True)
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")
+    replies = answers.drop("ids").withColumnRenamed("sender", "block")
+    replies = replies.unionByName(chosen, allowMissingColumns=True).unionByName(sums.select("*", every), allowMissingColumns=True)
     found = rows.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(_block_scores, SCORE)
     return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
+def fan_out(blocks: int) -> int:
+    """How many ranges each sender divides its n-grams into: the same at every step, and no more steps than needed."""
+    steps = 1
+    while MOST_CELLS**steps < blocks:
+        steps += 1
+    fan = round(blocks ** (1 / steps))
+    return fan + (fan**steps < blocks)
+
+
+def _exchanged(cells: DataFrame, senders: int, fan: int, ranges: int) -> tuple[DataFrame, DataFrame]:
+    """The cells with every n-gram's count over all senders in place of their own, and the sums over all n-grams.
+
+    The n-gram space is divided into ``ranges``, which ``part`` numbers.
+    """
+    if senders <= fan:
+        parts = cells.groupBy("part")
+        sums = parts.applyInPandas(_sums, SUMS).agg(*(F.sum(c).alias(c) for c in ("words", "n_target", "n_background")))
+        return parts.applyInPandas(_totals, COUNTS), sums
+    cells = written(cells, "ngram-counts")
+    relays = cells.groupBy(F.expr(f"sender div {fan}").alias("relay"), "part")
+    merged = relays.applyInPandas(lambda c: _merged(c, fan, ranges * fan), COUNTS)
+    answers, sums = _exchanged(merged, -(-senders // fan), fan, ranges * fan)
+    returned = answers.groupBy(F.col("sender").alias("relay"), F.expr(f"part div {fan}").alias("range"))
+    return relays.cogroup(returned).applyInPandas(_returned, COUNTS), sums
+
+
 def token_grams(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every token of the texts: its text's number, its unigram and the bigram that it ends.
 
@@ -95,9 +135,9 @@ def losses(text: np.ndarray, first: np.ndarray, unigram: np.ndarray, bigram: np.
     return -np.log(np.where(first, even, chance))
 
 
-def _block_counts(docs: pd.DataFrame, targets: pd.DataFrame, parts: int) -> pd.DataFrame:
+def _block_counts(docs: pd.DataFrame, targets: pd.DataFrame, fan: int) -> pd.DataFrame:
     if not len(docs):
-        return pd.DataFrame(columns=["block", "part", "ids", "target", "background"])
+        return pd.DataFrame(columns=["sender", "part", "ids", "target", "background"])
     text, unigrams, bigrams = token_grams(docs["text"])
     chosen = docs["doc_id"].isin(targets["doc_id"]).to_numpy()[text]
     pairs = bigrams & np.uint64(1) == 1
@@ -105,12 +145,17 @@ def _block_counts(docs: pd.DataFrame, targets: pd.DataFrame, parts: int) -> pd.D
     chosen = np.concatenate([chosen, chosen[pairs]])
     target = np.bincount(place[chosen], minlength=len(ids))
     background = np.bincount(place[~chosen], minlength=len(ids))
+    return _cells(docs["block"].iloc[0], ids, target, background, range(fan), fan)
+
+
+def _cells(sender: int, ids: np.ndarray, target: np.ndarray, background: np.ndarray, parts: range, ranges: int) -> pd.DataFrame:
+    """Sorted n-grams with their counts, one row for each of the ``parts`` that has any."""
     # Parts are equal ranges of the hashes, so each one's share is a slice.
-    limits = np.searchsorted(ids, np.array([(p << 64) // parts for p in range(parts)], np.uint64)).tolist() + [len(ids)]
-    cells = [(p, slice(a, b)) for p, (a, b) in enumerate(zip(limits, limits[1:])) if a < b]
+    limits = np.searchsorted(ids, np.array([(p << 64) // ranges for p in parts], np.uint64)).tolist() + [len(ids)]
+    cells = [(p, slice(a, b)) for p, a, b in zip(parts, limits, limits[1:]) if a < b]
     return pd.DataFrame(
         {
-            "block": docs["block"].iloc[0],
+            "sender": sender,
             "part": [p for p, _ in cells],
             "ids": [_packed(np.diff(ids[at], prepend=np.uint64(0))) for _, at in cells],
             "target": [_packed(target[at]) for _, at in cells],
@@ -119,14 +164,36 @@ def _block_counts(docs: pd.DataFrame, targets: pd.DataFrame, parts: int) -> pd.D
     )
 
 
+def _merged(cells: pd.DataFrame, fan: int, ranges: int) -> pd.DataFrame:
+    """What a relay passes on: the sums of its cells, their range divided into ``fan``."""
+    ids, target, background = _added(cells)[1:]
+    first = int(cells["part"].iloc[0]) * fan
+    return _cells(cells["sender"].iloc[0] // fan, ids, target, background, range(first, first + fan), ranges)
+
+
 def _totals(cells: pd.DataFrame) -> pd.DataFrame:
-    """The cells of one part with every n-gram's count over all blocks in place of the block's own."""
+    """The cells of one part with every n-gram's count over all senders in place of the sender's own."""
+    place, _, target, background = _added(cells)
+    return _answered(cells, place, target, background)
+
+
+def _returned(cells: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    """A relay's cells with the counts that came back for what it passed on."""
+    answers = answers.sort_values("part")
     _, place = np.unique(_ids(cells), return_inverse=True)
+    return _answered(cells, place, _joined(answers["target"]), _joined(answers["background"]))
+
+
+def _added(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each entry of the cells stands among the distinct n-grams, these, and their summed counts."""
+    ids, place = np.unique(_ids(cells), return_inverse=True)
+    return place, ids, *(np.bincount(place, _joined(cells[name])).astype(np.int64) for name in ("target", "background"))
+
+
+def _answered(cells: pd.DataFrame, place: np.ndarray, target: np.ndarray, background: np.ndarray) -> pd.DataFrame:
     ends = np.cumsum([len(c) // 8 for c in cells["ids"]])[:-1]
-    for name in ("target", "background"):
-        total = np.bincount(place, _joined(cells[name])).astype(np.int64)
-        cells[name] = [_packed(c) for c in np.split(total[place], ends)]
-    return cells.assign(ids=None)
+    answers = {name: [_packed(c) for c in np.split(total[place], ends)] for name, total in (("target", target), ("background", background))}
+    return cells[["sender", "part"]].assign(ids=None, **answers)
 
 
 def _sums(cells: pd.DataFrame) -> pd.DataFrame:

@@ -37,8 +37,10 @@ def test_matches_models_counted_in_one_place(documents, spark, monkeypatch):
     rows, chosen = made_up_rows(), {*range(0, 30), 71, 999}
     targets = spark.createDataFrame([(i,) for i in [*chosen, 3, None]], "doc_id long")
     expected = {r[0]: r for r in plain_losses(rows, chosen)}
-    for least in (lm.LEAST_BLOCK_BYTES, 500):  # one block, then several
+    # One block, then several, then several that reach the parts over one relay and over more.
+    for least, most in ((lm.LEAST_BLOCK_BYTES, lm.MOST_CELLS), (500, lm.MOST_CELLS), (500, 4), (500, 2)):
         monkeypatch.setattr(lm, "LEAST_BLOCK_BYTES", least)
+        monkeypatch.setattr(lm, "MOST_CELLS", most)
         found = lm.scored(documents(rows), targets).collect()
         assert len(found) == len(rows)
         for r in found:
@@ -51,6 +53,13 @@ def test_matches_models_counted_in_one_place(documents, spark, monkeypatch):
                 assert r.target_loss is r.background_loss is r.loss_difference is None
 
 
+def test_messages_of_a_block_do_not_grow_with_the_corpus():
+    for blocks in (1, 2, 4096, 4097, 50_000, 25_000_000, 10**9):
+        fan = lm.fan_out(blocks)
+        steps = next(n for n in range(1, 9) if fan**n >= blocks)
+        assert fan <= lm.MOST_CELLS and steps <= 3
+
+
 def test_held_out_documents_are_told_apart(documents, spark):
     rows = made_up_rows()[:70]
     targets = spark.createDataFrame([(i,) for i in range(0, 40, 2)], "doc_id long")
