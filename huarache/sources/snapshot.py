@@ -63,9 +63,10 @@ def batch_version(batch_id: int) -> str:
 class SnapshotStore:
     """Versioned tables under ``root``.
 
-    The publication log is read once and kept until this store publishes
-    again; a store object is meant for one writer (call ``refresh`` to see
-    versions published by another process).
+    A store object is meant for one writer. It reads the publication log once,
+    keeps the entries that readers still need and adds what it publishes itself,
+    so a long stream of versions costs no more for each one (call ``refresh`` to
+    see versions published by another process).
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -108,43 +109,54 @@ class SnapshotStore:
         rows += [entry(n, t, "log") for n, t in (logs or {}).items()]
         rows += [entry(n, t, "base") for n, t in (bases or {}).items()]
         entries = self.spark.createDataFrame(rows, _LOG_SCHEMA).withColumn("published_at", F.localtimestamp())
+        # After a failed write nobody knows whether the version is out, so the log is read again.
+        known, self._cached = self._cached, None
         entries.coalesce(1).write.mode("append").parquet(os.path.join(self.root, _PUBLISHED))
-        self._cached = None
+        if known is not None:
+            new = [(version, name, target, kind) for kind, group in (("snapshot", snapshots), ("log", logs), ("base", bases)) for name, target in (group or {}).items()]
+            self._cached = _current(known + new)
 
     # ----------------------------------------------------------------- reading
     def _entries(self) -> list[tuple]:
-        """The publication log: (version, table, path, kind), small by construction."""
+        """What readers need of the publication log: (version, table, path, kind)."""
         if self._cached is None:
             self._cached = self._read_entries()
         return self._cached
 
-    def _read_entries(self) -> list[tuple]:
-        log_path = os.path.join(self.root, _PUBLISHED)
+    def _published(self) -> DataFrame:
+        """The whole publication log."""
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(log_path)
-            rows = log.select("version", "table_name", "path", "kind", "part_col", "part_value", "hidden").collect()
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(os.path.join(self.root, _PUBLISHED))
         except Exception as err:  # no version published yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
+                return self.spark.createDataFrame([], _LOG_SCHEMA)
             raise
+
+    def _read_entries(self) -> list[tuple]:
+        log = self._published()
+        starts = log.where("kind <> 'log'").groupBy("table_name").agg(F.max("version").alias("start"))
+        needed = log.join(starts, "table_name", "left").where("start is null or version >= start")
+        rows = needed.select("version", "table_name", "path", "kind", "part_col", "part_value", "hidden").collect()
         return [
             (r.version, r.table_name, r.path if r.part_col is None else Part(r.path, r.part_col, r.part_value, tuple(filter(None, (r.hidden or "").split(",")))), r.kind)
             for r in rows
         ]
 
     def versions(self) -> list[str]:
-        return sorted({e[0] for e in self._entries()})
+        return sorted(r.version for r in self._published().select("version").distinct().collect())
 
     def tables(self) -> set[str]:
         """The names of all published tables."""
         return {e[1] for e in self._entries()}
 
     def has_version(self, version: str) -> bool:
-        return version in self.versions()
+        latest = self.latest_version()
+        if latest is None or version > latest:
+            return False
+        return version == latest or not self._published().where(F.col("version") == version).isEmpty()
 
     def latest_version(self) -> str | None:
-        versions = self.versions()
-        return versions[-1] if versions else None
+        return max((e[0] for e in self._entries()), default=None)
 
     def _read(self, target: str | Part, schema: T.StructType | None) -> DataFrame:
         if not isinstance(target, Part):
@@ -179,3 +191,12 @@ class SnapshotStore:
         for t in targets[1:]:
             out = out.unionByName(self._read(t, schema))
         return out
+
+
+def _current(entries: list[tuple]) -> list[tuple]:
+    """The entries without those that a newer snapshot or base of their table replaces."""
+    starts: dict[str, str] = {}
+    for version, name, _, kind in entries:
+        if kind != "log":
+            starts[name] = max(version, starts.get(name, ""))
+    return [e for e in entries if e[0] >= starts.get(e[1], "")]

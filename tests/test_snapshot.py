@@ -1,6 +1,6 @@
 """The versioned store publishes whole versions and ignores unpublished writes."""
 
-from huarache.sources.snapshot import SnapshotStore, new_version
+from huarache.sources.snapshot import SnapshotStore, batch_version, new_version
 
 
 def test_unpublished_writes_are_invisible(spark, tmp_path):
@@ -19,3 +19,26 @@ def test_unpublished_writes_are_invisible(spark, tmp_path):
     assert store.snapshot("t").count() == 5
     assert store.log("log", "id long").count() == 2
     assert store.versions() == sorted([v1, v3])
+
+
+def test_what_a_writer_keeps_of_the_log_is_bounded(spark, tmp_path, monkeypatch):
+    store = SnapshotStore(spark, str(tmp_path))
+    assert not store.has_version(batch_version(0))
+    reads = []
+    published = store._published
+    monkeypatch.setattr(store, "_published", lambda: reads.append(1) or published())
+    for batch in range(9):
+        version, rows = batch_version(batch), spark.range(batch, batch + 1)
+        assert not store.has_version(version)
+        if batch % 3 == 2:
+            logs, bases = {}, {"log": store.write("log", store.log("log", "id long").union(rows), version)}
+        else:
+            logs, bases = {"log": store.write("log", rows, version)}, {}
+        store.publish(version, {"last": store.write("last", rows, version)}, logs, bases)
+        assert len(store._entries()) <= 4
+    assert not reads
+    for reader in (store, SnapshotStore(spark, str(tmp_path))):
+        assert sorted(r.id for r in reader.log("log", "id long").collect()) == list(range(9))
+        assert [r.id for r in reader.snapshot("last").collect()] == [8]
+        assert len(reader._entries()) == 2 and len(reader.versions()) == 9
+        assert reader.has_version(batch_version(8)) and reader.has_version(batch_version(1)) and not reader.has_version(batch_version(9))
