@@ -5,17 +5,20 @@ two views of it: ``raw(name)`` exactly as stored, and ``table(name)`` with
 identical repeated rows kept once (see ``schema.REPEATS``).  Repeats are
 removed after hash-partitioning on one column, which leaves the result
 partitioned on it, so a later join or aggregation on that column does not
-shuffle again.
+shuffle again.  Large tables get more partitions than the session's usual
+number, so that the memory of a task does not grow with the table.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huarache.operators.partitions import spread
 from huarache.schema import REPEATS, SCHEMAS
 
 
@@ -24,13 +27,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-def drop_repeats(df: DataFrame, name: str) -> DataFrame:
-    """Keep identical repeated rows once."""
+def drop_repeats(df: DataFrame, name: str, rows: int = 0) -> DataFrame:
+    """Keep identical repeated rows once; ``rows`` is about how many there are, if they may be many."""
     if name not in REPEATS:
         return df
     partition, identity = REPEATS[name]
-    spread = df.repartition(partition)
-    return spread.dropDuplicates() if identity is None else spread.dropDuplicates(list(identity))
+    dealt = spread(df, partition, rows=rows)
+    return dealt.dropDuplicates() if identity is None else dealt.dropDuplicates(list(identity))
 
 
 class RetailTables:
@@ -47,7 +50,9 @@ class RetailTables:
         self.base_dir = base_dir
         self.distinct = distinct
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = frozenset(self._frames)
         self._distinct: dict[str, DataFrame] = {}
+        self._rows: dict[str, int] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame], distinct: bool = False) -> "RetailTables":
@@ -71,15 +76,29 @@ class RetailTables:
         if self.distinct:
             return self.raw(name) if where is None else self.raw(name).filter(where)
         if where is not None:
-            return drop_repeats(self.raw(name).filter(where), name)
+            return drop_repeats(self.raw(name).filter(where), name, self.rows_dealt_with(name))
         if name not in self._distinct:
-            self._distinct[name] = drop_repeats(self.raw(name), name)
+            self._distinct[name] = drop_repeats(self.raw(name), name, self.rows_dealt_with(name))
         return self._distinct[name]
 
+    def rows_dealt_with(self, name: str) -> int:
+        """Stored rows of all growing tables that are partitioned on the same column as ``name``.
+
+        Such tables meet in joins, so they are dealt over equally many
+        partitions.  Parquet files state their rows, none is read.  A table
+        given as a DataFrame is not counted, as that could repeat much work.
+        """
+        if name not in REPEATS or name in self._given:
+            return 0
+        column = REPEATS[name][0]
+        if column not in self._rows:
+            alike = [self.raw(t).select(column) for t, (c, _) in REPEATS.items() if c == column and t not in self._given]
+            self._rows[column] = reduce(DataFrame.unionByName, alike).count()
+        return self._rows[column]
+
     def with_table(self, name: str, df: DataFrame) -> "RetailTables":
         """A copy of the mapping with one table replaced."""
-        frames = dict(self._frames)
-        frames[name] = df
+        frames = {given: self._frames[given] for given in self._given} | {name: df}
         return RetailTables(self.spark, self.base_dir, frames, self.distinct)
 
     def register_views(self, names: tuple[str, ...] | None = None, prefix: str = "") -> list[str]:
