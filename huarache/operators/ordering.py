@@ -17,20 +17,22 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from huarache.operators.partitions import spread, tasks_for
+
 _RANGE = "_range"
 HOT_SHARE = 200
 
 
-def _range_count(df: DataFrame, buckets: int | None) -> int:
+def _range_count(df: DataFrame, buckets: int | None, rows: int) -> int:
     """Ranges per shuffle partition: several, so hashing ranges to partitions stays even."""
     if buckets:
         return buckets
     spark = df.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return 4 * max(1, partitions, spark.sparkContext.defaultParallelism)
+    return 4 * max(1, partitions, spark.sparkContext.defaultParallelism, tasks_for(rows))
 
 
-def _with_range(df: DataFrame, col: str, buckets: int | None, sample: DataFrame | None = None) -> DataFrame:
+def _with_range(df: DataFrame, col: str, buckets: int | None, sample: DataFrame | None = None, rows: int = 0) -> DataFrame:
     """Add the range number of ``col``: a missing value is in the first.
 
     Cut points are approximate quantiles of ``col`` in ``sample`` (default
@@ -38,7 +40,7 @@ def _with_range(df: DataFrame, col: str, buckets: int | None, sample: DataFrame
     source with the same distribution (a one-column scan of the raw table)
     keep the ranges even without computing ``df`` twice.
     """
-    n = _range_count(df, buckets)
+    n = _range_count(df, buckets, rows)
     value = F.col(col).cast("double")
     if n == 1:
         return df.withColumn(_RANGE, F.lit(0))
@@ -75,14 +77,17 @@ def consecutive_ids(
 
     The order must be total (no two rows equal on ``order_cols``) for the
     numbering to be reproducible.  The first order column must be numeric;
-    ``sample`` may supply it more cheaply than ``df`` for choosing ranges.
+    ``sample`` may supply it more cheaply than ``df`` for choosing ranges; its
+    rows also tell how many tasks the numbering needs.
     """
     first = order_cols[0]
-    ranged = _with_range(df, first, buckets, sample)
+    rows = 0 if sample is None else sample.count()
+    ranged = _with_range(df, first, buckets, sample, rows)
     offsets = _offsets(ranged, F.lit(1), descending=False)
     within = Window.partitionBy(_RANGE).orderBy(*[F.col(c) for c in order_cols])
     return (
-        ranged.join(F.broadcast(offsets), _RANGE)
+        spread(ranged, _RANGE, rows=rows)
+        .join(F.broadcast(offsets), _RANGE)
         .withColumn(id_col, F.lit(start) + F.col("_offset") + F.row_number().over(within) - 1)
         .drop(_RANGE, "_offset")
     )

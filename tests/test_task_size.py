@@ -3,8 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from builders import db_on_disk, line, ticket
+from builders import db_on_disk, line, model, seller, shopper, ticket, variant
 from huarache.operators import partitions
+from huarache.plans import integrity
+from huarache.plans.key_changes import change_keys
+from huarache.plans.restore import restore_snapshot
+from huarache.sources.snapshot import SnapshotStore
 
 ROWS = 400
 
@@ -13,7 +17,17 @@ ROWS = 400
 def db(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 20)
     lines = [line(n, 1 + n % 3, 1) for n in range(ROWS)]
-    return db_on_disk(spark, tmp_path, tickets=[ticket(n, 1, 100) for n in range(ROWS)], ticket_lines=lines + lines[:5])
+    return db_on_disk(
+        spark,
+        tmp_path,
+        sellers=[seller(1)],
+        shoppers=[shopper(1), shopper(2)],
+        models=[model(1, "Bota", variants=[variant(1), variant(2), variant(3)])],
+        tickets=[ticket(n, 1, 100) for n in range(ROWS)],
+        ticket_lines=lines + lines[:5],
+        stock_log=[],
+        stock_snapshots=[],
+    )
 
 
 def _largest_part(df):
@@ -27,3 +41,9 @@ def test_distinct_rows_are_dealt_by_their_number(db):
 
 def test_tables_with_a_common_column_are_dealt_alike(db):
     assert db.tickets.rdd.getNumPartitions() == db.ticket_lines.rdd.getNumPartitions() > 20
+
+
+def test_numbered_rows_are_dealt_by_their_number(db):
+    numbered = integrity.assign_surrogate_keys(db)
+    assert _largest_part(numbered) < ROWS / 5
+    assert sorted((r.line_id, r.ticket_id) for r in numbered.collect()) == [(n + 1, n) for n in range(ROWS)]
