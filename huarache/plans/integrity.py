@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from huarache.functions.text import fold_ci_ai
 from huarache.operators.ordering import consecutive_ids
+from huarache.operators.partitions import spread
 from huarache.plans.relations import delete_rows
 from huarache.schema import ORDER_STATUSES
 from huarache.sources.snapshot import SnapshotStore, new_version
@@ -56,11 +57,15 @@ def check_primary_keys(db: RetailTables) -> DataFrame:
         has_null = F.lit(False)
         for c in cols:
             has_null = has_null | F.col(c).isNull()
-        key = F.when(~has_null, F.concat_ws("|", *[F.col(c).cast("string") for c in cols]))
+        # Nearly all keys differ, so they are dealt out before they are counted. Rows without a
+        # key would all meet in one task and are added up apart.
+        keyed = spread(df.select(*cols).filter(~has_null), *cols, rows=db.rows_dealt_with(table))
+        repeated = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
         # Keys are counted by their own types; only those that break the rule are written as text.
-        broken = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).filter(has_null | (F.col("rows") > 1))
-        parts.append(broken.select(F.lit(table).alias("table_name"), key.alias("key_value"), "rows"))
-    # Keys of several columns can be null in different parts.
+        key = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+        parts.append(repeated.select(F.lit(table).alias("table_name"), key.alias("key_value"), "rows"))
+        no_key = F.lit(None).cast("string").alias("key_value")
+        parts.append(df.filter(has_null).select(F.lit(table).alias("table_name"), no_key, F.lit(1).cast("bigint").alias("rows")))
     return _union(parts).groupBy("table_name", "key_value").agg(F.sum("rows").alias("rows"))
 
 

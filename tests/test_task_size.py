@@ -47,3 +47,12 @@ def test_numbered_rows_are_dealt_by_their_number(db):
     numbered = integrity.assign_surrogate_keys(db)
     assert _largest_part(numbered) < ROWS / 5
     assert sorted((r.line_id, r.ticket_id) for r in numbered.collect()) == [(n + 1, n) for n in range(ROWS)]
+
+
+def test_keys_are_dealt_before_they_are_counted(db, monkeypatch):
+    dealt = []
+    spread = partitions.spread
+    monkeypatch.setattr(integrity, "spread", lambda df, *columns, rows=0: dealt.append(rows) or spread(df, *columns, rows=rows))
+    found = {(r.table_name, r.key_value, r.rows) for r in integrity.check_primary_keys(db).collect()}
+    assert found == {("ticket_lines", f"{n}|{1 + n % 3}", 2) for n in range(5)}
+    assert max(dealt) == 2 * ROWS + 5
