@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from huarache.functions.status import is_known_status
-from huarache.schema import PENDING, SCHEMAS, TABLES
+from huarache.schema import PENDING, REPEATS, SCHEMAS, TABLES
 from huarache.sources.snapshot import Part, SnapshotStore, new_version
 from huarache.sources.tables import RetailTables, drop_repeats
 
@@ -25,7 +25,7 @@ _FLAG = "_row_state"
 
 def _distinct(db: RetailTables, name: str) -> DataFrame:
     df = db.raw(name)
-    deduped = drop_repeats(df, name)
+    deduped = drop_repeats(df, name, db.rows_dealt_with(name))
     return df.dropDuplicates() if deduped is df else deduped
 
 
@@ -111,6 +111,9 @@ def restore_snapshot(db: RetailTables, store: SnapshotStore) -> DataFrame:
         out = df.withColumnRenamed("_reason", "reason").withColumn(
             _FLAG, F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
         )
+        if name in REPEATS:
+            # Writing sorts each task's rows by the flag, so they are dealt into parts of bounded size.
+            out = out.hint("rebalance", REPEATS[name][0])
         path = store.write(name, out, version, partition_by=_FLAG)
         snapshots[name] = Part(path, _FLAG, "clean", hidden=("reason",))
         snapshots[name + QUARANTINE_SUFFIX] = Part(path, _FLAG, "quarantined")

@@ -56,3 +56,21 @@ def test_keys_are_dealt_before_they_are_counted(db, monkeypatch):
     found = {(r.table_name, r.key_value, r.rows) for r in integrity.check_primary_keys(db).collect()}
     assert found == {("ticket_lines", f"{n}|{1 + n % 3}", 2) for n in range(5)}
     assert max(dealt) == 2 * ROWS + 5
+
+
+def _files(rows):
+    return rows.select(F.input_file_name()).distinct().count()
+
+
+def test_restored_rows_are_written_in_parts_of_bounded_size(spark, db, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    try:
+        spark.conf.set(size, "200b")
+        restore_snapshot(db, store)
+    finally:
+        spark.conf.set(size, before)
+    written = store.snapshot("ticket_lines")
+    assert written.count() == ROWS
+    assert _files(written) > int(spark.conf.get("spark.sql.shuffle.partitions"))
