@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huarache.operators.partitions import spread
+
 
 def hot_keys(rows: DataFrame, key: str, share: int = 200) -> list:
     """The keys with more than one ``share``-th of the rows each; there are fewer than ``share``."""
@@ -19,12 +21,15 @@ def hot_keys(rows: DataFrame, key: str, share: int = 200) -> list:
     return [r[0] for r in counted.where((F.col("count") > 1) & (F.col("count") * share > total)).collect()]
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, hot: list) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, hot: list, count: int = 0) -> DataFrame:
     """Left join of ``rows`` with the one row that ``table``, of any size, has for each ``key``.
 
     A key in ``hot`` would fill one shuffle partition, so those few rows of
-    ``table`` are broadcast and only the other rows are shuffled.
+    ``table`` are broadcast and only the other rows are shuffled. ``count`` is about
+    the number of rows, if there may be more than the session's partitions hold.
     """
+    if count:
+        table = spread(table, key, rows=count)  # the larger number of partitions counts for both sides
     if not hot:
         return rows.join(table, key, "left")
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huarache.operators.joins import hot_keys, lookup
+from huarache.operators.partitions import spread
 from huarache.plans.merging import IDS, REFERENCES
+from huarache.schema import REPEATS
 from huarache.session import stored
 from huarache.sources.snapshot import SnapshotStore, new_version
 from huarache.sources.tables import RetailTables
@@ -34,7 +37,7 @@ def change_keys(db: RetailTables, store: SnapshotStore, requests: DataFrame) ->
     parts = []
     for table, (key, *_) in IDS.items():
         own = asked.where(F.col("table_name") == table)
-        ids = db.raw(table).select(F.col(key).alias("id")).distinct()
+        ids = spread(db.raw(table).select(F.col(key).alias("id")), "id", rows=db.rows_dealt_with(table)).distinct()
         for side in ("old", "new"):
             own = own.join(ids.select(F.col("id").alias(f"{side}_id"), F.lit(True).alias(f"{side}_exists")), f"{side}_id", "left")
         own = own.withColumn("carried", F.lit(0).cast("bigint"))
@@ -91,7 +94,13 @@ def _write_changed(db: RetailTables, store: SnapshotStore, changes: DataFrame) -
                 "lines", F.transform("lines", lambda x: F.when(x.isNotNull() & x.stock_id.isNotNull(), x.withField("stock_id", moved(x))).otherwise(x))
             )
         for column, parent in columns.items():
-            rows = rows.join(new_ids(parent, column, "to"), column, "left").withColumn(column, F.coalesce("to", column)).drop("to")
+            to = new_ids(parent, column, "to")
+            if parent in REPEATS and name in REPEATS and column != REPEATS[name][0]:
+                # Many ids may have changed, and some of them, such as the walk-in shopper's, are in a large share of the rows.
+                rows = lookup(rows, to, column, hot_keys(db.raw(name), column), db.rows_dealt_with(name))
+            else:
+                rows = rows.join(to, column, "left")
+            rows = rows.withColumn(column, F.coalesce("to", column)).drop("to")
         paths[name] = store.write(name, rows.select(db.table(name).columns), version)
     if paths:
         store.publish(version, paths)

@@ -38,7 +38,7 @@ def build_sales_facts(db: RetailTables, store: SnapshotStore, month: str | None
     tickets = tickets.join(db.sellers.select("seller_id", "branch_id"), "seller_id", "left")
     homes = db.shoppers.select("shopper_id", F.col("address.mun_code").alias("mun_code"))
     homes = homes.join(db.municipalities.select("mun_code", "state_code"), "mun_code", "left").drop("mun_code")
-    tickets = lookup(tickets, homes, "shopper_id", hot_keys(db.raw("tickets"), "shopper_id")).withColumn("sold", F.lit(True))
+    tickets = lookup(tickets, homes, "shopper_id", hot_keys(db.raw("tickets"), "shopper_id"), db.rows_dealt_with("tickets")).withColumn("sold", F.lit(True))
     products = db.models.select("brand_id", "model_id", F.explode("variants").alias("v")).select("brand_id", "model_id", "v.sku_id", "v.size", "v.colour")
 
     lines = db.ticket_lines.join(tickets, "ticket_id", "left" if month is None else "inner").join(products, "sku_id", "left")

@@ -74,3 +74,12 @@ def test_restored_rows_are_written_in_parts_of_bounded_size(spark, db, tmp_path)
     written = store.snapshot("ticket_lines")
     assert written.count() == ROWS
     assert _files(written) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_new_ids_are_looked_up_in_parts_of_bounded_size(spark, db, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    asked = spark.createDataFrame([("shoppers", 1, 11), ("shoppers", 2, 12)], "table_name string, old_id long, new_id long")
+    assert {(r.old_id, r.result) for r in change_keys(db, store, asked).collect()} == {(1, "blocked"), (2, "changed")}
+    written = store.snapshot("tickets")
+    assert sorted((r.ticket_id, r.shopper_id) for r in written.collect()) == [(n, 1) for n in range(ROWS)]
+    assert _files(written) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
