@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # Rows that one task takes after a shuffle. Removing repeats, joining and
-# grouping them takes up to about 500 bytes of memory a row.
-ROWS_PER_TASK = 1_000_000
+# grouping them takes up to about 1 kB of memory a row, as each of these steps
+# keeps rows of its own until the task ends.
+ROWS_PER_TASK = 250_000
 
 
 def tasks_for(rows: int) -> int:

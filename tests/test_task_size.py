@@ -43,6 +43,10 @@ def test_tables_with_a_common_column_are_dealt_alike(db):
     assert db.tickets.rdd.getNumPartitions() == db.ticket_lines.rdd.getNumPartitions() > 20
 
 
+def test_a_part_takes_half_a_million_rows_at_most():
+    assert partitions.tasks_for(10_000_000) >= 20
+
+
 def test_numbered_rows_are_dealt_by_their_number(db):
     numbered = integrity.assign_surrogate_keys(db)
     assert _largest_part(numbered) < ROWS / 5
