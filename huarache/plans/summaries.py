@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,17 @@ def _ticket_units(db: RetailTables) -> DataFrame:
     return db.ticket_lines.groupBy("ticket_id").agg(F.sum("qty").alias("units"))
 
 
+def branch_lines(db: RetailTables, where: Column) -> DataFrame:
+    """``(branch_id, sku_id, qty, sale_date)`` of each line on the tickets that ``where`` selects.
+
+    Tickets learn their branch before they meet their lines, so sums by branch and
+    SKU are formed at once. Sums by seller would be nearly as many as the lines.
+    """
+    tickets = db.table("tickets", where=where).select("ticket_id", "seller_id", "sale_date")
+    placed = tickets.join(db.sellers.select("seller_id", "branch_id"), "seller_id").drop("seller_id")
+    return db.ticket_lines.join(placed, "ticket_id").select("branch_id", "sku_id", "qty", "sale_date")
+
+
 def branch_monthly_sales(db: RetailTables) -> DataFrame:
     """Tickets, revenue, units and buyers per branch and calendar month.
 
@@ -240,19 +251,16 @@ def stock_cover_by_branch(db: RetailTables, as_of: str | dt.date = DEFAULT_AS_OF
 
     Recent sales are lines of tickets dated less than ``days`` before
     ``as_of`` and not after it, credited to the seller's branch.  Lines are
-    summed per (seller, SKU) before the dimension joins.  ``days_of_cover``
+    summed per (branch, SKU) before they meet the products.  ``days_of_cover``
     is ``on_hand / (units_sold / days)``, missing without positive sales.
     """
     as_of_day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
     window = (F.col("sale_date") >= F.lit(date_after(as_of_day, days))) & (F.col("sale_date") <= F.lit(as_of_day))
-    recent = db.table("tickets", where=window).select("ticket_id", "seller_id")
     skus = db.skus.select("sku_id", "model_id", "model")
     sold = (
-        db.ticket_lines.select("ticket_id", "sku_id", "qty")
-        .join(recent, "ticket_id")
-        .groupBy("seller_id", "sku_id")
+        branch_lines(db, window)
+        .groupBy("branch_id", "sku_id")
         .agg(F.sum("qty").alias("_units"))
-        .join(db.sellers.select("seller_id", "branch_id"), "seller_id")
         .join(skus, "sku_id")
         .groupBy("branch_id", "model_id")
         .agg(F.sum("_units").alias("_sold"))

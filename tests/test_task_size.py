@@ -1,13 +1,16 @@
 """Tasks keep their size when tables grow: more rows lead to more partitions, not to larger ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from builders import db_on_disk, line, model, seller, shopper, ticket, variant
+from builders import branch, db_on_disk, line, model, seller, shopper, stock, ticket, variant
 from huarache.operators import partitions
-from huarache.plans import integrity
+from huarache.plans import integrity, summaries
 from huarache.plans.key_changes import change_keys
 from huarache.plans.restore import restore_snapshot
+from huarache.schema import SCHEMAS
 from huarache.sources.snapshot import SnapshotStore
 
 ROWS = 400
@@ -30,6 +33,14 @@ def db(spark, tmp_path, monkeypatch):
     )
 
 
+@pytest.fixture
+def stocked(db):
+    frames = {"stock_levels": [stock(1, 1, 1, 5), stock(2, 2, 1, 0)], "branches": [branch(1), branch(2)]}
+    for name, rows in frames.items():
+        db = db.with_table(name, db.spark.createDataFrame(rows, SCHEMAS[name]))
+    return db
+
+
 def _largest_part(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -47,6 +58,17 @@ def test_a_part_takes_half_a_million_rows_at_most():
     assert partitions.tasks_for(10_000_000) >= 20
 
 
+def _summed_by(df):
+    return re.findall(r"Aggregate \[(.*?)\]", df._jdf.queryExecution().optimizedPlan().toString())
+
+
+@pytest.mark.parametrize("job", [summaries.stock_cover_by_branch])
+def test_sales_are_summed_by_branch_and_not_by_seller(stocked, job):
+    keys = _summed_by(job(stocked))
+    assert any("branch_id" in k for k in keys)
+    assert not any("seller_id" in k for k in keys)
+
+
 def test_numbered_rows_are_dealt_by_their_number(db):
     numbered = integrity.assign_surrogate_keys(db)
     assert _largest_part(numbered) < ROWS / 5
