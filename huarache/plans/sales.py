@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from huarache.functions.numeric import date_from
 from huarache.operators.joins import hot_keys, lookup
-from huarache.plans.summaries import DEFAULT_AS_OF
+from huarache.plans.summaries import DEFAULT_AS_OF, branch_lines
 from huarache.sources.snapshot import Part, SnapshotStore, new_version
 from huarache.sources.tables import RetailTables
 
@@ -73,15 +73,7 @@ def rebalance_stock(db: RetailTables, as_of: str | dt.date = DEFAULT_AS_OF, days
     """
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
     recent = (F.col("sale_date") >= F.lit(date_from(day, days))) & (F.col("sale_date") < F.lit(day))
-    sold = (
-        db.ticket_lines.select("ticket_id", "sku_id", "qty")
-        .join(db.table("tickets", where=recent).select("ticket_id", "seller_id"), "ticket_id")
-        .groupBy("seller_id", "sku_id")
-        .agg(F.sum("qty").alias("units"))
-        .join(db.sellers.select("seller_id", "branch_id"), "seller_id")
-        .groupBy("branch_id", "sku_id")
-        .agg(F.sum("units").alias("units"))
-    )
+    sold = branch_lines(db, recent).groupBy("branch_id", "sku_id").agg(F.sum("qty").alias("units"))
     # A SKU has one row for each branch, so these windows stay small.
     sku = Window.partitionBy("sku_id")
     shares = (

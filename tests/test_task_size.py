@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from builders import branch, db_on_disk, line, model, seller, shopper, stock, ticket, variant
 from huarache.operators import partitions
-from huarache.plans import integrity, summaries
+from huarache.plans import integrity, replenishment, sales, summaries
 from huarache.plans.key_changes import change_keys
 from huarache.plans.restore import restore_snapshot
 from huarache.schema import SCHEMAS
@@ -62,7 +62,7 @@ def _summed_by(df):
     return re.findall(r"Aggregate \[(.*?)\]", df._jdf.queryExecution().optimizedPlan().toString())
 
 
-@pytest.mark.parametrize("job", [summaries.stock_cover_by_branch])
+@pytest.mark.parametrize("job", [summaries.stock_cover_by_branch, sales.rebalance_stock, replenishment.stock_transfers])
 def test_sales_are_summed_by_branch_and_not_by_seller(stocked, job):
     keys = _summed_by(job(stocked))
     assert any("branch_id" in k for k in keys)
