@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from huarache.plans.sales import rebalance_stock
-from huarache.plans.summaries import DEFAULT_AS_OF
+from huarache.plans.summaries import DEFAULT_AS_OF, branch_lines
 from huarache.session import stored
 from huarache.sources.tables import RetailTables
 
@@ -91,15 +91,9 @@ def stock_transfers(db: RetailTables, as_of: dt.date = DEFAULT_AS_OF, days: int
 
 def _monthly_sales(db: RetailTables, before: dt.date) -> DataFrame:
     """``(branch_id, sku_id, month, units, first)``: sales up to a day by month, with the first day of each."""
-    tickets = db.table("tickets", where=F.col("sale_date") < F.lit(before)).select("ticket_id", "seller_id", "sale_date")
-    by_seller = (
-        db.ticket_lines.select("ticket_id", "sku_id", "qty")
-        .join(tickets, "ticket_id")
-        .groupBy("seller_id", "sku_id", F.trunc("sale_date", "month").alias("month"))
-        .agg(F.sum("qty").alias("units"), F.min("sale_date").alias("first"))
-    )
-    by_branch = by_seller.join(db.sellers.select("seller_id", "branch_id"), "seller_id").groupBy("branch_id", "sku_id", "month")
-    return stored(by_branch.agg(F.sum("units").alias("units"), F.min("first").alias("first")), "monthly-sales")
+    lines = branch_lines(db, F.col("sale_date") < F.lit(before))
+    by_month = lines.groupBy("branch_id", "sku_id", F.trunc("sale_date", "month").alias("month"))
+    return stored(by_month.agg(F.sum("qty").alias("units"), F.min("sale_date").alias("first")), "monthly-sales")
 
 
 def _months(first: dt.date, count: int) -> list[dt.date]:

@@ -69,6 +69,14 @@ def test_sales_are_summed_by_branch_and_not_by_seller(stocked, job):
     assert not any("seller_id" in k for k in keys)
 
 
+def test_monthly_sales_are_summed_by_branch_and_not_by_seller(stocked, monkeypatch):
+    summed = []
+    monkeypatch.setattr(replenishment, "stored", lambda df, name: summed.extend(_summed_by(df)) or df)
+    replenishment.restock_forecast(stocked)
+    assert any("branch_id" in k for k in summed)
+    assert not any("seller_id" in k for k in summed)
+
+
 def test_numbered_rows_are_dealt_by_their_number(db):
     numbered = integrity.assign_surrogate_keys(db)
     assert _largest_part(numbered) < ROWS / 5
